@@ -13,16 +13,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from quire.operators.changes import update_where
 from quire.operators.ordered import row_numbers
 from quire.session import run_dir
-from quire.sources.tables import SCHEMAS, Tables
+from quire.sources.tables import Tables, column_names
 from quire.sources.writers import snapshot
 
-RENTAL_COLUMNS = StructType.fromDDL(SCHEMAS["rentals"]).fieldNames()
+RENTAL_COLUMNS = column_names("rentals")
 DEFAULT_BEGIN = dt.datetime(2024, 6, 1)
 DEFAULT_END = dt.datetime(2024, 7, 1)
 

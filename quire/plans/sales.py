@@ -843,6 +843,9 @@ def sales_with_order_date(spark: SparkSession, data_dir: str, out_dir: str | Non
     return snapshot(with_order_date(Tables(spark, data_dir).book_sales), f"{out}/book_sales")
 
 
+CLUSTER_SALE_ITEMS_SQL = "SELECT * FROM sale_items"
+
+
 def cluster_sale_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite sale lines range-laid-out and sorted by (saleid, bookid), and read them back."""
     out = out_dir or run_dir(spark, "cluster_sale_items")

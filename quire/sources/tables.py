@@ -64,6 +64,20 @@ BOOKSHOP_TABLES = (
 RENTAL_AND_RIDE_TABLES = ("films", "rentals", "riders", "ride_events", "employees")
 
 
+def column_names(name: str) -> list[str]:
+    """Declared column names of a table, in order (commas inside type parentheses ignored)."""
+    names, depth, start, ddl = [], 0, 0, SCHEMAS[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
