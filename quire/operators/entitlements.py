@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.session import work_root
+from quire.session import materialize, work_root
 
 
 def inherited_roles(roles: DataFrame, members: DataFrame, max_depth: int = 1000) -> DataFrame:
@@ -32,28 +32,32 @@ def inherited_roles(roles: DataFrame, members: DataFrame, max_depth: int = 1000)
     work_root(roles.sparkSession)
     inherit = roles.where(F.col("inherit")).select(F.col("name").alias("member"))
     edges = members.join(inherit, "member", "left_semi").select("member", "role").distinct()
-    closure = roles.select(F.col("name").alias("role"), F.col("name").alias("ancestor")).checkpoint()
+    edges = materialize(edges)
+    closure = materialize(roles.select(F.col("name").alias("role"), F.col("name").alias("ancestor")))
     frontier = closure
     for _ in range(max_depth):
         step = frontier.join(edges, frontier["ancestor"] == edges["member"]).select(
             frontier["role"], edges["role"].alias("ancestor"))
-        new = step.distinct().join(closure, ["role", "ancestor"], "left_anti").checkpoint()
+        new = materialize(step.distinct().join(closure, ["role", "ancestor"], "left_anti"))
         if new.isEmpty():
             return closure
-        closure = closure.unionByName(new).checkpoint()
+        # A union of checkpointed frontiers: its lineage stays one level deep.
+        closure = closure.unionByName(new)
         frontier = new
     raise RuntimeError(f"role membership deeper than {max_depth}")
 
 
 def effective_grants(roles: DataFrame, members: DataFrame, grants: DataFrame,
-                     tables: Sequence[str], privilege: str = "SELECT") -> DataFrame:
+                     tables: Sequence[str], privilege: str = "SELECT",
+                     closure: DataFrame | None = None) -> DataFrame:
     """(role, table_name, source) for every table a role can read.
 
     ``source`` is ``grant`` (granted to the role), ``inherited`` (granted to a
     role it inherits from) or ``superuser`` (superusers read every table).
     """
     g = grants.where(F.upper("privilege") == privilege).select(F.col("role").alias("ancestor"), "table_name")
-    via = inherited_roles(roles, members).join(g, "ancestor").select(
+    closure = inherited_roles(roles, members) if closure is None else closure
+    via = closure.join(g, "ancestor").select(
         "role", "table_name",
         F.when(F.col("role") == F.col("ancestor"), F.lit(0)).otherwise(F.lit(1)).alias("_how"))
     supers = roles.where(F.col("superuser")).select(
@@ -78,12 +82,13 @@ def row_policy_extract(df: DataFrame, table: str, role: str, roles: DataFrame, m
     The policy list is metadata (a handful of predicates), read on the
     driver to build one filter; the rows themselves never leave the executors.
     """
-    access = effective_grants(roles, members, grants, list(tables) or [table]).where(
+    closure = inherited_roles(roles, members)
+    access = effective_grants(roles, members, grants, list(tables) or [table], closure=closure).where(
         (F.col("role") == role) & (F.col("table_name") == table))
     flags = roles.where(F.col("name") == role).select(
         (F.col("superuser") | F.col("bypass_rls") | F.lit(role == owner)).alias("_bypass"))
     gate = access.select(F.lit(1).alias("_g")).limit(1).crossJoin(flags)
-    ancestors = inherited_roles(roles, members).where(F.col("role") == role).select(F.col("ancestor").alias("role"))
+    ancestors = closure.where(F.col("role") == role).select(F.col("ancestor").alias("role"))
     rules = [r["using"] for r in policies.where(F.col("table_name") == table)
              .join(ancestors.unionByName(ancestors.sparkSession.createDataFrame([("public",)], "role string")),
                    "role", "left_semi").select("using").distinct().collect()]

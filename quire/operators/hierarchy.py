@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.session import work_root
+from quire.session import materialize, work_root
 
 
 def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
@@ -27,8 +27,8 @@ def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
     """
     work_root(df.sparkSession)
     nodes = df.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"), F.col(label_col).alias("_label"))
-    frontier = nodes.where(F.col("_parent").isNull()).select(
-        "_id", F.lit(1).alias("depth"), F.lit("").alias("chain"), "_label").checkpoint()
+    frontier = materialize(nodes.where(F.col("_parent").isNull()).select(
+        "_id", F.lit(1).alias("depth"), F.lit("").alias("chain"), "_label"))
     children = nodes.where(F.col("_parent").isNotNull())
     levels = [frontier]
     depth = 1
@@ -37,11 +37,11 @@ def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
             raise RuntimeError(f"hierarchy deeper than {max_depth} levels")
         parents = frontier.select(F.col("_id").alias("_parent"), F.col("depth").alias("_pd"),
                                   F.col("chain").alias("_pc"), F.col("_label").alias("_pl"))
-        frontier = children.join(parents, "_parent").select(
+        frontier = materialize(children.join(parents, "_parent").select(
             "_id", (F.col("_pd") + 1).alias("depth"),
             F.when(F.col("_pc") == "", F.col("_pl")).otherwise(F.concat(F.col("_pl"), F.lit(sep), F.col("_pc"))).alias("chain"),
             "_label",
-        ).checkpoint()
+        ))
         levels.append(frontier)
         depth += 1
     out = reduce(DataFrame.unionByName, levels)

@@ -160,15 +160,13 @@ def row_numbers(df: DataFrame, order: Order, name: str = "row_number", **kw) ->
     return out
 
 
-def value_ranks(df: DataFrame, value: str, ascending: bool = False,
-                partition_by: Sequence[str] = (), rank: str = "rank",
-                dense_rank: str = "dense_rank", **kw) -> DataFrame:
-    """RANK and DENSE_RANK of ``value`` (optionally within ``partition_by``) on every row.
+def rank_table(df: DataFrame, value: str, ascending: bool = False, partition_by: Sequence[str] = (),
+               rank: str = "rank", dense_rank: str = "dense_rank", **kw) -> DataFrame:
+    """RANK and DENSE_RANK per distinct (partition, value): the lookup ``value_ranks`` joins back.
 
-    Works on the distinct (partition, value) pairs with their counts, ranked
+    Built from the distinct (partition, value) pairs with their counts, ranked
     by one global ordered scan; a partition's start is subtracted, so a hot
-    partition or a hot value never lands in a single task.  Rows with a NULL
-    ``value`` get NULL ranks.
+    partition or a hot value never lands in a single task.  NULL values get no rank.
     """
     keys = list(partition_by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -182,10 +180,23 @@ def value_ranks(df: DataFrame, value: str, ascending: bool = False,
         scanned = scanned.join(starts, cond).select(*keys, value, "_cum", "_n", "_dense", "_c0", "_d0")
     else:
         scanned = scanned.withColumn("_c0", F.lit(0)).withColumn("_d0", F.lit(0))
-    ranks = scanned.select(
-        *[F.col(k).alias(f"_pk{i}") for i, k in enumerate(keys)], F.col(value).alias("_pv"),
+    return scanned.select(
+        *keys, value,
         (F.col("_cum") - F.col("_n") - F.col("_c0") + 1).cast("int").alias(rank),
         (F.col("_dense") - F.col("_d0")).cast("int").alias(dense_rank),
     )
+
+
+def value_ranks(df: DataFrame, value: str, ascending: bool = False,
+                partition_by: Sequence[str] = (), rank: str = "rank",
+                dense_rank: str = "dense_rank", **kw) -> DataFrame:
+    """RANK and DENSE_RANK of ``value`` (optionally within ``partition_by``) on every row.
+
+    Rows with a NULL ``value`` get NULL ranks.  See ``rank_table``.
+    """
+    keys = list(partition_by)
+    table = rank_table(df, value, ascending, keys, rank, dense_rank, **kw)
+    ranks = table.select(*[F.col(k).alias(f"_pk{i}") for i, k in enumerate(keys)], F.col(value).alias("_pv"),
+                         rank, dense_rank)
     cond = [F.col(k).eqNullSafe(F.col(f"_pk{i}")) for i, k in enumerate(keys)] + [F.col(value) == F.col("_pv")]
     return df.join(ranks, cond, "left").select(*df.columns, rank, dense_rank)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from quire.functions.dates import months_later_midnight, ordinal_day, weekday_name, weekday_number
 from quire.functions.numbers import money
 from quire.functions.text import match_key
-from quire.operators.ordered import row_numbers, running, value_ranks
-from quire.session import run_dir, work_root
+from quire.operators.ordered import rank_table, row_numbers, running
+from quire.session import materialize, run_dir
 from quire.sources.tables import Tables
 from quire.sources.writers import append, snapshot, write_clustered
 
@@ -495,16 +495,18 @@ FROM j
 def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank customers by spend overall (with and without gaps) and within their state."""
     t = Tables(spark, data_dir)
-    work_root(spark)
     # One row per customer, materialised once: both rankings scan it several
     # times (bucket sizing, windows, bucket totals) without recomputing the joins.
-    spend = customer_spend(t).join(
+    spend = materialize(customer_spend(t).join(
         t.shop_customers.select(F.col("id").alias("customerid"), match_key(F.col("state")).alias("state")),
         "customerid", "left",
-    ).checkpoint()
-    ranked = value_ranks(spend, "spend", ascending=False)
-    ranked = value_ranks(ranked, "spend", ascending=False, partition_by=["state"],
-                         rank="state_rank", dense_rank="_state_dense")
+    ))
+    overall = rank_table(spend, "spend", ascending=False)
+    in_state = rank_table(spend, "spend", ascending=False, partition_by=["state"],
+                          rank="state_rank", dense_rank="_state_dense").select(
+        F.col("state").alias("_state"), F.col("spend").alias("_spend"), "state_rank")
+    ranked = spend.join(overall, "spend").join(
+        in_state, F.col("state").eqNullSafe(F.col("_state")) & (F.col("spend") == F.col("_spend")))
     return ranked.select("customerid", "state", "spend", "rank", "dense_rank", "state_rank")
 
 
@@ -520,8 +522,7 @@ SELECT customerid, spend, CAST(ntile(10) OVER (ORDER BY spend DESC, customerid)
 def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-count groups of spending customers, largest spend first (NTILE semantics)."""
     t = Tables(spark, data_dir)
-    work_root(spark)
-    spend = customer_spend(t).checkpoint()
+    spend = materialize(customer_spend(t))
     numbered = row_numbers(spend, [("spend", False), ("customerid", True)], "r")
     n = spend.agg(F.count(F.lit(1)).alias("n"))
     r, total = F.col("r"), F.col("n")
@@ -621,7 +622,7 @@ def approx_sale_total_percentiles(spark: SparkSession, data_dir: str, accuracy:
         "p", F.col("values")[F.col("i")].cast("decimal(12,2)").alias("value"))
 
 
-def approx_distinct_buyers_per_book(spark: SparkSession, data_dir: str, rsd: float = 0.01,
+def approx_distinct_buyers_per_book(spark: SparkSession, data_dir: str, rsd: float = 0.02,
                                     exact_below: int = 128) -> DataFrame:
     """Estimated distinct buyers per book, with exact counts for small books.
 
@@ -767,6 +768,7 @@ def post_sales(baskets: DataFrame, spark: SparkSession, data_dir: str, as_of: dt
     """
     t = Tables(spark, data_dir)
     out = out_dir or run_dir(spark, "post_sales")
+    baskets = materialize(baskets)  # read by both numbering passes; computed once
     max_sale = t.book_sales.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_ms"))
     max_line = t.sale_items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_ml"))
     heads = baskets.groupBy("basket").agg(F.first("customerid").alias("customerid"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -44,3 +44,13 @@ def tune(spark: SparkSession) -> None:
     ):
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with an eager reliable checkpoint to the shared checkpoint folder.
+
+    The rows are computed once and written by a single job; the copy lives on
+    shared storage, so it survives the loss of the executors that made it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
