@@ -32,3 +32,8 @@ def round_half_up(x: Column, places: int = 2) -> Column:
 def exact_bucket(position: Column, n: int, total: Column) -> Column:
     """Bucket ``((position - 1) * n) div total + 1`` in exact integer arithmetic."""
     return (((position - 1) * n).cast("long") / total).cast("long").cast("int") + 1
+
+
+def int_div(a: Column, b: Column) -> Column:
+    """Integer division truncating toward zero (``20 / 3`` is 6, not 6.67)."""
+    return F.when(b != 0, (a.cast("long") / b.cast("long")).cast("long"))

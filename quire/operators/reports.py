@@ -27,3 +27,19 @@ def pivot_sums(df: DataFrame, row_keys: Sequence[str], value: str,
         e = F.sum(F.when(cond, F.col(value)))
         aggs.append((e.cast(cast) if cast else e).alias(name))
     return df.groupBy(*row_keys).agg(*aggs)
+
+
+def union_summaries(*summaries: DataFrame) -> DataFrame:
+    """Stack summaries of different grain, padding missing key columns with NULL and
+    removing duplicate rows (SQL UNION).  Give each input its own level marker column.
+
+    One ``rollup`` computes the same levels in a single pass; this form stacks
+    summaries that were computed separately.
+    """
+    from functools import reduce
+
+    cols: list[str] = []
+    for s in summaries:
+        cols += [c for c in s.columns if c not in cols]
+    padded = [s.select(*[F.col(c) if c in s.columns else F.lit(None).alias(c) for c in cols]) for s in summaries]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), padded).distinct()

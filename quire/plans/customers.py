@@ -497,3 +497,47 @@ def employee_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     e = Tables(spark, data_dir).employees
     labelled = e.select("id", "supervisorid", F.concat_ws(" ", "givenname", "familyname").alias("label"))
     return hierarchy_paths(labelled, "id", "supervisorid", "label")
+
+
+# ---------------------------------------------------------------- customer details
+
+CUSTOMER_DETAILS_SQL = """
+WITH towns_k AS (SELECT lower(trim(name)) AS n, lower(trim(state)) AS s, lower(trim(postcode)) AS p,
+                        min(id) AS townid FROM towns GROUP BY 1, 2, 3),
+c AS (SELECT c.id, c.givenname, c.familyname, t.townid FROM shop_customers c LEFT JOIN towns_k t
+        ON t.n = lower(trim(c.town)) AND t.s = lower(trim(c.state)) AND t.p IS NOT DISTINCT FROM lower(trim(c.postcode)))
+SELECT c.id, c.givenname, c.familyname, c.townid, t.name AS town, t.state, t.postcode, t.countryid,
+       k.name AS country
+FROM c LEFT JOIN towns t ON t.id = c.townid LEFT JOIN countries k ON k.id = t.countryid
+"""
+
+
+def customer_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with the town, state, postcode and country of their matched town.
+
+    A chain of left lookups (customer to town to country) that keeps customers
+    whose town or country is unknown, as the shop's address view.
+    """
+    t = Tables(spark, data_dir)
+    towns = t.towns.select(F.col("id").alias("townid"), F.col("name").alias("town"), "state", "postcode", "countryid")
+    countries = t.countries.select(F.col("id").alias("countryid"), F.col("name").alias("country"))
+    c = t.shop_customers.select("id", "givenname", "familyname").join(town_ids(t.shop_customers, t.towns), "id", "left")
+    return c.join(towns, "townid", "left").join(countries, "countryid", "left").select(
+        "id", "givenname", "familyname", "townid", "town", "state", "postcode", "countryid", "country")
+
+
+TOWNS_BY_POSTCODE_SQL = """
+SELECT row_number() OVER (ORDER BY TRY_CAST(trim(postcode) AS DECIMAL(38,10)) NULLS LAST, id) AS row_order,
+       id, name, state, postcode
+FROM towns
+"""
+
+
+def towns_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towns listed by postcode read as a number (not as text), then id; towns
+    without a readable postcode last."""
+    from quire.functions.sorting import as_number
+
+    towns = Tables(spark, data_dir).towns.withColumn("_pc", as_number(F.col("postcode")))
+    numbered = row_numbers(towns, [("_pc", True), ("id", True)], "row_order")
+    return numbered.select("row_order", "id", "name", "state", "postcode")
