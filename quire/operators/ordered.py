@@ -13,6 +13,9 @@ in three distributed steps:
 3. Add the totals of all earlier buckets, taken from a per-bucket aggregate of
    at most ``max_buckets`` rows and joined back by broadcast.
 
+The input is written once as a reliable checkpoint before these passes, so
+upstream work runs once and every pass sees the same rows.
+
 ``value_ranks`` builds RANK and DENSE_RANK on top of it from the table of
 distinct values, so a value held by a third of all rows is one row there.
 
@@ -26,10 +29,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DataType, DateType, DecimalType, NumericType, StringType, TimestampNTZType,
-    TimestampType,
+    BooleanType, DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType,
 )
 
+from quire.session import materialize
+
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
 MIN_ROWS_PER_BUCKET = 1_000_000
@@ -114,16 +118,24 @@ def bucketed(df: DataFrame, order: Order, min_rows: int = MIN_ROWS_PER_BUCKET,
 
 
 def running(df: DataFrame, order: Order, sums: dict[str, Column], frame: str = "rows",
-            min_rows: int = MIN_ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+            min_rows: int = MIN_ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS,
+            materialize_input: bool = True) -> DataFrame:
     """Add a running SUM for each ``name: expression`` in ``sums`` over the total ``order``.
 
     ``frame='rows'`` sums row by row (give a unique order); ``frame='range'``
     lets rows with equal keys share a value, like SQL's default frame.  A
     running sum that has seen no non-NULL value is NULL, as in SQL.
+
+    The input is read four times (size, sample, windows, bucket totals), so
+    it is first written once as a reliable checkpoint: upstream joins and
+    shuffles run once, and every pass sees the same rows.  Pass
+    ``materialize_input=False`` when ``df`` is already a stored table.
     """
     if frame not in ("rows", "range"):
         raise ValueError(frame)
     base = df.select("*", *[e.alias(f"_v_{n}") for n, e in sums.items()])
+    if materialize_input:
+        base = materialize(base)
     b = bucketed(base, order, min_rows, max_buckets)
     w = Window.partitionBy("_bucket").orderBy(*_sort_cols(order))
     w = (w.rowsBetween if frame == "rows" else w.rangeBetween)(Window.unboundedPreceding, Window.currentRow)

@@ -523,7 +523,7 @@ def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-count groups of spending customers, largest spend first (NTILE semantics)."""
     t = Tables(spark, data_dir)
     spend = materialize(customer_spend(t))
-    numbered = row_numbers(spend, [("spend", False), ("customerid", True)], "r")
+    numbered = row_numbers(spend, [("spend", False), ("customerid", True)], "r", materialize_input=False)
     n = spend.agg(F.count(F.lit(1)).alias("n"))
     r, total = F.col("r"), F.col("n")
     q = (total / 10).cast("long")  # integer quotient
