@@ -348,3 +348,22 @@ def author_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     a = Tables(spark, data_dir).authors
     decades = a.select((F.floor(F.year("born") / 10) * 10).cast("int").alias("decade"))
     return dense_histogram(decades, "decade", 10, "authors")
+
+
+AUTHOR_CATALOGUE_LISTING_SQL = """
+SELECT a.id, a.familyname, count(b.id) AS books, string_agg(b.title, '; ' ORDER BY b.title, b.id) AS titles,
+       min(b.published) AS first_published
+FROM authors a LEFT JOIN books b ON b.authorid = a.id GROUP BY a.id, a.familyname
+"""
+
+
+def author_catalogue_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author with the number of their books, their titles in title order joined
+    by '; ' (NULL with no book) and the year of their first publication."""
+    t = Tables(spark, data_dir)
+    per_author = t.books.where(F.col("authorid").isNotNull()).groupBy(F.col("authorid").alias("id")).agg(
+        F.count(F.lit(1)).alias("books"), F.array_sort(F.collect_list(F.struct("title", "id"))).alias("_t"),
+        F.min("published").alias("first_published"))
+    return t.authors.select("id", "familyname").join(per_author, "id", "left").select(
+        "id", "familyname", F.coalesce("books", F.lit(0)).alias("books"),
+        F.array_join(F.transform("_t", lambda x: x["title"]), "; ").alias("titles"), "first_published")

@@ -541,3 +541,19 @@ def towns_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     towns = Tables(spark, data_dir).towns.withColumn("_pc", as_number(F.col("postcode")))
     numbered = row_numbers(towns, [("_pc", True), ("id", True)], "row_order")
     return numbered.select("row_order", "id", "name", "state", "postcode")
+
+
+CUSTOMER_PHONE_DUPLICATES_SQL = """
+SELECT replace(phone, ' ', '') AS phone_key, count(*) AS customers, list(id ORDER BY id) AS ids
+FROM shop_customers WHERE phone IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
+def customer_phone_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone numbers, compared with spaces removed, held by more than one customer."""
+    c = Tables(spark, data_dir).shop_customers.where(F.col("phone").isNotNull())
+    return (
+        c.groupBy(F.replace(F.col("phone"), F.lit(" "), F.lit("")).alias("phone_key"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.array_sort(F.collect_list("id")).alias("ids"))
+        .where("customers >= 2")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -274,3 +274,34 @@ def extend_rental_durations(spark: SparkSession, data_dir: str, inc: int = 1, ca
     where = None if category is None else F.col("category") == F.lit(category)
     updated = update_where(f, {"rental_duration": F.col("rental_duration") + F.lit(inc)}, where)
     return snapshot(updated, f"{out}/films")
+
+
+FILM_RENTAL_GAPS_SQL = f"""
+WITH {_CURRENT_CTE},
+g AS (SELECT film_id, inventory_id,
+             datediff('day', CAST(lag(return_date) OVER (PARTITION BY inventory_id ORDER BY rental_date, rental_id) AS DATE),
+                      CAST(rental_date AS DATE)) AS idle_days
+      FROM cur)
+SELECT film_id, count(DISTINCT inventory_id) AS copies, count(*) AS rentals,
+       CAST(max(idle_days) AS INTEGER) AS longest_idle_days, avg(idle_days) AS mean_idle_days
+FROM g GROUP BY film_id
+"""
+
+
+def film_rental_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film: copies, rentals, and the idle days between a copy's return and its next rental
+    (longest and mean; NULL when no copy came back and went out again).
+
+    The window runs per copy (``inventory_id``); a copy's history is bounded
+    by time, since a copy is out at most once at a time.
+    """
+    cur = current_rentals(Tables(spark, data_dir).rentals)
+    w = Window.partitionBy("inventory_id").orderBy("rental_date", "rental_id")
+    idle = F.datediff(F.to_date("rental_date"), F.to_date(F.lag("return_date").over(w)))
+    g = cur.select("film_id", "inventory_id", idle.alias("idle_days"))
+    per_copy = g.groupBy("film_id", "inventory_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("idle_days").alias("mx"), F.sum("idle_days").alias("s"),
+        F.count("idle_days").alias("c"))
+    return per_copy.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.sum("n").alias("rentals"),
+        F.max("mx").cast("int").alias("longest_idle_days"), (F.sum("s") / F.sum("c")).alias("mean_idle_days"))

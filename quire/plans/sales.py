@@ -852,3 +852,42 @@ def cluster_sale_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Rewrite sale lines range-laid-out and sorted by (saleid, bookid), and read them back."""
     out = out_dir or run_dir(spark, "cluster_sale_items")
     return write_clustered(Tables(spark, data_dir).sale_items, ["saleid", "bookid"], f"{out}/sale_items")
+
+
+REVENUE_LEVEL_SUMMARIES_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM sale_items),
+per_sale AS (SELECT saleid, sum(quantity * price) AS value FROM lines GROUP BY saleid),
+v AS (SELECT s.customerid, lower(regexp_replace(c.state, '^\\s+|\\s+$', '', 'g')) AS state, p.value
+      FROM book_sales s JOIN per_sale p ON p.saleid = s.id LEFT JOIN shop_customers c ON c.id = s.customerid)
+SELECT 'customer' AS level, state, customerid, count(*) AS sales, CAST(sum(value) AS DECIMAL(32,2)) AS revenue
+FROM v GROUP BY state, customerid
+UNION
+SELECT 'state', state, NULL, count(*), CAST(sum(value) AS DECIMAL(32,2)) FROM v GROUP BY state
+UNION
+SELECT 'total', NULL, NULL, count(*), CAST(sum(value) AS DECIMAL(32,2)) FROM v
+"""
+
+
+def revenue_level_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and sales per customer, per state and in total, stacked as one table.
+
+    Each level is its own summary, NULL-padded and marked by ``level``, and
+    the stack removes duplicate rows (SQL UNION).  The customer level is
+    aggregated once and the coarser levels are built from it, so the line
+    data is read one time.
+    """
+    from quire.operators.reports import union_summaries
+
+    t = Tables(spark, data_dir)
+    per_customer = sale_values(t).groupBy("customerid").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("value").alias("value"))
+    states = t.shop_customers.select(F.col("id").alias("customerid"), match_key(F.col("state")).alias("state"))
+    v = materialize(per_customer.join(states, "customerid", "left"))
+    revenue = F.col("value").cast("decimal(32,2)").alias("revenue")
+    customer_level = v.select(F.lit("customer").alias("level"), "state", "customerid", "sales", revenue)
+    state_level = v.groupBy("state").agg(F.sum("sales").alias("sales"), F.sum("value").alias("value")).select(
+        F.lit("state").alias("level"), "state", F.lit(None).cast("bigint").alias("customerid"), "sales", revenue)
+    total_level = v.agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"), F.sum("value").alias("value")).select(
+        F.lit("total").alias("level"), F.lit(None).cast("string").alias("state"),
+        F.lit(None).cast("bigint").alias("customerid"), "sales", revenue)
+    return union_summaries(customer_level, state_level, total_level)

@@ -32,20 +32,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def tune(spark: SparkSession) -> None:
-    """Enable adaptive execution and skew-join splitting if the session left them unset.
-
-    Both are runtime SQL settings, so this works on a session we did not build.
-    """
-    for key, value in (
-        ("spark.sql.adaptive.enabled", "true"),
-        ("spark.sql.adaptive.skewJoin.enabled", "true"),
-        ("spark.sql.adaptive.coalescePartitions.enabled", "true"),
-    ):
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with an eager reliable checkpoint to the shared checkpoint folder.
 
