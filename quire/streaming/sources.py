@@ -10,6 +10,21 @@ from pyspark.sql.utils import AnalysisException
 from quire.sources.tables import SCHEMAS
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the session chose a store.
+
+    De-duplication and upsert state grows with the number of keys seen; the
+    default store keeps all of it on the JVM heap.  The choice is recorded in
+    a query's checkpoint, so it only applies to queries started afresh.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def table_stream(spark: SparkSession, source_dir: str, table: str, files: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of ``table`` in ``source_dir`` as a stream, with the declared schema.
@@ -17,6 +32,7 @@ def table_stream(spark: SparkSession, source_dir: str, table: str, files: str |
     ``files`` is a file-name pattern (default ``<table>.parquet``); new files
     dropped into the folder arrive as new micro-batches.
     """
+    prefer_disk_state(spark)
     reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", files or f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
