@@ -19,8 +19,8 @@ def date_series(spark: SparkSession, start, end, name: str = "day") -> DataFrame
     """Every date from ``start`` to ``end`` inclusive; empty when start > end
     (``sequence`` would count down)."""
     span = spark.range(1).select(F.lit(start).cast("date").alias("a"), F.lit(end).cast("date").alias("b"))
-    return span.where(F.col("a") <= F.col("b")).select(
-        F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 DAY"))).alias(name))
+    days = F.when(F.col("a") <= F.col("b"), F.sequence("a", "b", F.expr("INTERVAL 1 DAY")))
+    return span.select(F.explode(days).alias(name))
 
 
 def fill_date_gaps(df: DataFrame, date_col: str) -> DataFrame:
