@@ -60,3 +60,13 @@ def month_name(d: Column) -> Column:
 
 def weekday_name(d: Column) -> Column:
     return F.date_format(d, "EEEE")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time.
+
+    Built from text, so neither the Python process's time zone nor the
+    session's affects it (a Python ``datetime`` literal passes through both).
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

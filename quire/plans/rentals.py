@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from quire.functions.dates import wall_clock
 from quire.operators.changes import update_where
 from quire.operators.ordered import row_numbers
 from quire.session import run_dir
@@ -118,8 +119,8 @@ def rented_between(spark: SparkSession, data_dir: str, begin: dt.datetime = DEFA
                    end: dt.datetime = DEFAULT_END) -> DataFrame:
     """Titles of rentals made strictly between ``begin`` and ``end``."""
     t = Tables(spark, data_dir)
-    r = t.rentals.where((F.col("rental_date") > F.lit(begin).cast("timestamp_ntz"))
-                        & (F.col("rental_date") < F.lit(end).cast("timestamp_ntz")))
+    r = t.rentals.where((F.col("rental_date") > wall_clock(begin))
+                        & (F.col("rental_date") < wall_clock(end)))
     cur = current_rentals(r)
     return cur.join(t.films.select("film_id", "title"), "film_id", "left").select("rental_id", "film_id", "title")
 
@@ -137,8 +138,8 @@ def unreturned_customers(spark: SparkSession, data_dir: str, begin: dt.datetime
                          end: dt.datetime = DEFAULT_END) -> DataFrame:
     """Customers holding a rental from the period that has not come back (NULL customer kept once)."""
     t = Tables(spark, data_dir)
-    r = t.rentals.where((F.col("rental_date") > F.lit(begin).cast("timestamp_ntz"))
-                        & (F.col("rental_date") < F.lit(end).cast("timestamp_ntz")))
+    r = t.rentals.where((F.col("rental_date") > wall_clock(begin))
+                        & (F.col("rental_date") < wall_clock(end)))
     return current_rentals(r).where(F.col("return_date").isNull()).select("customer_id").distinct()
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from quire.functions.dates import wall_clock
 from quire.functions.numbers import clean_integer
 from quire.functions.text import strip
 from quire.operators.ordered import row_numbers
@@ -220,7 +221,7 @@ def single_driver_passengers(spark: SparkSession, data_dir: str, since: dt.datet
     """
     t = Tables(spark, data_dir)
     accepted = distinct_events(t.ride_events).where(
-        (F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
+        (F.col("created_at") >= wall_clock(since))
         & (normalised_name(F.col("event_name")) == "ride_accepted"))
     per = accepted.groupBy(F.col("passenger_id").alias("id")).agg(
         F.count(F.lit(1)).alias("_n"), F.count("driver_id").alias("_nd"),

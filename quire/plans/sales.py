@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.functions.dates import months_later_midnight, ordinal_day, weekday_name, weekday_number
+from quire.functions.dates import months_later_midnight, ordinal_day, weekday_name, weekday_number, wall_clock
 from quire.functions.numbers import money
 from quire.functions.text import match_key
 from quire.operators.ordered import rank_table, row_numbers, running
@@ -781,7 +781,7 @@ def post_sales(baskets: DataFrame, spark: SparkSession, data_dir: str, as_of: dt
         F.col("quantity").cast("int").alias("quantity"), F.lit(None).cast("decimal(12,2)").alias("price"))
     new_lines = snapshot(priced_lines(new_lines, t.books), f"{out}/sale_items")
     new_sales = heads.select(F.col("saleid").alias("id"), "customerid",
-                             F.lit(as_of).cast("timestamp_ntz").alias("ordered"),
+                             wall_clock(as_of).alias("ordered"),
                              F.lit(None).cast("date").alias("shipped"))
     computed = totals(new_lines, new_sales, t.shop_customers)
     sales = new_sales.join(computed.select(F.col("saleid").alias("id"), "total"), "id", "left").select(
@@ -820,7 +820,7 @@ def archive_undated_sales(spark: SparkSession, data_dir: str,
         F.array_join(F.transform("_e", lambda e: F.concat(
             e["bookid"].cast("string"), F.lit(":"), F.coalesce(e["quantity"].cast("string"), F.lit(""))
         )), ";").alias("items"),
-        F.lit(as_of).cast("timestamp_ntz").alias("deleted_date"),
+        wall_clock(as_of).alias("deleted_date"),
     )
     archive = snapshot(archive, f"{out}/archive_batch")
     append(archive, f"{out}/archive")
