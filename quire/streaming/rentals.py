@@ -17,17 +17,19 @@ from quire.sources.tables import SCHEMAS, Tables
 from quire.streaming.sources import latest_from_log, run_to_end, table_stream, write_batch_log
 
 
-def start_rental_state(changes: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_rental_state(changes: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                       compact_every: int = 100) -> StreamingQuery:
     """Keep the latest change per rental in the state store and upsert changed rentals into ``sink``.
 
     The aggregation is ``max_by(row, changed_at)``: a change older than the
-    stored one never wins, and a resent change alters nothing.
+    stored one never wins, and a resent change alters nothing.  Every
+    ``compact_every`` micro-batches the sink gets a full snapshot.
     """
     cols = [c for c in RENTAL_COLUMNS if c != "rental_id"]
     latest = changes.groupBy("rental_id").agg(F.max_by(F.struct(*cols), "changed_at").alias("_row")).select(
         "rental_id", "_row.*")
     writer = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch_log(f"{sink}/log")))
+              .foreachBatch(write_batch_log(f"{sink}/log", "rental_id", compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

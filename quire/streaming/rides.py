@@ -47,14 +47,16 @@ def stream_ride_ingest(spark: SparkSession, data_dir: str, work: str | None = No
     return read_event_log(spark, f"{base}/sink")
 
 
-def start_ride_outcomes(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_ride_outcomes(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                        compact_every: int = 100) -> StreamingQuery:
     """Keep each ride's outcome parts in the state store and upsert changed rides into ``sink``.
 
     The parts are order-free aggregates, so a late event (days late) still
-    updates its ride and a repeated event changes nothing.
+    updates its ride and a repeated event changes nothing.  Every
+    ``compact_every`` micro-batches the sink gets a full snapshot.
     """
     writer = (outcome_parts(events).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch_log(f"{sink}/log")))
+              .foreachBatch(write_batch_log(f"{sink}/log", "ride_id", compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -39,27 +39,48 @@ def table_stream(spark: SparkSession, source_dir: str, table: str, files: str |
     return reader.parquet(source_dir)
 
 
-def write_batch_log(log: str):
-    """foreachBatch writer: each micro-batch's rows go to ``<log>/batch=<id>``.
-
-    A replayed batch (after a failure between writing and committing) has the
-    same id and overwrites its own folder, so the log never holds it twice.
+def write_batch_log(log: str, key: str, compact_every: int = 100):
+    """foreachBatch writer for upserting streams.
+
+    Each micro-batch's changed rows go to ``<log>/batch=<id>/kind=delta``.
+    Every ``compact_every`` batches the whole current table (the newest row
+    per ``key``) is written instead, as ``kind=full``; readers then skip every
+    older folder by partition pruning, so reads stay proportional to the
+    current table.  A replayed batch has the same id and rewrites the same
+    content, so the log never holds a batch twice.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = df.sparkSession
+            before = latest_from_log(spark, log, key, None, below=batch_id, with_batch=True)
+            if before is not None:
+                now = df.withColumn("batch", F.lit(batch_id))
+                merged = before.select(*now.columns).unionByName(now)
+                cols = [c for c in df.columns if c != key]
+                df = merged.groupBy(key).agg(F.max_by(F.struct(*cols), "batch").alias("_row")).select(key, "_row.*")
+                df.write.mode("overwrite").parquet(f"{log}/batch={batch_id}/kind=full")
+                return
+        df.write.mode("overwrite").parquet(f"{log}/batch={batch_id}/kind=delta")
 
     return write
 
 
-def latest_from_log(spark: SparkSession, log: str, key: str, schema: str) -> DataFrame:
-    """Current value per ``key`` from a batch log: the row of the most recent batch."""
+def latest_from_log(spark: SparkSession, log: str, key: str, schema: str | None,
+                    below: int | None = None, with_batch: bool = False) -> DataFrame | None:
+    """Current value per ``key`` from a batch log: the row of the most recent batch,
+    reading only from the newest full snapshot on (and only batches under ``below``)."""
     try:
         rows = spark.read.parquet(log)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema) if schema else None
+    if below is not None:
+        rows = rows.where(F.col("batch") < below)
+    start = rows.where(F.col("kind") == "full").agg(F.coalesce(F.max("batch"), F.lit(-1)).alias("_from"))
+    rows = rows.crossJoin(F.broadcast(start)).where(F.col("batch") >= F.col("_from")).drop("_from", "kind")
     cols = [c for c in rows.columns if c not in (key, "batch")]
-    return rows.groupBy(key).agg(F.max_by(F.struct(*cols), "batch").alias("_row")).select(key, "_row.*")
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols, "batch"), "batch").alias("_row")).select(key, "_row.*")
+    return latest if with_batch else latest.drop("batch")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -45,10 +45,12 @@ def test_rental_state_across_restart(spark, sf001, tmp_path, feeds):
     for batch in (files[:3], files[3:]):
         _drop(batch, src, "rentals")
         stream = table_stream(spark, src, "rentals", files="rentals-*.parquet", max_files_per_trigger=1)
-        run_to_end(stream_rentals.start_rental_state(stream, f"{work}/sink", f"{work}/checkpoint"))
+        run_to_end(stream_rentals.start_rental_state(stream, f"{work}/sink", f"{work}/checkpoint", compact_every=2))
     got = stream_rentals.read_rental_state(spark, f"{work}/sink")
     want = rentals.current_rentals(read_table(spark, sf001, "rentals"))
     assert rows_of(got) == rows_of(want)
+    kinds = {r["kind"] for r in spark.read.parquet(f"{work}/sink/log").select("kind").distinct().collect()}
+    assert kinds == {"delta", "full"}
 
 
 def test_overdue_log_across_restart(spark, sf001, tmp_path, feeds):
@@ -84,7 +86,7 @@ def test_ride_outcomes_across_restart(spark, sf001, tmp_path, feeds):
     for batch in (files[:3], files[3:]):
         _drop(batch, src, "ride_events")
         stream = table_stream(spark, src, "ride_events", files="ride_events-*.parquet", max_files_per_trigger=1)
-        run_to_end(stream_rides.start_ride_outcomes(stream, f"{work}/sink", f"{work}/checkpoint"))
+        run_to_end(stream_rides.start_ride_outcomes(stream, f"{work}/sink", f"{work}/checkpoint", compact_every=4))
     got = stream_rides.read_ride_outcomes(spark, f"{work}/sink")
     want = rides.outcomes(read_table(spark, sf001, "ride_events"))
     assert rows_of(got) == rows_of(want)
