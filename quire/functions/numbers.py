@@ -10,7 +10,9 @@ def clean_integer(text: Column, fallback: Column | int | None = None) -> Column:
     """Read text as a decimal number and floor it to a 32-bit integer.
 
     NULL text stays NULL.  Text that is not a number, or whose floor does not
-    fit an ``int``, gives ``fallback``.  White space around the number is allowed.
+    fit an ``int``, gives ``fallback``.  White space around the number is
+    allowed, and so is an exponent (``2.5e1`` reads as 25), as in SQL's
+    numeric text input.
     """
     fb = fallback if isinstance(fallback, Column) else F.lit(fallback).cast("int")
     number = F.trim(text).try_cast("decimal(38,18)")
