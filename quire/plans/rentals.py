@@ -306,3 +306,25 @@ def film_rental_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_copy.groupBy("film_id").agg(
         F.count(F.lit(1)).alias("copies"), F.sum("n").alias("rentals"),
         F.max("mx").cast("int").alias("longest_idle_days"), (F.sum("s") / F.sum("c")).alias("mean_idle_days"))
+
+
+STORE_STAFF_RENTALS_SQL = f"""
+WITH {_CURRENT_CTE},
+m AS (SELECT store_id, staff_id, strftime(rental_date, '%Y-%m') AS month, amount FROM cur)
+SELECT CASE WHEN grouping(staff_id) = 1 THEN 'store' ELSE 'staff' END AS level, store_id, staff_id, month,
+       count(*) AS rentals, count(amount) AS payments, CAST(sum(amount) AS DECIMAL(15,2)) AS amount
+FROM m GROUP BY GROUPING SETS ((store_id, staff_id, month), (store_id))
+"""
+
+
+def store_staff_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals, payments and amount per store, staff member and month of renting, with
+    a subtotal per store (level 'store', staff and month NULL)."""
+    cur = current_rentals(Tables(spark, data_dir).rentals).select(
+        "store_id", "staff_id", F.date_format("rental_date", "yyyy-MM").alias("month"), "amount")
+    gid = F.grouping_id()
+    return cur.groupingSets([["store_id", "staff_id", "month"], ["store_id"]], "store_id", "staff_id", "month").agg(
+        F.when(gid == 0, "staff").otherwise("store").alias("level"),
+        F.count(F.lit(1)).alias("rentals"), F.count("amount").alias("payments"),
+        F.sum("amount").cast("decimal(15,2)").alias("amount"),
+    ).select("level", "store_id", "staff_id", "month", "rentals", "payments", "amount")

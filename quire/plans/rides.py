@@ -320,3 +320,37 @@ def clean_national_ids(spark: SparkSession, data_dir: str, fallback: int | None
     """Riders' national id text as a 32-bit integer (floored), ``fallback`` when not a number or too large."""
     r = Tables(spark, data_dir).riders
     return r.select("id", "national_id", clean_integer(F.col("national_id"), fallback).alias("national_number"))
+
+
+RIDE_WAIT_TIMES_SQL = """
+WITH e AS (SELECT DISTINCT ride_id, created_at,
+                  replace(lower(regexp_replace(event_name, '^\\s+|\\s+$', '', 'g')), ' ', '_') AS name
+           FROM ride_events),
+r AS (SELECT ride_id, min(created_at) FILTER (WHERE name = 'ride_requested') AS requested_at,
+             min(created_at) FILTER (WHERE name = 'ride_accepted') AS accepted_at,
+             min(created_at) FILTER (WHERE name = 'ride_boarded') AS boarded_at
+      FROM e GROUP BY ride_id)
+SELECT ride_id, requested_at, accepted_at, boarded_at,
+       (epoch_us(accepted_at) - epoch_us(requested_at)) / 60000000.0 AS wait_minutes,
+       (epoch_us(boarded_at) - epoch_us(accepted_at)) / 60000000.0 AS pickup_minutes
+FROM r WHERE requested_at IS NOT NULL
+"""
+
+
+def ride_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested ride: minutes from request to acceptance and from acceptance to
+    boarding (first event of each kind; NULL when the step never happened)."""
+    e = distinct_events(Tables(spark, data_dir).ride_events).withColumn("_name", normalised_name(F.col("event_name")))
+
+    def first(name: str) -> Column:
+        return F.min(F.when(F.col("_name") == name, F.col("created_at"))).alias(name.removeprefix("ride_") + "_at")
+
+    r = e.groupBy("ride_id").agg(first("ride_requested"), first("ride_accepted"), first("ride_boarded"))
+
+    def minutes(a: str, b: str) -> Column:
+        return F.expr(f"timestampdiff(MICROSECOND, {a}, {b})") / 60_000_000.0
+
+    return r.where(F.col("requested_at").isNotNull()).select(
+        "ride_id", "requested_at", "accepted_at", "boarded_at",
+        minutes("requested_at", "accepted_at").alias("wait_minutes"),
+        minutes("accepted_at", "boarded_at").alias("pickup_minutes"))

@@ -891,3 +891,37 @@ def revenue_level_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("total").alias("level"), F.lit(None).cast("string").alias("state"),
         F.lit(None).cast("bigint").alias("customerid"), "sales", revenue)
     return union_summaries(customer_level, state_level, total_level)
+
+
+CUSTOMER_REORDER_INTERVAL_SQL = """
+WITH g AS (SELECT customerid,
+                  datediff('day', CAST(lag(ordered) OVER (PARTITION BY customerid ORDER BY ordered, id) AS DATE),
+                           CAST(ordered AS DATE)) AS gap
+           FROM book_sales WHERE ordered IS NOT NULL)
+SELECT customerid, count(gap) + 1 AS sales, quantile_cont(gap, 0.5) AS median_gap_days,
+       CAST(max(gap) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY customerid HAVING count(gap) >= 1
+"""
+
+
+def customer_reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer with two or more dated sales: days between consecutive sales
+    (calendar days of ordering), their median and the longest gap.
+
+    "Previous sale" comes from one global ordered scan over (customer, time,
+    id) and a join of each position with the one before it, instead of a
+    window partitioned by customer, which would put a customer holding a
+    large share of all sales into a single task.  The median keeps one
+    gap-to-count map per customer; gaps are whole days within the business
+    period, so the map is small.
+    """
+    s = Tables(spark, data_dir).book_sales.where(F.col("ordered").isNotNull()).select(
+        "id", "customerid", F.to_date("ordered").alias("day"), "ordered")
+    numbered = materialize(row_numbers(s, [("customerid", True), ("ordered", True), ("id", True)], "_pos"))
+    prev = numbered.select((F.col("_pos") + 1).alias("_pos"), F.col("customerid").alias("_c"), F.col("day").alias("_d"))
+    gaps = numbered.join(prev, "_pos").where(F.col("customerid") == F.col("_c")).select(
+        "customerid", F.datediff("day", "_d").alias("gap"))
+    return gaps.groupBy("customerid").agg(
+        (F.count(F.lit(1)) + 1).alias("sales"),
+        F.percentile(F.col("gap").cast("double"), 0.5).alias("median_gap_days"),
+        F.max("gap").cast("int").alias("longest_gap_days"))
