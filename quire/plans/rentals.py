@@ -107,6 +107,15 @@ def overdue_audit(spark: SparkSession, data_dir: str, log: str | None = None) ->
     return batch
 
 
+def in_period(rentals: DataFrame, begin: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Rentals made strictly between ``begin`` and ``end`` (a rental at either bound is excluded).
+
+    Applied to the current row of each rental, as the period is a property
+    of the rental's present state.
+    """
+    return rentals.where((F.col("rental_date") > wall_clock(begin)) & (F.col("rental_date") < wall_clock(end)))
+
+
 RENTED_BETWEEN_SQL = """
 WITH cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY changed_at DESC) AS rn
              FROM (SELECT DISTINCT * FROM rentals)) WHERE rn = 1)
@@ -119,9 +128,7 @@ def rented_between(spark: SparkSession, data_dir: str, begin: dt.datetime = DEFA
                    end: dt.datetime = DEFAULT_END) -> DataFrame:
     """Titles of rentals made strictly between ``begin`` and ``end``."""
     t = Tables(spark, data_dir)
-    r = t.rentals.where((F.col("rental_date") > wall_clock(begin))
-                        & (F.col("rental_date") < wall_clock(end)))
-    cur = current_rentals(r)
+    cur = in_period(current_rentals(t.rentals), begin, end)
     return cur.join(t.films.select("film_id", "title"), "film_id", "left").select("rental_id", "film_id", "title")
 
 
@@ -138,9 +145,8 @@ def unreturned_customers(spark: SparkSession, data_dir: str, begin: dt.datetime
                          end: dt.datetime = DEFAULT_END) -> DataFrame:
     """Customers holding a rental from the period that has not come back (NULL customer kept once)."""
     t = Tables(spark, data_dir)
-    r = t.rentals.where((F.col("rental_date") > wall_clock(begin))
-                        & (F.col("rental_date") < wall_clock(end)))
-    return current_rentals(r).where(F.col("return_date").isNull()).select("customer_id").distinct()
+    cur = in_period(current_rentals(t.rentals), begin, end)
+    return cur.where(F.col("return_date").isNull()).select("customer_id").distinct()
 
 
 _CURRENT_CTE = """cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY changed_at DESC) AS rn

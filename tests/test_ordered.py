@@ -64,3 +64,18 @@ def test_rank_example_with_ties(spark):
     df = spark.createDataFrame([(1, 160), (2, 170), (3, 170), (4, 180)], "id int, h int")
     t = {r["h"]: (r["rank"], r["dense_rank"]) for r in rank_table(df, "h").collect()}
     assert t == {180: (1, 1), 170: (2, 2), 160: (4, 3)}
+
+
+def test_a_hot_leading_key_is_split_across_buckets(spark):
+    # A third of the rows share k = 0; the id tiebreaker lets boundaries cut through them.
+    rows = [(i, 0 if i % 3 == 0 else i % 997) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "id long, k int")
+    b = bucketed(df, [("k", True), ("id", True)], min_rows=1_000)
+    sizes = [r["n"] for r in b.groupBy("_bucket").agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) >= 20
+    assert max(sizes) <= 3 * (30_000 / len(sizes))
+    hot = b.where("k = 0").select("_bucket").distinct().count()
+    assert hot >= 5
+    got = row_numbers(df, [("k", True), ("id", True)], "rn", min_rows=1_000)
+    want = df.select("id", F.row_number().over(Window.orderBy("k", "id")).alias("rn"))
+    assert sorted(got.select("id", "rn").collect()) == sorted(want.collect())
