@@ -26,11 +26,6 @@ def money(amount: Column, sign: str = "$") -> Column:
     return F.concat(F.lit(sign), F.format_number(F.round(amount, 2), 2))
 
 
-def round_half_up(x: Column, places: int = 2) -> Column:
-    """Spark's ``round`` rounds decimal halves away from zero."""
-    return F.round(x, places)
-
-
 def exact_bucket(position: Column, n: int, total: Column) -> Column:
     """Bucket ``((position - 1) * n) div total + 1`` in exact integer arithmetic."""
     return (((position - 1) * n).cast("long") / total).cast("long").cast("int") + 1

@@ -20,6 +20,7 @@ from quire.functions.dates import months_later_midnight, ordinal_day, weekday_na
 from quire.functions.numbers import money
 from quire.functions.text import match_key
 from quire.operators.ordered import rank_table, row_numbers, running
+from quire.operators.reports import pivot_sums
 from quire.session import materialize, run_dir
 from quire.sources.tables import Tables
 from quire.sources.writers import append, snapshot, write_clustered
@@ -34,11 +35,6 @@ def distinct_lines(items: DataFrame) -> DataFrame:
     return items.dropDuplicates(["id"])
 
 
-def existing_lines(items: DataFrame, sales: DataFrame) -> DataFrame:
-    """Distinct lines whose sale exists."""
-    return distinct_lines(items).join(sales.select(F.col("id").alias("saleid")), "saleid", "left_semi")
-
-
 def line_value(items: DataFrame) -> DataFrame:
     return items.withColumn("line_value", F.col("quantity") * F.col("price"))
 
@@ -281,14 +277,8 @@ def revenue_by_state_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     v = per_customer.join(customers, "customerid")
     tier = F.col("vip_status")
-
-    def cell(cond):
-        return F.sum(F.when(cond, F.col("value"))).cast("decimal(32,2)")
-
-    return v.groupBy("state").agg(
-        cell(tier == 1).alias("gold"), cell(tier == 2).alias("silver"), cell(tier == 3).alias("bronze"),
-        cell(tier.isNull()).alias("other"), F.sum("value").cast("decimal(32,2)").alias("total"),
-    )
+    cells = {"gold": tier == 1, "silver": tier == 2, "bronze": tier == 3, "other": tier.isNull(), "total": F.lit(True)}
+    return pivot_sums(v, ["state"], "value", cells, cast="decimal(32,2)")
 
 
 REVENUE_CUBE_SQL = """
