@@ -212,3 +212,27 @@ def value_ranks(df: DataFrame, value: str, ascending: bool = False,
                          rank, dense_rank)
     cond = [F.col(k).eqNullSafe(F.col(f"_pk{i}")) for i, k in enumerate(keys)] + [F.col(value) == F.col("_pv")]
     return df.join(ranks, cond, "left").select(*df.columns, rank, dense_rank)
+
+
+def with_previous(df: DataFrame, partition: Sequence[str], order: Order, cols: Sequence[str],
+                  prefix: str = "prev_", **kw) -> DataFrame:
+    """LAG of ``cols`` within each ``partition`` group, without a partitioned window.
+
+    Rows are numbered once over (partition, order) by the ordered scan and
+    each position is joined to the one before it; the previous row counts
+    only when it belongs to the same group.  A group holding a large share of
+    all rows is spread over many buckets instead of being sorted in one task.
+    ``order`` must make the order within a group total.
+    """
+    keys = list(partition)
+    numbered = materialize(row_numbers(df, [(k, True) for k in keys] + list(order), "_pos", **kw))
+    before = numbered.select(
+        (F.col("_pos") + 1).alias("_pos"),
+        *[F.col(k).alias(f"_pk{i}") for i, k in enumerate(keys)],
+        *[F.col(c).alias(f"{prefix}{c}") for c in cols],
+    )
+    joined = numbered.join(before, "_pos", "left")
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_pk{i}"))
+    return joined.select(*df.columns, *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in cols])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quire.functions.dates import months_later_midnight, ordinal_day, weekday_name, weekday_number, wall_clock
 from quire.functions.numbers import money
 from quire.functions.text import match_key
-from quire.operators.ordered import rank_table, row_numbers, running
+from quire.operators.ordered import rank_table, row_numbers, running, with_previous
 from quire.operators.reports import pivot_sums
 from quire.session import materialize, run_dir
 from quire.sources.tables import Tables
@@ -898,8 +898,8 @@ def customer_reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer with two or more dated sales: days between consecutive sales
     (calendar days of ordering), their median and the longest gap.
 
-    "Previous sale" comes from one global ordered scan over (customer, time,
-    id) and a join of each position with the one before it, instead of a
+    "Previous sale" comes from ``with_previous`` (one global ordered scan
+    over customer, time and id, joined position to position) instead of a
     window partitioned by customer, which would put a customer holding a
     large share of all sales into a single task.  The median keeps one
     gap-to-count map per customer; gaps are whole days within the business
@@ -907,10 +907,9 @@ def customer_reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = Tables(spark, data_dir).book_sales.where(F.col("ordered").isNotNull()).select(
         "id", "customerid", F.to_date("ordered").alias("day"), "ordered")
-    numbered = materialize(row_numbers(s, [("customerid", True), ("ordered", True), ("id", True)], "_pos"))
-    prev = numbered.select((F.col("_pos") + 1).alias("_pos"), F.col("customerid").alias("_c"), F.col("day").alias("_d"))
-    gaps = numbered.join(prev, "_pos").where(F.col("customerid") == F.col("_c")).select(
-        "customerid", F.datediff("day", "_d").alias("gap"))
+    paired = with_previous(s, ["customerid"], [("ordered", True), ("id", True)], ["day"])
+    gaps = paired.where(F.col("prev_day").isNotNull()).select(
+        "customerid", F.datediff("day", "prev_day").alias("gap"))
     return gaps.groupBy("customerid").agg(
         (F.count(F.lit(1)) + 1).alias("sales"),
         F.percentile(F.col("gap").cast("double"), 0.5).alias("median_gap_days"),

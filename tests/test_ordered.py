@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quire.operators.ordered import bucketed, rank_table, row_numbers, running, value_ranks
+from quire.operators.ordered import bucketed, rank_table, row_numbers, running, value_ranks, with_previous
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +79,14 @@ def test_a_hot_leading_key_is_split_across_buckets(spark):
     got = row_numbers(df, [("k", True), ("id", True)], "rn", min_rows=1_000)
     want = df.select("id", F.row_number().over(Window.orderBy("k", "id")).alias("rn"))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("min_rows", [500, 10**9])
+def test_previous_row_matches_lag(spark, min_rows):
+    # One group holds a third of the rows.
+    rows = [(i, 0 if i % 3 == 0 else i % 50, i * 7 % 101) for i in range(6_000)]
+    df = spark.createDataFrame(rows, "id long, g int, v int")
+    got = with_previous(df, ["g"], [("v", True), ("id", True)], ["v", "id"], min_rows=min_rows)
+    w = Window.partitionBy("g").orderBy("v", "id")
+    want = df.select("id", F.lag("v").over(w).alias("prev_v"), F.lag("id").over(w).alias("prev_id"))
+    assert sorted(got.select("id", "prev_v", "prev_id").collect()) == sorted(want.collect())
