@@ -621,8 +621,9 @@ def approx_distinct_buyers_per_book(spark: SparkSession, data_dir: str, rsd: flo
     exactly from distinct (book, customer) pairs, so small counts are exact.
     """
     t = Tables(spark, data_dir)
-    lines = distinct_lines(t.sale_items).select("saleid", "bookid").join(
-        t.book_sales.select(F.col("id").alias("saleid"), "customerid"), "saleid")
+    # Both passes read the (book, customer) pairs of all lines: join once, keep two columns.
+    lines = materialize(distinct_lines(t.sale_items).select("saleid", "bookid").join(
+        t.book_sales.select(F.col("id").alias("saleid"), "customerid"), "saleid").select("bookid", "customerid"))
     est = lines.groupBy("bookid").agg(
         F.approx_count_distinct("customerid", rsd).alias("estimate"), F.count(F.lit(1)).alias("lines"))
     small = est.where(F.col("estimate") < exact_below).select("bookid")
