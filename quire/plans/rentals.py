@@ -311,7 +311,7 @@ def film_rental_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("idle_days").alias("c"))
     return per_copy.groupBy("film_id").agg(
         F.count(F.lit(1)).alias("copies"), F.sum("n").alias("rentals"),
-        F.max("mx").cast("int").alias("longest_idle_days"), (F.sum("s") / F.sum("c")).alias("mean_idle_days"))
+        F.max("mx").cast("int").alias("longest_idle_days"), F.try_divide(F.sum("s").cast("double"), F.sum("c").cast("double")).alias("mean_idle_days"))
 
 
 STORE_STAFF_RENTALS_SQL = f"""

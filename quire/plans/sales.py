@@ -211,7 +211,8 @@ def weekday_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return by_weekday.select(
         "weekday", "name", "revenue",
-        (F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(Window.partitionBy())).alias("share"),
+        F.try_divide(F.col("revenue").cast("double"),
+                     F.sum(F.col("revenue").cast("double")).over(Window.partitionBy())).alias("share"),
     )
 
 
