@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,10 +65,15 @@ def weekday_name(d: Column) -> Column:
 
 
 def wall_clock(value) -> Column:
-    """A ``timestamp_ntz`` literal with exactly this wall-clock time.
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time (a date means its midnight).
 
     Built from text, so neither the Python process's time zone nor the
     session's affects it (a Python ``datetime`` literal passes through both).
     """
-    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
     return F.lit(text).cast("timestamp_ntz")

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.functions.dates import calendar_age, completed_years, month_name
+from quire.functions.dates import calendar_age, completed_years, month_name, wall_clock
 from quire.functions.phones import classify_phone
 from quire.functions.text import match_key, strip
 from quire.operators.changes import add_column, delete_where, update_where
@@ -557,3 +557,39 @@ def customer_phone_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customers"), F.array_sort(F.collect_list("id")).alias("ids"))
         .where("customers >= 2")
     )
+
+
+VIP_UPGRADE_CANDIDATES_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM sale_items),
+per_sale AS (SELECT saleid, sum(quantity * price) AS value FROM lines GROUP BY saleid),
+spend AS (SELECT s.customerid, sum(p.value) AS spend FROM book_sales s JOIN per_sale p ON p.saleid = s.id
+          WHERE s.ordered >= TIMESTAMP '2024-01-01 00:00:00' AND s.ordered < TIMESTAMP '2025-01-01 00:00:00'
+          GROUP BY 1 HAVING sum(p.value) IS NOT NULL),
+bar AS (SELECT min(sp.spend) AS bar FROM spend sp JOIN shop_customers c ON c.id = sp.customerid WHERE c.vip_status = 3)
+SELECT c.id, c.givenname, c.familyname, CAST(sp.spend AS DECIMAL(32,2)) AS spend, CAST(bar.bar AS DECIMAL(32,2)) AS bar
+FROM shop_customers c JOIN spend sp ON sp.customerid = c.id, bar
+WHERE c.vip_status IS NULL AND sp.spend > bar.bar
+"""
+
+
+def vip_upgrade_candidates(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                           tier: int = 3) -> DataFrame:
+    """Non-VIP customers whose spend in the year before ``as_of`` exceeds the lowest
+    spend among current customers of ``tier`` (Bronze by default) in that year.
+
+    The bar is a one-row aggregate broadcast to the comparison; spend is
+    aggregated per customer before the customer join.
+    """
+    from quire.plans.sales import sale_values
+
+    t = Tables(spark, data_dir)
+    start = dt.date(as_of.year - 1, as_of.month, min(as_of.day, 28))
+    sv = sale_values(t).where((F.col("ordered") >= wall_clock(start)) & (F.col("ordered") < wall_clock(as_of)))
+    spend = sv.groupBy(F.col("customerid").alias("id")).agg(F.sum("value").alias("spend")).where(
+        F.col("spend").isNotNull())
+    c = t.shop_customers.select("id", "givenname", "familyname", "vip_status").join(spend, "id")
+    bar = c.where(F.col("vip_status") == tier).agg(F.min("spend").alias("bar"))
+    return c.where(F.col("vip_status").isNull()).crossJoin(F.broadcast(bar)).where(
+        F.col("spend") > F.col("bar")).select(
+        "id", "givenname", "familyname", F.col("spend").cast("decimal(32,2)").alias("spend"),
+        F.col("bar").cast("decimal(32,2)").alias("bar"))
