@@ -334,3 +334,31 @@ def store_staff_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rentals"), F.count("amount").alias("payments"),
         F.sum("amount").cast("decimal(15,2)").alias("amount"),
     ).select("level", "store_id", "staff_id", "month", "rentals", "payments", "amount")
+
+
+DAILY_CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH {_CURRENT_CTE},
+d AS (SELECT CAST(c.payment_date AS DATE) AS day, f.category, count(*) AS payments, sum(c.amount) AS amount
+      FROM cur c JOIN films f ON f.film_id = c.film_id WHERE c.amount IS NOT NULL GROUP BY 1, 2)
+SELECT day, category, payments, CAST(amount AS DECIMAL(15,2)) AS amount,
+       CAST(amount AS DOUBLE) / nullif(CAST(sum(amount) OVER (PARTITION BY day) AS DOUBLE), 0) AS share
+FROM d
+"""
+
+
+def daily_category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and amount per payment day and film category, with each category's
+    share of the day's amount (rentals of unknown films left out).
+
+    Payments are reduced to (day, film) before the film join, and the share
+    window runs over a day's categories only.
+    """
+    t = Tables(spark, data_dir)
+    cur = current_rentals(t.rentals).where(F.col("amount").isNotNull())
+    per_film = cur.groupBy(F.to_date("payment_date").alias("day"), "film_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("a"))
+    d = per_film.join(t.films.select("film_id", "category"), "film_id").groupBy("day", "category").agg(
+        F.sum("n").alias("payments"), F.sum("a").cast("decimal(15,2)").alias("amount"))
+    day_total = F.sum(F.col("amount").cast("double")).over(Window.partitionBy("day"))
+    return d.select("day", "category", "payments", "amount",
+                    F.try_divide(F.col("amount").cast("double"), F.when(day_total != 0, day_total)).alias("share"))
