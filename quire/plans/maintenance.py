@@ -65,19 +65,23 @@ def bookshop_rules(t: Tables) -> dict[str, tuple[DataFrame, list]]:
 def validate_bookshop_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every row breaking a declared bookshop rule, as (table_name, row_id, rule).
 
-    Writes, per table, ``clean/<table>`` and ``quarantine/<table>`` (the
-    violating rows, once each) and the ``violations`` report; returns the report.
+    All tables' violations are found in one scan each and written together as
+    the ``violations`` report (partitioned by table); then, per table,
+    ``clean/<table>`` and ``quarantine/<table>`` (the violating rows, once
+    each) are split from it.  Returns the report.
     """
     t = Tables(spark, data_dir)
     out = out_dir or run_dir(spark, "validate_bookshop_rows")
-    reports = []
-    for table, (rows, rules) in bookshop_rules(t).items():
-        v = check_rules(rows, "id", rules).select(
-            F.lit(table).alias("table_name"), F.col("id").alias("row_id"), "rule").distinct()
-        v.write.mode("overwrite").parquet(f"{out}/violations/{table}")
-        stored = spark.read.parquet(f"{out}/violations/{table}")
-        bad = stored.select(F.col("row_id").alias("id")).distinct()
+    tables = bookshop_rules(t)
+    found = [
+        check_rules(rows, "id", rules).select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), "rule")
+        for table, (rows, rules) in tables.items()
+    ]
+    reduce(DataFrame.unionByName, found).distinct().write.mode("overwrite").partitionBy("table_name").parquet(
+        f"{out}/violations")
+    report = spark.read.parquet(f"{out}/violations")
+    for table, (rows, _) in tables.items():
+        bad = report.where(F.col("table_name") == table).select(F.col("row_id").alias("id")).distinct()
         rows.join(bad, "id", "left_anti").write.mode("overwrite").parquet(f"{out}/clean/{table}")
         rows.join(bad, "id", "left_semi").write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
-        reports.append(stored)
-    return reduce(DataFrame.unionByName, reports)
+    return report.select("table_name", "row_id", "rule")
