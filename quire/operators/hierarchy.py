@@ -1,48 +1,59 @@
-"""Trees stored as adjacency lists: depth and ancestor chain by frontier joins.
-
-Each level is one join of the edges with the previous frontier; the frontier
-is checkpointed (to the shared checkpoint folder), so the plan stays short
-however deep the tree is.  Rows that no root reaches (missing parents,
-cycles) never enter a frontier and are dropped.
+"""Trees stored as adjacency lists: depth and ancestor chain by pointer jumping.
+
+Every node keeps the furthest ancestor it knows, the distance to it and the
+labels on the way.  Each round joins the unfinished nodes with the state of
+that ancestor and jumps to the ancestor's ancestor, so the known distance
+doubles: any depth is resolved in about log2(N) rounds, each one join over
+the nodes, with the state checkpointed (to the shared checkpoint folder)
+between rounds.  A node whose chain reaches a missing parent or a cycle never
+reaches a root and is dropped, as no root reaches it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.session import materialize, work_root
+from quire.session import materialize
 
 
-def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
-                    sep: str = " < ", max_depth: int = 10_000) -> DataFrame:
+def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str, sep: str = " < ") -> DataFrame:
     """(id, depth, chain) for every node reachable from a root (NULL parent).
 
     Roots have depth 1 and chain ''.  A child of a node with depth d and
     chain c gets depth d + 1 and chain ``label`` of its parent, then ``sep``
-    and c when c is not empty.  Raises if ``max_depth`` is reached rather
-    than truncating.
+    and c when c is not empty: the chain lists ancestors nearest first.
     """
-    work_root(df.sparkSession)
-    nodes = df.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"), F.col(label_col).alias("_label"))
-    frontier = materialize(nodes.where(F.col("_parent").isNull()).select(
-        "_id", F.lit(1).alias("depth"), F.lit("").alias("chain"), "_label"))
-    children = nodes.where(F.col("_parent").isNotNull())
-    levels = [frontier]
-    depth = 1
-    while not frontier.isEmpty():
-        if depth >= max_depth:
-            raise RuntimeError(f"hierarchy deeper than {max_depth} levels")
-        parents = frontier.select(F.col("_id").alias("_parent"), F.col("depth").alias("_pd"),
-                                  F.col("chain").alias("_pc"), F.col("_label").alias("_pl"))
-        frontier = materialize(children.join(parents, "_parent").select(
-            "_id", (F.col("_pd") + 1).alias("depth"),
-            F.when(F.col("_pc") == "", F.col("_pl")).otherwise(F.concat(F.col("_pl"), F.lit(sep), F.col("_pc"))).alias("chain"),
-            "_label",
-        ))
-        levels.append(frontier)
-        depth += 1
-    out = reduce(DataFrame.unionByName, levels)
-    return out.select(F.col("_id").alias(id_col), F.col("depth").cast("int").alias("depth"), "chain")
+    nodes = materialize(df.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
+                                  F.col(label_col).alias("_label")))
+    labels = nodes.select(F.col("_id").alias("_parent"), F.col("_label").alias("_plabel"))
+    # State per node: _up = furthest known ancestor (NULL once the root is reached),
+    # _d = distance to it, _chain = labels from the parent up to it.
+    roots = nodes.where(F.col("_parent").isNull()).select(
+        "_id", F.lit(None).cast(nodes.schema["_id"].dataType).alias("_up"), F.lit(0).cast("long").alias("_d"),
+        F.lit("").alias("_chain"))
+    children = nodes.where(F.col("_parent").isNotNull()).join(labels, "_parent").select(
+        "_id", F.col("_parent").alias("_up"), F.lit(1).cast("long").alias("_d"), F.col("_plabel").alias("_chain"))
+    state = materialize(roots.unionByName(children))
+    rounds = math.ceil(math.log2(max(nodes.count(), 2))) + 1
+    for _ in range(rounds):
+        todo = state.where(F.col("_up").isNotNull())
+        if todo.isEmpty():
+            break
+        done = state.where(F.col("_up").isNull())
+        up = state.select(F.col("_id").alias("_up"), F.col("_up").alias("_up2"), F.col("_d").alias("_d2"),
+                          F.col("_chain").alias("_chain2"))
+        stepped = todo.join(up, "_up").select(
+            "_id",
+            F.col("_up2").alias("_up"),
+            (F.col("_d") + F.col("_d2")).alias("_d"),
+            # Only a root has an empty chain; any other ancestor adds its own path upward.
+            F.when(F.col("_chain2") == "", F.col("_chain"))
+            .otherwise(F.concat(F.col("_chain"), F.lit(sep), F.col("_chain2"))).alias("_chain"),
+        )
+        state = materialize(done.unionByName(stepped))
+    finished = state.where(F.col("_up").isNull())
+    return finished.select(F.col("_id").alias(id_col), (F.col("_d") + 1).cast("int").alias("depth"),
+                           F.col("_chain").alias("chain"))

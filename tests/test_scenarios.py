@@ -252,3 +252,14 @@ def test_current_state_ignores_older_changes(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path / "in"), {"rentals": feed})
     row = rentals.rental_current_state(spark, folder, table=table).collect()[0]
     assert row["changed_at"] == ts("2024-01-09 10:00:00")
+
+
+def test_hierarchy_of_any_depth(spark, tmp_path):
+    # A single chain 3,000 levels deep: resolved in a dozen rounds, not 3,000.
+    n = 3_000
+    staff = [(1, "E1", "x", None, None)] + [(i, f"E{i}", "x", None, i - 1) for i in range(2, n + 1)]
+    folder = write_tables(spark, str(tmp_path), {"employees": staff})
+    got = {r["id"]: (r["depth"], r["chain"]) for r in customers.employee_hierarchy_paths(spark, folder).collect()}
+    assert len(got) == n and got[n][0] == n
+    assert got[4][1] == "E3 x < E2 x < E1 x"
+    assert got[n][1].count(" < ") == n - 2
