@@ -34,3 +34,9 @@ def exact_bucket(position: Column, n: int, total: Column) -> Column:
 def int_div(a: Column, b: Column) -> Column:
     """Integer division truncating toward zero (``20 / 3`` is 6, not 6.67)."""
     return F.when(b != 0, (a.cast("long") / b.cast("long")).cast("long"))
+
+
+def to_int_rounded(x: Column) -> Column:
+    """Decimal to integer rounding half away from zero (234.567 gives 235); a plain
+    cast would truncate to 234."""
+    return F.round(x, 0).cast("int")

@@ -132,3 +132,14 @@ def test_views(spark, tiny):
     v = register(spark, "dated_sales", spark.table("book_sales").where("ordered IS NOT NULL"))
     assert v.count() <= spark.table("book_sales").count()
     assert drop(spark, "dated_sales")
+
+
+def test_decimal_to_integer_rounds(spark):
+    from quire.functions.numbers import to_int_rounded
+
+    df = spark.createDataFrame([(Decimal("234.567"),), (Decimal("-2.5"),), (Decimal("2.4"),)], "x decimal(6,3)")
+    assert [r[0] for r in df.select(to_int_rounded(F.col("x"))).collect()] == [235, -3, 2]
+
+
+def test_a_list_without_separator_is_one_item(spark):
+    assert one(spark, list_items(F.col("x")), value="poetry") == ["poetry"]

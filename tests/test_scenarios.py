@@ -263,3 +263,13 @@ def test_hierarchy_of_any_depth(spark, tmp_path):
     assert len(got) == n and got[n][0] == n
     assert got[4][1] == "E3 x < E2 x < E1 x"
     assert got[n][1].count(" < ") == n - 2
+
+
+def test_rollups_of_no_rows_keep_their_grand_total(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), {})
+    rollup = [tuple(r) for r in sales.revenue_rollup(spark, folder).collect()]
+    assert rollup == [(0, None, None, None, None)]
+    report = [(r["label"], r["revenue"]) for r in sales.subtotal_report(spark, folder).collect()]
+    assert report == [("Grand total", None)]
+    payments = [tuple(r) for r in rentals.payment_rollup(spark, folder).collect()]
+    assert payments == [(0, None, None, None, 0, None)]
