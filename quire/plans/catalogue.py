@@ -367,3 +367,20 @@ def author_catalogue_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.authors.select("id", "familyname").join(per_author, "id", "left").select(
         "id", "familyname", F.coalesce("books", F.lit(0)).alias("books"),
         F.array_join(F.transform("_t", lambda x: x["title"]), "; ").alias("titles"), "first_published")
+
+
+BOOKS_NEVER_SOLD_SQL = """
+SELECT b.id, b.title, CASE WHEN a.id IS NOT NULL THEN concat_ws(' ', a.givenname, a.familyname) END AS author, b.published
+FROM books b LEFT JOIN authors a ON a.id = b.authorid
+WHERE NOT EXISTS (SELECT 1 FROM sale_items l JOIN book_sales s ON s.id = l.saleid WHERE l.bookid = b.id)
+"""
+
+
+def books_never_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books with no line in any existing sale, with author name: a catalogue clean-up list."""
+    t = Tables(spark, data_dir)
+    sold = t.sale_items.select("saleid", "bookid").join(
+        t.book_sales.select(F.col("id").alias("saleid")), "saleid", "left_semi").select(F.col("bookid").alias("id"))
+    a = t.authors.select(F.col("id").alias("authorid"),
+                         join_present(" ", F.col("givenname"), F.col("familyname")).alias("author"))
+    return t.books.join(sold, "id", "left_anti").join(a, "authorid", "left").select("id", "title", "author", "published")

@@ -362,3 +362,24 @@ def daily_category_revenue_share(spark: SparkSession, data_dir: str) -> DataFram
     day_total = F.sum(F.col("amount").cast("double")).over(Window.partitionBy("day"))
     return d.select("day", "category", "payments", "amount",
                     F.try_divide(F.col("amount").cast("double"), F.when(day_total != 0, day_total)).alias("share"))
+
+
+OVERDUE_CUSTOMER_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT r.rental_id, r.changed_at, r.customer_id,
+                  trunc((epoch_us(r.return_date) - epoch_us(r.rental_date)) / 1000000) - f.rental_duration * 86400 AS over_s
+           FROM rentals r JOIN films f ON f.film_id = r.film_id
+           WHERE r.return_date IS NOT NULL AND r.return_date > r.rental_date + to_days(f.rental_duration))
+SELECT customer_id, count(*) AS overdue_returns, sum(over_s) / 86400.0 AS days_over, max(over_s) / 86400.0 AS worst_days_over
+FROM o GROUP BY customer_id
+"""
+
+
+def overdue_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film-shop customer: overdue returns, total days kept beyond the allowance and the
+    worst single case (customers unknown on the change row form one NULL group)."""
+    t = Tables(spark, data_dir)
+    o = overdue_rows(t.rentals, t.films).select(
+        "customer_id", (F.col("kept_seconds") - F.col("allowed_days") * 86400).alias("over_s"))
+    return o.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("overdue_returns"),
+        (F.sum("over_s") / 86400.0).alias("days_over"), (F.max("over_s") / 86400.0).alias("worst_days_over"))

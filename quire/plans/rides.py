@@ -354,3 +354,29 @@ def ride_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
         "ride_id", "requested_at", "accepted_at", "boarded_at",
         minutes("requested_at", "accepted_at").alias("wait_minutes"),
         minutes("accepted_at", "boarded_at").alias("pickup_minutes"))
+
+
+MONTHLY_ACTIVE_PASSENGERS_SQL = f"""
+WITH {_OUTCOMES_CTE},
+m AS (SELECT DISTINCT passenger_id, CAST(date_trunc('month', requested_at) AS DATE) AS month
+      FROM oc WHERE outcome = 'completed')
+SELECT m.month, count(*) AS passengers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM m p WHERE p.passenger_id = m.passenger_id
+                                                   AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE))) AS returning
+FROM m GROUP BY m.month
+"""
+
+
+def monthly_active_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: passengers with a completed ride requested that month, and how many of
+    them also completed one in the month before (month is the first day of the month).
+
+    Works on distinct (passenger, month) pairs; "rode the month before" is an
+    equi-join of each pair with the pair one month earlier, so a passenger
+    with many rides is one row per month.
+    """
+    o = outcomes(Tables(spark, data_dir).ride_events).where(F.col("outcome") == "completed")
+    m = o.select("passenger_id", F.trunc("requested_at", "month").alias("month")).distinct()
+    before = m.select("passenger_id", F.add_months("month", 1).alias("month"), F.lit(True).alias("_before"))
+    return m.join(before, ["passenger_id", "month"], "left").groupBy("month").agg(
+        F.count(F.lit(1)).alias("passengers"), F.count("_before").alias("returning"))
