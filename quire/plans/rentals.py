@@ -383,3 +383,27 @@ def overdue_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("overdue_returns"),
         (F.sum("over_s") / 86400.0).alias("days_over"), (F.max("over_s") / 86400.0).alias("worst_days_over"))
+
+
+STAFF_OVERDUE_RATE_SQL = f"""
+WITH {_CURRENT_CTE},
+r AS (SELECT c.staff_id, strftime(c.rental_date, '%Y-%m') AS month,
+             c.return_date > c.rental_date + to_days(f.rental_duration) AS late
+      FROM cur c JOIN films f ON f.film_id = c.film_id WHERE c.return_date IS NOT NULL)
+SELECT staff_id, month, count(*) AS returned, count(*) FILTER (WHERE late) AS late,
+       count(*) FILTER (WHERE late) / CAST(count(*) AS DOUBLE) AS late_share
+FROM r GROUP BY 1, 2
+"""
+
+
+def staff_overdue_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staff member and month of renting: returned rentals, how many came back later
+    than the film allows, and that share (rentals of unknown films left out)."""
+    t = Tables(spark, data_dir)
+    cur = current_rentals(t.rentals).where(F.col("return_date").isNotNull())
+    j = cur.join(t.films.select("film_id", F.col("rental_duration").alias("_days")), "film_id")
+    late = F.col("return_date") > F.col("rental_date") + F.make_dt_interval(F.col("_days"))
+    g = j.groupBy("staff_id", F.date_format("rental_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("returned"), F.count_if(late).alias("late"))
+    return g.select("staff_id", "month", "returned", "late",
+                    (F.col("late") / F.col("returned")).alias("late_share"))

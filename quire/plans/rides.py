@@ -380,3 +380,46 @@ def monthly_active_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     before = m.select("passenger_id", F.add_months("month", 1).alias("month"), F.lit(True).alias("_before"))
     return m.join(before, ["passenger_id", "month"], "left").groupBy("month").agg(
         F.count(F.lit(1)).alias("passengers"), F.count("_before").alias("returning"))
+
+
+DRIVER_SHIFT_GAPS_SQL = """
+WITH e AS (SELECT DISTINCT ride_id, driver_id, created_at,
+                  replace(lower(regexp_replace(event_name, '^\\s+|\\s+$', '', 'g')), ' ', '_') AS name
+           FROM ride_events),
+r AS (SELECT ride_id, arg_min(driver_id, created_at) FILTER (WHERE name = 'ride_accepted') AS driver_id,
+             min(created_at) FILTER (WHERE name = 'ride_accepted') AS accepted_at,
+             min(created_at) FILTER (WHERE name = 'ride_finished') AS finished_at
+      FROM e GROUP BY ride_id),
+g AS (SELECT driver_id, accepted_at,
+             lag(finished_at) OVER (PARTITION BY driver_id ORDER BY accepted_at, ride_id) AS prev_finished
+      FROM r WHERE driver_id IS NOT NULL AND accepted_at IS NOT NULL)
+SELECT driver_id, CAST(accepted_at AS DATE) AS day, count(*) AS breaks,
+       max((epoch_us(accepted_at) - epoch_us(prev_finished)) / 60000000.0) AS longest_break_minutes
+FROM g WHERE prev_finished IS NOT NULL AND CAST(prev_finished AS DATE) = CAST(accepted_at AS DATE)
+GROUP BY 1, 2
+"""
+
+
+def driver_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and day: breaks between finishing one ride and accepting the next on the
+    same day, and the longest of them in minutes.
+
+    A ride's driver is the driver on its first acceptance.  The previous ride
+    of a driver comes from ``with_previous`` (one ordered scan), not a window
+    partitioned by driver, so a driver with a large share of rides is not one task.
+    """
+    from quire.operators.ordered import with_previous
+
+    e = distinct_events(Tables(spark, data_dir).ride_events).withColumn("_name", normalised_name(F.col("event_name")))
+    acc = F.col("_name") == "ride_accepted"
+    r = e.groupBy("ride_id").agg(
+        F.min_by("driver_id", F.when(acc, F.col("created_at"))).alias("driver_id"),
+        F.min(F.when(acc, F.col("created_at"))).alias("accepted_at"),
+        F.min(F.when(F.col("_name") == "ride_finished", F.col("created_at"))).alias("finished_at"),
+    ).where(F.col("driver_id").isNotNull() & F.col("accepted_at").isNotNull())
+    paired = with_previous(r, ["driver_id"], [("accepted_at", True), ("ride_id", True)], ["finished_at"])
+    gaps = paired.where(F.col("prev_finished_at").isNotNull()
+                        & (F.to_date("prev_finished_at") == F.to_date("accepted_at")))
+    minutes = F.expr("timestampdiff(MICROSECOND, prev_finished_at, accepted_at)") / 60_000_000.0
+    return gaps.groupBy("driver_id", F.to_date("accepted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("breaks"), F.max(minutes).alias("longest_break_minutes"))
