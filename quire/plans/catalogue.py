@@ -384,3 +384,43 @@ def books_never_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     a = t.authors.select(F.col("id").alias("authorid"),
                          join_present(" ", F.col("givenname"), F.col("familyname")).alias("author"))
     return t.books.join(sold, "id", "left_anti").join(a, "authorid", "left").select("id", "title", "author", "published")
+
+
+CUSTOMER_GENRE_AFFINITY_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM sale_items),
+bought AS (SELECT s.customerid, l.bookid, sum(l.quantity) AS q
+           FROM lines l JOIN book_sales s ON s.id = l.saleid WHERE l.quantity IS NOT NULL GROUP BY 1, 2),
+total AS (SELECT customerid, sum(q) AS total FROM bought GROUP BY 1),
+g AS (SELECT DISTINCT id AS bookid, upper(left(x, 1)) || lower(substr(x, 2)) AS genre
+      FROM (SELECT id, unnest({_GENRE_ITEMS}) AS x FROM books)),
+per AS (SELECT b.customerid, g.genre, sum(b.q) AS quantity FROM bought b JOIN g USING (bookid) GROUP BY 1, 2),
+top AS (SELECT customerid, max(quantity) AS m FROM per GROUP BY 1)
+SELECT p.customerid, p.genre, p.quantity,
+       CASE WHEN t.total <> 0 THEN p.quantity / CAST(t.total AS DOUBLE) END AS share
+FROM per p JOIN top USING (customerid) JOIN total t USING (customerid) WHERE p.quantity = top.m
+"""
+
+
+def customer_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the genre (title case) with the most purchased quantity, ties kept, and its
+    share of everything the customer bought.
+
+    Lines are reduced to (customer, book) before meeting the genre rows, so a
+    bestseller's many lines become one row per buyer; the per-customer
+    maximum is an aggregate joined back, not a window over a hot customer.
+    """
+    from quire.plans.sales import distinct_lines
+
+    t = Tables(spark, data_dir)
+    bought = distinct_lines(t.sale_items).where(F.col("quantity").isNotNull()).join(
+        t.book_sales.select(F.col("id").alias("saleid"), "customerid"), "saleid"
+    ).groupBy("customerid", "bookid").agg(F.sum("quantity").alias("q"))
+    total = bought.groupBy("customerid").agg(F.sum("q").alias("total"))
+    genres = t.books.select(F.col("id").alias("bookid"),
+                            F.explode(F.array_distinct(F.transform(list_items(F.col("genres")), capitalised)))
+                            .alias("genre"))
+    per = bought.join(genres, "bookid").groupBy("customerid", "genre").agg(F.sum("q").alias("quantity"))
+    top = per.groupBy("customerid").agg(F.max("quantity").alias("_m"))
+    return per.join(top, "customerid").where(F.col("quantity") == F.col("_m")).join(total, "customerid").select(
+        "customerid", "genre", "quantity",
+        F.when(F.col("total") != 0, F.col("quantity") / F.col("total").cast("double")).alias("share"))

@@ -423,3 +423,21 @@ def driver_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = F.expr("timestampdiff(MICROSECOND, prev_finished_at, accepted_at)") / 60_000_000.0
     return gaps.groupBy("driver_id", F.to_date("accepted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("breaks"), F.max(minutes).alias("longest_break_minutes"))
+
+
+WAIT_PERCENTILES = (0.5, 0.9, 0.99)
+
+
+def ride_wait_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per request day: accepted rides and approximate percentiles (0.5, 0.9, 0.99) of the
+    minutes from request to acceptance, each within ``1 / accuracy`` of the day's rides in rank.
+
+    One mergeable quantile sketch per day: no sort of a day's rides and no
+    day's rides gathered in one task.
+    """
+    w = ride_wait_times(spark, data_dir).where(F.col("wait_minutes").isNotNull())
+    ps = F.array(*[F.lit(p) for p in WAIT_PERCENTILES])
+    per_day = w.groupBy(F.to_date("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rides"), F.percentile_approx("wait_minutes", ps, accuracy).alias("_q"))
+    return per_day.select("day", "rides", *[F.col("_q")[i].alias(f"p{int(p * 100)}_minutes")
+                                            for i, p in enumerate(WAIT_PERCENTILES)])

@@ -42,3 +42,22 @@ def test_distinct_buyers_error_bound(spark, sf001):
             assert est == b
         within += abs(est - b) <= 0.05 * b
     assert within >= 0.95 * len(exact)
+
+
+def test_wait_percentiles_within_rank_error(spark, sf001):
+    from quire.plans import rides
+
+    waits = {}
+    for r in rides.ride_wait_times(spark, sf001).where(F.col("wait_minutes").isNotNull()).collect():
+        waits.setdefault(r["requested_at"].date(), []).append(r["wait_minutes"])
+    got = rides.ride_wait_percentiles(spark, sf001).collect()
+    assert {r["day"] for r in got} == set(waits)
+    for row in got:
+        values = sorted(waits[row["day"]])
+        n = len(values)
+        assert row["rides"] == n
+        for p in rides.WAIT_PERCENTILES:
+            v = row[f"p{int(p * 100)}_minutes"]
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1, (row["day"], p, v)
