@@ -424,3 +424,31 @@ def customer_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.join(top, "customerid").where(F.col("quantity") == F.col("_m")).join(total, "customerid").select(
         "customerid", "genre", "quantity",
         F.when(F.col("total") != 0, F.col("quantity") / F.col("total").cast("double")).alias("share"))
+
+
+REPEAT_BUYERS_PER_BOOK_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM sale_items),
+b AS (SELECT l.bookid, s.customerid, count(DISTINCT s.id) AS sales
+      FROM lines l JOIN book_sales s ON s.id = l.saleid GROUP BY 1, 2)
+SELECT bookid, count(*) AS buyers, count(*) FILTER (WHERE sales >= 2) AS repeat_buyers,
+       count(*) FILTER (WHERE sales >= 2) / CAST(count(*) AS DOUBLE) AS repeat_share
+FROM b GROUP BY bookid
+"""
+
+
+def repeat_buyers_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book: its buyers, those who bought it in two or more different sales, and their share.
+
+    Two aggregations in a row, (book, customer, sale) and then (book,
+    customer), each combined map-side, so a bestseller is never gathered in one task.
+    """
+    from quire.plans.sales import distinct_lines
+
+    t = Tables(spark, data_dir)
+    lines = distinct_lines(t.sale_items).select("saleid", "bookid").join(
+        t.book_sales.select(F.col("id").alias("saleid"), "customerid"), "saleid")
+    per_buyer = lines.select("bookid", "customerid", "saleid").distinct().groupBy("bookid", "customerid").agg(
+        F.count(F.lit(1)).alias("sales"))
+    return per_buyer.groupBy("bookid").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("sales") >= 2).alias("repeat_buyers")).select(
+        "bookid", "buyers", "repeat_buyers", (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share"))

@@ -407,3 +407,29 @@ def staff_overdue_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("returned"), F.count_if(late).alias("late"))
     return g.select("staff_id", "month", "returned", "late",
                     (F.col("late") / F.col("returned")).alias("late_share"))
+
+
+FILM_CATEGORY_LOYALTY_SQL = f"""
+WITH {_CURRENT_CTE},
+c AS (SELECT r.customer_id, f.category, count(*) AS n FROM cur r JOIN films f ON f.film_id = r.film_id
+      WHERE r.customer_id IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT customer_id, sum(n) AS total, max(n) AS top FROM c GROUP BY 1)
+SELECT t.customer_id, t.total AS rentals, string_agg(c.category, ', ' ORDER BY c.category) AS top_categories,
+       t.top AS top_rentals, t.top / CAST(t.total AS DOUBLE) AS loyalty
+FROM t JOIN c ON c.customer_id = t.customer_id AND c.n = t.top GROUP BY t.customer_id, t.total, t.top
+"""
+
+
+def film_category_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film-shop customer: rentals of known films, their most rented categories (ties
+    joined in name order), that count and its share of the customer's rentals."""
+    t = Tables(spark, data_dir)
+    cur = current_rentals(t.rentals).where(F.col("customer_id").isNotNull()).select("customer_id", "film_id")
+    per_film = cur.groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("n"))
+    c = per_film.join(t.films.select("film_id", "category"), "film_id").groupBy("customer_id", "category").agg(
+        F.sum("n").alias("n"))
+    totals = c.groupBy("customer_id").agg(F.sum("n").alias("rentals"), F.max("n").alias("top_rentals"))
+    tops = c.join(totals, "customer_id").where(F.col("n") == F.col("top_rentals")).groupBy(
+        "customer_id", "rentals", "top_rentals").agg(F.array_sort(F.collect_list("category")).alias("_c"))
+    return tops.select("customer_id", "rentals", F.array_join("_c", ", ").alias("top_categories"), "top_rentals",
+                       (F.col("top_rentals") / F.col("rentals")).alias("loyalty"))
