@@ -441,3 +441,40 @@ def ride_wait_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10
         F.count(F.lit(1)).alias("rides"), F.percentile_approx("wait_minutes", ps, accuracy).alias("_q"))
     return per_day.select("day", "rides", *[F.col("_q")[i].alias(f"p{int(p * 100)}_minutes")
                                             for i, p in enumerate(WAIT_PERCENTILES)])
+
+
+PASSENGER_CANCELLATION_STREAKS_SQL = f"""
+WITH {_OUTCOMES_CTE},
+o AS (SELECT passenger_id, ride_id, requested_at, outcome LIKE 'cancelled%' AS c FROM oc),
+n AS (SELECT *, row_number() OVER (PARTITION BY passenger_id ORDER BY requested_at, ride_id)
+              - row_number() OVER (PARTITION BY passenger_id, c ORDER BY requested_at, ride_id) AS island FROM o),
+s AS (SELECT passenger_id, island, count(*) AS len FROM n WHERE c GROUP BY 1, 2),
+m AS (SELECT passenger_id, max(len) AS longest FROM s GROUP BY 1)
+SELECT o.passenger_id, count(*) AS rides, CAST(coalesce(max(m.longest), 0) AS BIGINT) AS longest_cancelled_streak
+FROM o LEFT JOIN m USING (passenger_id) GROUP BY o.passenger_id
+"""
+
+
+def passenger_cancellation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per passenger (of a ride's first event): rides, and the longest run of consecutive rides,
+    in request order, that ended cancelled (before or after acceptance); 0 if none.
+
+    Gaps and islands without windows partitioned by passenger: two global
+    ordered scans number the rides per passenger and per (passenger,
+    cancelled); subtracting each group's first position makes the numbers
+    relative, and their difference names the runs.
+    """
+    from quire.operators.ordered import row_numbers as numbered_rows
+
+    o = outcomes(Tables(spark, data_dir).ride_events).select(
+        "passenger_id", "ride_id", "requested_at", F.col("outcome").startswith("cancelled").alias("c"))
+    a = numbered_rows(o, [("passenger_id", True), ("requested_at", True), ("ride_id", True)], "_p1")
+    a = a.join(a.groupBy("passenger_id").agg(F.min("_p1").alias("_s1")), "passenger_id")
+    b = numbered_rows(a, [("passenger_id", True), ("c", True), ("requested_at", True), ("ride_id", True)], "_p2")
+    b = b.join(b.groupBy("passenger_id", "c").agg(F.min("_p2").alias("_s2")), ["passenger_id", "c"])
+    runs = b.where("c").groupBy("passenger_id", ((F.col("_p1") - F.col("_s1")) - (F.col("_p2") - F.col("_s2")))
+                                .alias("_island")).agg(F.count(F.lit(1)).alias("_len"))
+    longest = runs.groupBy("passenger_id").agg(F.max("_len").alias("_longest"))
+    rides = o.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("rides"))
+    return rides.join(longest, "passenger_id", "left").select(
+        "passenger_id", "rides", F.coalesce("_longest", F.lit(0)).cast("long").alias("longest_cancelled_streak"))
