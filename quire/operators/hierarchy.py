@@ -53,6 +53,8 @@ def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
             F.when(F.col("_chain2") == "", F.col("_chain"))
             .otherwise(F.concat(F.col("_chain"), F.lit(sep), F.col("_chain2"))).alias("_chain"),
         )
+        # A node whose jump lands on itself sits on a cycle and can never reach a root.
+        stepped = stepped.where(F.col("_up").isNull() | (F.col("_up") != F.col("_id")))
         state = materialize(done.unionByName(stepped))
     finished = state.where(F.col("_up").isNull())
     return finished.select(F.col("_id").alias(id_col), (F.col("_d") + 1).cast("int").alias("depth"),
