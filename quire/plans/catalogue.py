@@ -452,3 +452,34 @@ def repeat_buyers_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_buyer.groupBy("bookid").agg(
         F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("sales") >= 2).alias("repeat_buyers")).select(
         "bookid", "buyers", "repeat_buyers", (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share"))
+
+
+BOOK_PRICE_HISTORY_SQL = """
+WITH l AS (SELECT DISTINCT li.id, li.bookid, li.price, s.ordered
+           FROM sale_items li JOIN book_sales s ON s.id = li.saleid
+           WHERE li.price IS NOT NULL AND s.ordered IS NOT NULL)
+SELECT bookid, count(*) AS priced_lines, count(DISTINCT price) AS distinct_prices,
+       arg_min(price, (ordered, id)) AS first_price, arg_max(price, (ordered, id)) AS last_price,
+       min(price) AS lowest_price, max(price) AS highest_price
+FROM l GROUP BY bookid
+"""
+
+
+def book_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book: the prices charged on its priced lines of dated sales: how many lines, how
+    many distinct prices, the first and last price by order time (then line id), and the range.
+
+    Every figure is an order-free aggregate (``min_by``/``max_by`` on (time,
+    id)), so a bestseller's lines combine map-side and no line history is sorted.
+    """
+    from quire.plans.sales import distinct_lines
+
+    t = Tables(spark, data_dir)
+    lines = distinct_lines(t.sale_items).where(F.col("price").isNotNull()).select("id", "saleid", "bookid", "price")
+    dated = lines.join(t.book_sales.where(F.col("ordered").isNotNull()).select(F.col("id").alias("saleid"), "ordered"),
+                       "saleid")
+    when = F.struct("ordered", "id")
+    return dated.groupBy("bookid").agg(
+        F.count(F.lit(1)).alias("priced_lines"), F.count_distinct("price").alias("distinct_prices"),
+        F.min_by("price", when).alias("first_price"), F.max_by("price", when).alias("last_price"),
+        F.min("price").alias("lowest_price"), F.max("price").alias("highest_price"))
