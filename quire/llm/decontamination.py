@@ -209,6 +209,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVER
         F.col("coverage") >= coverage)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents, with all their columns, that hold no benchmark question; rows without an id stay."""
+    leaks = contamination(docs, benchmark, **options).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark questions found in the documents."""
     return contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

@@ -24,6 +24,7 @@ LEAST_SHARE = 0.01  # of a language's learning texts that hold an n-gram
 LEAST_RATIO = 0.2  # of the share that the n-gram has where it is most common
 CELL_BITS, PROBES = 19, 3
 UNKNOWN = "und"
+LEAST_SCORE = 0.15  # below this, a text is in none of the known languages
 GRAMS = (3, 4)
 
 _letters: list[np.ndarray] = []
@@ -138,25 +139,16 @@ def learn(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageFilter:
     return LanguageFilter({name: kept["gram"][kept["lang"] == name].to_numpy(np.int64) for name in sizes})
 
 
-def _predict(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], object)
-        for batch in batches:
-            langs, scores = [], []
-            for grams, bounds in text_grams(batch.column("text")):
-                rates = model.rates(grams, bounds)
-                if not model.languages:
-                    rates = np.zeros((len(rates), 1))
-                best = np.argmax(rates, axis=1)
-                langs.append(np.where(np.diff(bounds) > 0, best, len(names) - 1))
-                scores.append(np.where(np.diff(bounds) > 0, rates[np.arange(len(best)), best], 0.0))
-            label = names[np.concatenate(langs)] if langs else names[:0]
-            score = np.concatenate(scores) if scores else np.empty(0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(label, pa.string()), pa.array(score)],
-                                             ["doc_id", "lang_pred", "score"])
-
-    return run
+def _predictions(model: LanguageFilter, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    names = np.array([*model.languages, UNKNOWN], object)
+    langs, scores = [np.empty(0, int)], [np.empty(0)]
+    for grams, bounds in text_grams(texts):
+        rates = model.rates(grams, bounds) if model.languages else np.zeros((len(bounds) - 1, 1))
+        best, some = np.argmax(rates, axis=1), np.diff(bounds) > 0
+        langs.append(np.where(some, best, len(names) - 1))
+        scores.append(np.where(some, rates[np.arange(len(best)), best], 0.0))
+    return names[np.concatenate(langs)], np.concatenate(scores)
 
 
 def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
@@ -167,9 +159,31 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     score 0; ties go to the language first in alphabetical order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, scores = _predictions(shared.value, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores)],
+                                             ["doc_id", "lang_pred", "score"])
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        _predict(shared), f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+
+
+def keep_known(docs: DataFrame, model: LanguageFilter, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows, with all their columns, whose text is in one of the model's languages.
+
+    Rejected are texts without letters, and those of whose n-grams no language
+    holds a share of ``least``.  A model without languages rejects everything.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, scores = _predictions(shared.value, batch.column("text"))
+            yield batch.filter(pa.array((langs != UNKNOWN) & (scores >= least), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -390,6 +390,16 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, block: int = BL
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def deduplicate(docs: DataFrame, **options) -> DataFrame:
+    """One document of each set of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Documents without words stay.  Of rows that repeat both id and text one stays.
+    """
+    found = near_duplicates(docs, **options)
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shingle count and the smallest id among its near duplicates."""
     return near_duplicates(read(spark, data_dir, "documents"))
