@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quire.session import run_dir
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 FOLDS, HELD_OUT_FOLD = 4, 2
 
 
