@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.common import held_out, mix, read, row_chunks, text_buffer
@@ -118,16 +118,17 @@ class LanguageFilter:
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageFilter:
-    """Fit the filter on up to ``sample`` texts of each value of ``lang``, chosen by a hash of doc_id.
+    """Fit the filter on about ``sample`` texts of each value of ``lang`` (twice that at most), by a hash of doc_id.
 
     Rows without lang or text teach nothing.  n-grams that a language shows in
     few texts, or far less than another language does, stay out of its filter.
     """
-    known = docs.where("lang is not null and text is not null")
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(draw)).where(
-        F.col("place") <= sample).select("doc_id").distinct()
-    texts = known.join(F.broadcast(chosen), "doc_id").select("lang", "text")  # at most sample x languages ids
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    found = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
+    if not found:
+        return LanguageFilter({})
+    share = F.create_map(*[F.lit(x) for lang, n in found.items() for x in (lang, max(1, n // sample))])[F.col("lang")]
+    texts = known.where(F.pmod(F.xxhash64("doc_id"), share) == 0).select("lang", "text")
     sizes = {r[0]: r[1] for r in texts.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageFilter({})
