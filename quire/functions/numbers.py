@@ -15,7 +15,9 @@ def clean_integer(text: Column, fallback: Column | int | None = None) -> Column:
     numeric text input.
     """
     fb = fallback if isinstance(fallback, Column) else F.lit(fallback).cast("int")
-    number = F.trim(text).try_cast("decimal(38,18)")
+    # A digit that stands for all beyond the 27th place keeps rounding from reaching the next integer.
+    short = F.regexp_replace(F.trim(text), r"(\.\d{27})\d*[1-9]\d*", "$11")
+    number = short.try_cast("decimal(38,28)")
     as_int = F.floor(number).try_cast("int")
     return F.when(text.isNotNull(), F.coalesce(as_int, fb))
 
@@ -28,12 +30,12 @@ def money(amount: Column, sign: str = "$") -> Column:
 
 def exact_bucket(position: Column, n: int, total: Column) -> Column:
     """Bucket ``((position - 1) * n) div total + 1`` in exact integer arithmetic."""
-    return (((position - 1) * n).cast("long") / total).cast("long").cast("int") + 1
+    return F.call_function("div", ((position - 1) * n).cast("long"), total.cast("long")).cast("int") + 1
 
 
 def int_div(a: Column, b: Column) -> Column:
     """Integer division truncating toward zero (``20 / 3`` is 6, not 6.67)."""
-    return F.when(b != 0, (a.cast("long") / b.cast("long")).cast("long"))
+    return F.when(b != 0, F.call_function("div", a.cast("long"), b.cast("long")))
 
 
 def to_int_rounded(x: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quire.session import materialize, work_root
 
 
-def inherited_roles(roles: DataFrame, members: DataFrame, max_depth: int = 1000) -> DataFrame:
+def inherited_roles(roles: DataFrame, members: DataFrame) -> DataFrame:
     """(role, ancestor) for every role whose privileges flow to ``role``, itself included.
 
     A membership passes privileges only when the member role inherits; the
@@ -35,7 +35,7 @@ def inherited_roles(roles: DataFrame, members: DataFrame, max_depth: int = 1000)
     edges = materialize(edges)
     closure = materialize(roles.select(F.col("name").alias("role"), F.col("name").alias("ancestor")))
     frontier = closure
-    for _ in range(max_depth):
+    while True:
         step = frontier.join(edges, frontier["ancestor"] == edges["member"]).select(
             frontier["role"], edges["role"].alias("ancestor"))
         new = materialize(step.distinct().join(closure, ["role", "ancestor"], "left_anti"))
@@ -44,7 +44,6 @@ def inherited_roles(roles: DataFrame, members: DataFrame, max_depth: int = 1000)
         # A union of checkpointed frontiers: its lineage stays one level deep.
         closure = closure.unionByName(new)
         frontier = new
-    raise RuntimeError(f"role membership deeper than {max_depth}")
 
 
 def effective_grants(roles: DataFrame, members: DataFrame, grants: DataFrame,

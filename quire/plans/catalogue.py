@@ -380,7 +380,7 @@ def books_never_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books with no line in any existing sale, with author name: a catalogue clean-up list."""
     t = Tables(spark, data_dir)
     sold = t.sale_items.select("saleid", "bookid").join(
-        t.book_sales.select(F.col("id").alias("saleid")), "saleid", "left_semi").select(F.col("bookid").alias("id"))
+        t.book_sales.select(F.col("id").alias("saleid")), "saleid", "left_semi").select(F.col("bookid").alias("id")).distinct()
     a = t.authors.select(F.col("id").alias("authorid"),
                          join_present(" ", F.col("givenname"), F.col("familyname")).alias("author"))
     return t.books.join(sold, "id", "left_anti").join(a, "authorid", "left").select("id", "title", "author", "published")

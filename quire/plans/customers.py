@@ -365,7 +365,7 @@ def customers_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers that no sale names."""
     t = Tables(spark, data_dir)
     return t.shop_customers.join(
-        t.book_sales.select(F.col("customerid").alias("id")), "id", "left_anti"
+        t.book_sales.select(F.col("customerid").alias("id")).distinct(), "id", "left_anti"
     ).select("id", "givenname", "familyname", "email")
 
 
@@ -435,8 +435,8 @@ def customers_who_bought_genre(spark: SparkSession, data_dir: str, genre: str =
     books = t.books.where(
         F.exists(list_items(F.col("genres")), lambda g: F.lower(g) == genre.lower())
     ).select(F.col("id").alias("bookid"))
-    sales = t.sale_items.join(books, "bookid", "left_semi").select(F.col("saleid").alias("id"))
-    buyers = t.book_sales.join(sales, "id", "left_semi").select(F.col("customerid").alias("id"))
+    sales = t.sale_items.join(books, "bookid", "left_semi").select(F.col("saleid").alias("id")).distinct()
+    buyers = t.book_sales.join(sales, "id", "left_semi").select(F.col("customerid").alias("id")).distinct()
     return t.shop_customers.join(buyers, "id", "left_semi").select("id", "givenname", "familyname")
 
 
@@ -583,7 +583,8 @@ def vip_upgrade_candidates(spark: SparkSession, data_dir: str, as_of: dt.date =
     from quire.plans.sales import sale_values
 
     t = Tables(spark, data_dir)
-    start = dt.date(as_of.year - 1, as_of.month, min(as_of.day, 28))
+    leap_day = (as_of.month, as_of.day) == (2, 29)
+    start = as_of.replace(year=as_of.year - 1, day=28 if leap_day else as_of.day)
     sv = sale_values(t).where((F.col("ordered") >= wall_clock(start)) & (F.col("ordered") < wall_clock(as_of)))
     spend = sv.groupBy(F.col("customerid").alias("id")).agg(F.sum("value").alias("spend")).where(
         F.col("spend").isNotNull())

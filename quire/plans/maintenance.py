@@ -79,7 +79,7 @@ def validate_bookshop_rows(spark: SparkSession, data_dir: str, out_dir: str | No
     ]
     reduce(DataFrame.unionByName, found).distinct().write.mode("overwrite").partitionBy("table_name").parquet(
         f"{out}/violations")
-    report = spark.read.parquet(f"{out}/violations")
+    report = spark.read.schema("row_id long, rule string, table_name string").parquet(f"{out}/violations")
     for table, (rows, _) in tables.items():
         bad = report.where(F.col("table_name") == table).select(F.col("row_id").alias("id")).distinct()
         rows.join(bad, "id", "left_anti").write.mode("overwrite").parquet(f"{out}/clean/{table}")

@@ -13,13 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quire.functions.dates import wall_clock
 from quire.operators.changes import update_where
 from quire.operators.ordered import row_numbers
 from quire.session import run_dir
-from quire.sources.tables import Tables, column_names
+from quire.sources.tables import Tables, column_names, read_or_none
 from quire.sources.writers import snapshot
 
 RENTAL_COLUMNS = column_names("rentals")
@@ -50,25 +49,29 @@ WHERE rn = 1
 """
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def rental_current_state(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the rental change feed into the current rental table (one row per rental).
 
-    ``table`` is the stored current table; when it exists its rows are merged
-    with the feed and a change older than a stored row is ignored.  The new
-    version is written beside it (``<table>.next``) and returned, so the
-    table being read is never overwritten.
+    ``table`` names the current table; its rows are merged with the feed and a
+    change older than a stored row is ignored.  Each run adds a complete new
+    version (a partition of ``<table>.versions``) and the newest one is current,
+    so a run that stops midway leaves the last one in force.  The first run
+    starts from a plain table at ``table``, where there is one.
     """
     t = Tables(spark, data_dir)
     path = table or f"{run_dir(spark, 'rental_current_state')}/rentals_current"
-    merged = upsert_latest(_read_or_none(spark, path), t.rentals, "rental_id", "changed_at")
-    return snapshot(merged.select(*RENTAL_COLUMNS), f"{path}.next")
+    versions = f"{path}.versions"
+    stored, version = read_or_none(spark, versions), 0
+    if stored is None:
+        stored = read_or_none(spark, path)
+    else:
+        version = stored.agg(F.max("version")).first()[0] or 0
+        stored = stored.where(F.col("version") == version).select(*RENTAL_COLUMNS)
+    merged = upsert_latest(stored, t.rentals, "rental_id", "changed_at").select(*RENTAL_COLUMNS).withColumn(
+        "version", F.lit(version + 1))
+    merged.write.mode("append").partitionBy("version").parquet(versions)
+    current = spark.read.schema(merged.schema).parquet(versions).where(F.col("version") == version + 1)
+    return current.select(*RENTAL_COLUMNS)
 
 
 OVERDUE_AUDIT_SQL = """
@@ -99,7 +102,7 @@ def overdue_audit(spark: SparkSession, data_dir: str, log: str | None = None) ->
     t = Tables(spark, data_dir)
     path = log or f"{run_dir(spark, 'overdue_audit')}/overdue_log"
     rows = overdue_rows(t.rentals, t.films)
-    existing = _read_or_none(spark, path)
+    existing = read_or_none(spark, path)
     if existing is not None:
         rows = rows.join(existing.select("rental_id", "changed_at"), ["rental_id", "changed_at"], "left_anti")
     batch = snapshot(rows, f"{path}.batch-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}")

@@ -13,14 +13,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quire.functions.dates import wall_clock
 from quire.functions.numbers import clean_integer
 from quire.functions.text import strip
 from quire.operators.ordered import row_numbers
 from quire.session import run_dir
-from quire.sources.tables import Tables
+from quire.sources.tables import Tables, read_or_none
 
 # Known ride event names, in their declared order (the ordinal is the position).
 RIDE_EVENTS = ["ride_requested", "ride_accepted", "ride_boarded", "ride_finished",
@@ -74,13 +73,6 @@ SELECT ride_id, passenger_id, driver_id, event_name, event_ordinal, created_at,
 """
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def ingest_ride_events(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
     """Validate, normalise and de-duplicate the raw events, and append them to the event log.
 
@@ -91,11 +83,11 @@ def ingest_ride_events(spark: SparkSession, data_dir: str, log: str | None = Non
     t = Tables(spark, data_dir)
     path = log or f"{run_dir(spark, 'ingest_ride_events')}/ride_event_log"
     rows = validated(t.ride_events, t.riders)
-    existing = _read_or_none(spark, path)
+    existing = read_or_none(spark, path)
     if existing is not None:
         rows = rows.join(existing.select("ride_id", "created_at"), ["ride_id", "created_at"], "left_anti")
     rows.write.mode("append").partitionBy("valid").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select("ride_id", "passenger_id", "driver_id", "event_name", "event_ordinal", "created_at",
                          F.col("valid").cast("boolean").alias("valid"), "reason")
 
@@ -250,7 +242,7 @@ def passengers_cancelled_unassigned(spark: SparkSession, data_dir: str, prefix:
                                   & (normalised_name(F.col("event_name")) == "ride_cancelled"))
     return (
         t.riders.where((F.col("role") == "passenger") & F.col("first_name").startswith(prefix))
-        .join(cancels.select(F.col("passenger_id").alias("id")), "id", "left_semi")
+        .join(cancels.select(F.col("passenger_id").alias("id")).distinct(), "id", "left_semi")
         .select("id", "first_name", "last_name")
     )
 

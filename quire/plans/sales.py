@@ -22,7 +22,7 @@ from quire.functions.text import match_key
 from quire.operators.ordered import rank_table, row_numbers, running, with_previous
 from quire.operators.reports import pivot_sums
 from quire.session import materialize, run_dir
-from quire.sources.tables import Tables
+from quire.sources.tables import Tables, read_or_none
 from quire.sources.writers import append, snapshot, write_clustered
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -40,9 +40,14 @@ def line_value(items: DataFrame) -> DataFrame:
 
 
 def per_sale_value(items: DataFrame) -> DataFrame:
-    """One row per saleid on a distinct line: value = sum of quantity x price, NULL if no line is priced."""
+    """One row per saleid on a distinct line: value = sum of quantity x price, NULL if no line is priced.
+
+    Copies of a line share its sale, so one shuffle by sale serves both the
+    removal of copies and the sum.
+    """
+    lines = items.repartition("saleid").dropDuplicates(["saleid", "id"])
     return (
-        line_value(distinct_lines(items))
+        line_value(lines)
         .groupBy("saleid")
         .agg(F.sum("line_value").alias("value"))
     )
@@ -305,11 +310,18 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     v = per_cy.join(
         t.shop_customers.select(F.col("id").alias("customerid"), "vip_status", "spam"), "customerid", "left"
     )
-    return v.cube("year", "vip_status", "spam").agg(
+    columns = ("grouping_id", "year", "vip_status", "spam", "sales", "revenue")
+    parts = v.cube("year", "vip_status", "spam").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
         F.sum("sales").alias("sales"),
         F.sum("value").cast("decimal(32,2)").alias("revenue"),
-    ).select("grouping_id", "year", "vip_status", "spam", "sales", "revenue")
+    ).where("grouping_id < 7").select(*columns)
+    # A cube of no rows has no overall row; take it from a global aggregate.
+    total = v.agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"),
+                  F.sum("value").cast("decimal(32,2)").alias("revenue")).select(
+        F.lit(7).alias("grouping_id"), F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("vip_status"),
+        F.lit(None).cast("boolean").alias("spam"), "sales", "revenue")
+    return parts.unionByName(total)
 
 
 REVENUE_GROUPING_SETS_SQL = """
@@ -325,16 +337,21 @@ FROM v GROUP BY GROUPING SETS ((year), (vip_status), ())
 
 
 def revenue_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per year, per VIP tier and overall, in one aggregation pass."""
+    """Revenue per year, per VIP tier and overall."""
     t = Tables(spark, data_dir)
     sv = sale_values(t)
     per_cy = sv.groupBy("customerid", F.year("ordered").alias("year")).agg(F.sum("value").alias("value"))
     v = per_cy.join(t.shop_customers.select(F.col("id").alias("customerid"), "vip_status"), "customerid", "left")
     gid = F.grouping_id()
-    return v.groupingSets([["year"], ["vip_status"], []], "year", "vip_status").agg(
-        F.when(gid == 1, "year").when(gid == 2, "tier").otherwise("total").alias("level"),
+    parts = v.groupingSets([["year"], ["vip_status"]], "year", "vip_status").agg(
+        F.when(gid == 1, "year").otherwise("tier").alias("level"),
         F.sum("value").cast("decimal(32,2)").alias("revenue"),
     ).select("level", "year", "vip_status", "revenue")
+    # The overall set of no rows is empty; take it from a global aggregate.
+    total = v.agg(F.sum("value").cast("decimal(32,2)").alias("revenue")).select(
+        F.lit("total").alias("level"), F.lit(None).cast("int").alias("year"),
+        F.lit(None).cast("int").alias("vip_status"), "revenue")
+    return parts.unionByName(total)
 
 
 REVENUE_ROLLUP_SQL = """
@@ -660,7 +677,7 @@ def clean_sale_items(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.when(F.col("_sale").isNull(), "orphan_sale").when(F.col("_book").isNull(), "orphan_book").alias("reason"),
     )
     checked.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/checked")
-    stored = spark.read.parquet(f"{out}/checked")
+    stored = spark.read.schema(checked.schema).parquet(f"{out}/checked")
     clean = stored.where(F.col("reason").isNull()).drop("reason")
     quarantine = stored.where(F.col("reason").isNotNull())
     snapshot(quarantine, f"{out}/quarantine")
@@ -799,13 +816,13 @@ def archive_undated_sales(spark: SparkSession, data_dir: str,
 
     Writes ``book_sales`` and ``sale_items`` without the deleted rows and
     appends to ``archive`` under ``out_dir``; returns this run's archive rows.
-    A sale without lines is deleted but not archived.
+    A sale without lines is deleted but not archived.  Kept sales keep all
+    their stored lines, and a rerun archives only sales not yet in ``archive``.
     """
     t = Tables(spark, data_dir)
     out = out_dir or run_dir(spark, "archive_undated_sales")
     deleted = t.book_sales.where(F.col("ordered").isNull()).select(F.col("id").alias("saleid"), "customerid")
-    lines = distinct_lines(t.sale_items)
-    doomed = lines.join(deleted, "saleid")
+    doomed = distinct_lines(t.sale_items.join(deleted, "saleid"))
     entry = F.struct(F.col("bookid"), F.col("quantity").isNull().alias("qnull"), F.col("quantity"))
     archive = doomed.groupBy("saleid", "customerid").agg(F.array_sort(F.collect_list(entry)).alias("_e")).select(
         "saleid", "customerid",
@@ -814,10 +831,13 @@ def archive_undated_sales(spark: SparkSession, data_dir: str,
         )), ";").alias("items"),
         wall_clock(as_of).alias("deleted_date"),
     )
-    archive = snapshot(archive, f"{out}/archive_batch")
+    known = read_or_none(spark, f"{out}/archive")
+    if known is not None:
+        archive = archive.join(known.select("saleid"), "saleid", "left_anti")
+    archive = snapshot(archive, run_dir(spark, "archive_batch"))
     append(archive, f"{out}/archive")
     t.book_sales.where(F.col("ordered").isNotNull()).write.mode("overwrite").parquet(f"{out}/book_sales")
-    lines.join(deleted.select("saleid"), "saleid", "left_anti").write.mode("overwrite").parquet(f"{out}/sale_items")
+    t.sale_items.join(deleted.select("saleid"), "saleid", "left_anti").write.mode("overwrite").parquet(f"{out}/sale_items")
     return archive
 
 

@@ -7,6 +7,7 @@ inference pass over thousands of files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Declared column names and types of each table, in stored column order.
@@ -87,6 +88,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None where nothing was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, d).book_sales`` reads that table typed."""
 

@@ -13,6 +13,8 @@ from quire.streaming.sources import latest_from_log, run_to_end, table_stream, w
 
 EVENT_LOG_COLUMNS = ["ride_id", "passenger_id", "driver_id", "event_name", "event_ordinal", "created_at",
                      "valid", "reason"]
+EVENT_LOG_SCHEMA = ("ride_id long, passenger_id long, driver_id long, event_name string, event_ordinal int, "
+                    "created_at timestamp_ntz, valid boolean, reason string")
 OUTCOME_PARTS_SCHEMA = (
     "ride_id bigint, passenger_id bigint, driver_id bigint, requested_at timestamp_ntz, "
     "ride_finished boolean, ride_not_accepted boolean, ride_cancelled boolean, ride_accepted boolean"
@@ -34,7 +36,7 @@ def start_ride_ingest(events: DataFrame, riders: DataFrame, sink: str, checkpoin
 
 
 def read_event_log(spark: SparkSession, sink: str) -> DataFrame:
-    log = spark.read.parquet(sink)
+    log = spark.read.schema(EVENT_LOG_SCHEMA).parquet(sink)
     return log.select(*[F.col(c).cast("boolean").alias(c) if c == "valid" else F.col(c) for c in EVENT_LOG_COLUMNS])
 
 
