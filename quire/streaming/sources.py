@@ -76,8 +76,8 @@ def latest_from_log(spark: SparkSession, log: str, key: str, schema: str | None,
         return spark.createDataFrame([], schema) if schema else None
     if below is not None:
         rows = rows.where(F.col("batch") < below)
-    start = rows.where(F.col("kind") == "full").agg(F.coalesce(F.max("batch"), F.lit(-1)).alias("_from"))
-    rows = rows.crossJoin(F.broadcast(start)).where(F.col("batch") >= F.col("_from")).drop("_from", "kind")
+    full = rows.where(F.col("kind") == "full").agg(F.max("batch")).first()[0]
+    rows = rows.where(F.col("batch") >= (full or 0)).drop("kind")  # a literal, so older folders are never listed
     cols = [c for c in rows.columns if c not in (key, "batch")]
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols, "batch"), "batch").alias("_row")).select(key, "_row.*")
     return latest if with_batch else latest.drop("batch")

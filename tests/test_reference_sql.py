@@ -9,7 +9,7 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["sales", "customers", "catalogue", "rentals", "rides", "maintenance"]
+MODULES = ["sales", "customers", "catalogue", "rentals", "rides", "maintenance", "buyers", "dispatch", "reporting"]
 
 
 def _cases():
