@@ -630,27 +630,18 @@ def approx_sale_total_percentiles(spark: SparkSession, data_dir: str, accuracy:
         "p", F.col("values")[F.col("i")].cast("decimal(12,2)").alias("value"))
 
 
-def approx_distinct_buyers_per_book(spark: SparkSession, data_dir: str, rsd: float = 0.02,
-                                    exact_below: int = 128) -> DataFrame:
-    """Estimated distinct buyers per book, with exact counts for small books.
+def approx_distinct_buyers_per_book(spark: SparkSession, data_dir: str, lg_entries: int = 13) -> DataFrame:
+    """Estimated distinct buyers per book: one theta sketch each, in a single pass over the lines.
 
-    A HyperLogLog estimate (relative standard deviation ``rsd``) per book; for
-    books whose estimate is under ``exact_below`` the count is recomputed
-    exactly from distinct (book, customer) pairs, so small counts are exact.
+    A sketch counts exactly up to about ``2 ** lg_entries`` buyers and with a
+    standard error of ``2 ** (-lg_entries / 2)`` (1.1%) beyond.  Sketches are
+    built before the shuffle, so a bestseller is spread over all tasks.
     """
     t = Tables(spark, data_dir)
-    # Both passes read the (book, customer) pairs of all lines: join once, keep two columns.
-    lines = materialize(distinct_lines(t.sale_items).select("saleid", "bookid").join(
-        t.book_sales.select(F.col("id").alias("saleid"), "customerid"), "saleid").select("bookid", "customerid"))
-    est = lines.groupBy("bookid").agg(
-        F.approx_count_distinct("customerid", rsd).alias("estimate"), F.count(F.lit(1)).alias("lines"))
-    small = est.where(F.col("estimate") < exact_below).select("bookid")
-    exact = (
-        lines.join(small, "bookid", "left_semi").select("bookid", "customerid").distinct()
-        .groupBy("bookid").agg(F.count("customerid").alias("exact"))
-    )
-    return est.join(exact, "bookid", "left").select(
-        "bookid", F.coalesce("exact", "estimate").cast("long").alias("buyers"), "lines")
+    lines = t.sale_items.select("id", "saleid", "bookid").repartition("saleid").dropDuplicates(["saleid", "id"])
+    buyers = lines.join(t.book_sales.select(F.col("id").alias("saleid"), "customerid"), "saleid")
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("customerid", lg_entries))
+    return buyers.groupBy("bookid").agg(estimate.cast("long").alias("buyers"), F.count(F.lit(1)).alias("lines"))
 
 
 # ---------------------------------------------------------------- line maintenance
