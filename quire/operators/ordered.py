@@ -5,16 +5,13 @@ per-day summary (a few thousand rows, bounded by the calendar) but not a fact
 table.  ``running`` computes row numbers and running sums over a total order
 in three distributed steps:
 
-1. Fix bucket boundaries once, as literals, from a bounded sample of the
-   ordering key.  Rows are bucketed by key value, so equal keys share a bucket
-   and the assignment is the same on every evaluation (no dependence on
-   ``spark_partition_id`` or on a re-sampled range partitioner).
-2. Run an ordinary window inside each bucket (one task per bucket).
-3. Add the totals of all earlier buckets, taken from a per-bucket aggregate of
-   at most ``max_buckets`` rows and joined back by broadcast.
-
-The input is written once as a reliable checkpoint before these passes, so
-upstream work runs once and every pass sees the same rows.
+1. Range-partition the rows by the ordering key and store them once, each row
+   with the number of its partition.  The number of partitions is the
+   session's ``spark.sql.shuffle.partitions``, less those that adaptive
+   execution merges because they are small, so it grows with the cluster.
+2. Run an ordinary window inside each stored partition.
+3. Add the totals of all earlier partitions, one row each, joined back by
+   broadcast.
 
 ``value_ranks`` builds RANK and DENSE_RANK on top of it from the table of
 distinct values, so a value held by a third of all rows is one row there.
@@ -28,148 +25,69 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType, DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType,
-)
 
-from quire.session import materialize
+from quire.session import materialize, stored
 
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
-MIN_ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 2048
-SAMPLES_PER_BUCKET = 40
-
-
-def _default_literal(dtype: DataType) -> Column:
-    if isinstance(dtype, StringType):
-        return F.lit("")
-    if isinstance(dtype, BooleanType):
-        return F.lit(False)
-    if isinstance(dtype, (NumericType,)):
-        return F.lit(0).cast(dtype)
-    if isinstance(dtype, DateType):
-        return F.lit("1970-01-01").cast(dtype)
-    if isinstance(dtype, (TimestampNTZType, TimestampType)):
-        return F.lit("1970-01-01 00:00:00").cast(dtype)
-    raise TypeError(f"unsupported ordering type {dtype}")
-
-
-def _key_fields(df: DataFrame, order: Order) -> list[Column]:
-    """Non-null, ascending-comparable fields whose lexicographic order is the requested order."""
-    fields: list[Column] = []
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    for i, (name, asc) in enumerate(order):
-        dtype = types[name]
-        c = F.col(name)
-        if not asc:
-            if not isinstance(dtype, NumericType):
-                raise TypeError(f"descending order needs a numeric column, got {name}: {dtype}")
-            c = -c
-        fields.append(c.isNull().alias(f"_n{i}"))
-        fields.append(F.coalesce(c, _default_literal(dtype)).alias(f"_k{i}"))
-    return fields
-
 
 def _sort_cols(order: Order) -> list[Column]:
     return [F.col(n).asc_nulls_last() if a else F.col(n).desc_nulls_last() for n, a in order]
 
 
-def _boundaries(df: DataFrame, key: list[Column], min_rows: int, max_buckets: int) -> list[tuple]:
-    rows = df.count()
-    n = min(max_buckets, rows // max(min_rows, 1))
-    if n <= 1:
-        return []
-    fraction = min(1.0, n * SAMPLES_PER_BUCKET / rows)
-    sample = sorted(tuple(r) for r in df.select(*key).sample(False, fraction, seed=20).collect())
-    if len(sample) < n:
-        return []
-    step = len(sample) / n
-    return sorted({sample[int(i * step)] for i in range(1, n)})
-
-
-def _bucket_expr(key_struct: Column, key_types: list[DataType], bounds: list[tuple]) -> Column:
-    """Balanced CASE tree: number of boundaries <= key, in log2(#bounds) comparisons."""
-
-    def literal(b: tuple) -> Column:
-        return F.struct(*[
-            F.lit(str(v)).cast(t).alias(f"f{i}") for i, (v, t) in enumerate(zip(b, key_types))
-        ])
+def bucketed(df: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
+    """The rows, stored, with ``_bucket``: all of one bucket sort before all of the next.
 
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key_struct < literal(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
+    ``partitions`` overrides how many ranges the rows are dealt into.
+    """
+    counts = [] if partitions is None else [partitions]
+    ranged = df.repartitionByRange(*counts, *_sort_cols(order))
+    return stored(ranged.withColumn("_bucket", F.spark_partition_id()), "ordered")
 
 
-def bucketed(df: DataFrame, order: Order, min_rows: int = MIN_ROWS_PER_BUCKET,
-             max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Add ``_bucket``: a value-range bucket of the ordering key, fixed by literal boundaries."""
-    key = _key_fields(df, order)
-    bounds = _boundaries(df, key, min_rows, max_buckets)
-    if not bounds:
-        return df.withColumn("_bucket", F.lit(0))
-    keyed = df.select("*", F.struct(*[k.alias(f"f{i}") for i, k in enumerate(key)]).alias("_key"))
-    key_types = [f.dataType for f in keyed.schema["_key"].dataType.fields]
-    return keyed.withColumn("_bucket", _bucket_expr(F.col("_key"), key_types, bounds)).drop("_key")
+def _running_by_key(df: DataFrame, order: Order, sums: dict[str, Column], partitions: int | None) -> DataFrame:
+    """Running sums that rows with equal keys share: one scanned row per key, joined back."""
+    keys = [name for name, _ in order]
+    per_key = df.groupBy(*keys).agg(*[F.sum(e).alias(f"_key_{n}") for n, e in sums.items()])
+    scanned = running(per_key, order, {n: F.col(f"_key_{n}") for n in sums}, partitions=partitions).select(
+        *[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)], *sums)
+    same = [F.col(k).eqNullSafe(F.col(f"_rk{i}")) for i, k in enumerate(keys)]
+    return df.join(scanned, same).select(*df.columns, *sums)
 
 
 def running(df: DataFrame, order: Order, sums: dict[str, Column], frame: str = "rows",
-            min_rows: int = MIN_ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS,
-            materialize_input: bool = True) -> DataFrame:
+            partitions: int | None = None) -> DataFrame:
     """Add a running SUM for each ``name: expression`` in ``sums`` over the total ``order``.
 
-    ``frame='rows'`` sums row by row (give a unique order); ``frame='range'``
-    lets rows with equal keys share a value, like SQL's default frame.  A
-    running sum that has seen no non-NULL value is NULL, as in SQL.
-
-    The input is read four times (size, sample, windows, bucket totals), so
-    it is first written once as a reliable checkpoint: upstream joins and
-    shuffles run once, and every pass sees the same rows.  Pass
-    ``materialize_input=False`` when ``df`` is already a stored table.
+    ``frame='rows'`` sums row by row (give a unique order, or a key held by
+    many rows stays in one task); ``frame='range'`` lets rows with equal keys
+    share a value, like SQL's default frame.  A running sum that has seen no
+    non-NULL value is NULL, as in SQL.
     """
     if frame not in ("rows", "range"):
         raise ValueError(frame)
-    base = df.select("*", *[e.alias(f"_v_{n}") for n, e in sums.items()])
-    if materialize_input:
-        base = materialize(base)
-    b = bucketed(base, order, min_rows, max_buckets)
-    w = Window.partitionBy("_bucket").orderBy(*_sort_cols(order))
-    w = (w.rowsBetween if frame == "rows" else w.rangeBetween)(Window.unboundedPreceding, Window.currentRow)
+    if frame == "range":
+        return _running_by_key(df, order, sums, partitions)
+    b = bucketed(df.select("*", *[e.alias(f"_v_{n}") for n, e in sums.items()]), order, partitions)
+    w = Window.partitionBy("_bucket").orderBy(*_sort_cols(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     within = b.select(
         "*",
         *[F.sum(f"_v_{n}").over(w).alias(f"_s_{n}") for n in sums],
-        *[F.count(f"_v_{n}").over(w).alias(f"_c_{n}") for n in sums],
-    )
-    totals = b.groupBy("_bucket").agg(
-        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums],
-        *[F.count(f"_v_{n}").alias(f"_tc_{n}") for n in sums],
     )
+    totals = b.groupBy("_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums],
-        *[F.coalesce(F.sum(f"_tc_{n}").over(before), F.lit(0)).alias(f"_oc_{n}") for n in sums],
-    )
-    joined = within.join(F.broadcast(offsets), "_bucket")
-    out = joined.select(
+    offsets = totals.select("_bucket", *[F.sum(f"_t_{n}").over(before).alias(f"_o_{n}") for n in sums])
+    # NULL on one side only means that no value was seen there.
+    return within.join(F.broadcast(offsets), "_bucket").select(
         *df.columns,
-        *[
-            F.when(F.col(f"_c_{n}") + F.col(f"_oc_{n}") > 0,
-                   F.coalesce(F.col(f"_s_{n}"), F.lit(0)) + F.col(f"_o_{n}")).alias(n)
-            for n in sums
-        ],
+        *[F.coalesce(F.col(f"_s_{n}") + F.col(f"_o_{n}"), f"_s_{n}", f"_o_{n}").alias(n) for n in sums],
     )
-    return out
 
 
 def row_numbers(df: DataFrame, order: Order, name: str = "row_number", **kw) -> DataFrame:
     """1-based position of each row in ``order``, which must be a total order."""
-    out = running(df, order, {name: F.lit(1)}, frame="rows", **kw)
-    return out
+    return running(df, order, {name: F.lit(1)}, **kw)
 
 
 def rank_table(df: DataFrame, value: str, ascending: bool = False, partition_by: Sequence[str] = (),
@@ -183,7 +101,7 @@ def rank_table(df: DataFrame, value: str, ascending: bool = False, partition_by:
     keys = list(partition_by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     order = [(k, True) for k in keys] + [(value, ascending)]
-    scanned = running(counts, order, {"_cum": F.col("_n"), "_dense": F.lit(1)}, frame="rows", **kw)
+    scanned = running(counts, order, {"_cum": F.col("_n"), "_dense": F.lit(1)}, **kw)
     if keys:
         starts = scanned.groupBy(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)]).agg(
             F.min(F.col("_cum") - F.col("_n")).alias("_c0"), F.min(F.col("_dense") - 1).alias("_d0")

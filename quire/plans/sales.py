@@ -503,8 +503,8 @@ FROM j
 def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank customers by spend overall (with and without gaps) and within their state."""
     t = Tables(spark, data_dir)
-    # One row per customer, materialised once: both rankings scan it several
-    # times (bucket sizing, windows, bucket totals) without recomputing the joins.
+    # One row per customer, materialised once: both rankings and the final
+    # join read it without recomputing the joins.
     spend = materialize(customer_spend(t).join(
         t.shop_customers.select(F.col("id").alias("customerid"), match_key(F.col("state")).alias("state")),
         "customerid", "left",
@@ -531,7 +531,7 @@ def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-count groups of spending customers, largest spend first (NTILE semantics)."""
     t = Tables(spark, data_dir)
     spend = materialize(customer_spend(t))
-    numbered = row_numbers(spend, [("spend", False), ("customerid", True)], "r", materialize_input=False)
+    numbered = row_numbers(spend, [("spend", False), ("customerid", True)], "r")
     n = spend.agg(F.count(F.lit(1)).alias("n"))
     r, total = F.col("r"), F.col("n")
     q = (total / 10).cast("long")  # integer quotient

@@ -1,5 +1,5 @@
 """The distributed ordered scan equals a plain single-task window, with ties and NULLs,
-whether it runs as one bucket or many."""
+however many partitions it uses."""
 
 from __future__ import annotations
 
@@ -20,38 +20,52 @@ def numbers(spark):
     return spark.createDataFrame(rows, "id long, k int, g string, v int")
 
 
-@pytest.mark.parametrize("min_rows", [10, 10**9])
-def test_row_numbers_match_window(numbers, min_rows):
-    got = row_numbers(numbers, [("k", True), ("id", True)], "rn", min_rows=min_rows)
+@pytest.mark.parametrize("partitions", [None, 1, 200])
+def test_row_numbers_match_window(numbers, partitions):
+    got = row_numbers(numbers, [("k", True), ("id", True)], "rn", partitions=partitions)
     w = Window.orderBy(F.col("k").asc_nulls_last(), "id")
     want = numbers.select("id", F.row_number().over(w).alias("rn"))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.collect())
 
 
 def test_many_buckets_are_used(numbers):
-    b = bucketed(numbers, [("k", True), ("id", True)], min_rows=100)
+    b = bucketed(numbers, [("k", True), ("id", True)], partitions=30)
     assert b.select("_bucket").distinct().count() > 5
 
 
 @pytest.mark.parametrize("frame", ["rows", "range"])
 def test_running_sum_matches_window(numbers, frame):
     order = [("k", False), ("id", True)] if frame == "rows" else [("k", False)]
-    got = running(numbers, order, {"s": F.col("v")}, frame=frame, min_rows=50)
+    got = running(numbers, order, {"s": F.col("v")}, frame=frame, partitions=60)
     w = Window.orderBy(*[F.col(c).desc_nulls_last() if not a else F.col(c).asc_nulls_last() for c, a in order])
     w = (w.rowsBetween if frame == "rows" else w.rangeBetween)(Window.unboundedPreceding, Window.currentRow)
     want = numbers.select("id", F.sum("v").over(w).alias("s"))
     assert sorted(got.select("id", "s").collect()) == sorted(want.collect())
 
 
+def test_rows_with_one_key_are_summed_before_the_scan(spark):
+    # Two thirds of the rows share one key; the range frame scans one row for it.
+    df = spark.range(3_000).select("id", F.when(F.col("id") % 3 > 0, 5).otherwise(F.col("id")).alias("k"))
+    got = running(df, [("k", True)], {"s": F.lit(1)}, frame="range", partitions=8)
+    want = df.select("id", F.sum(F.lit(1)).over(Window.orderBy("k")).alias("s"))
+    assert sorted(got.select("id", "s").collect()) == sorted(want.collect())
+
+
+def test_an_empty_table_stays_empty(spark):
+    df = spark.createDataFrame([], "id long, v int")
+    assert row_numbers(df, [("id", True)], "rn").collect() == []
+    assert running(df, [("id", True)], {"s": F.col("v")}, frame="range").collect() == []
+
+
 def test_running_sum_is_null_until_a_value_is_seen(spark):
     df = spark.createDataFrame([(1, None), (2, None), (3, 5), (4, None)], "o int, v int")
     got = dict(running(df, [("o", True)], {"s": F.col("v")}).select("o", "s").collect())
     assert got == {1: None, 2: None, 3: 5, 4: 5}
 
 
-@pytest.mark.parametrize("min_rows", [5, 10**9])
-def test_ranks_match_window_with_partitions(numbers, min_rows):
-    got = value_ranks(numbers, "k", ascending=False, partition_by=["g"], min_rows=min_rows)
+@pytest.mark.parametrize("partitions", [None, 30])
+def test_ranks_match_window_with_partitions(numbers, partitions):
+    got = value_ranks(numbers, "k", ascending=False, partition_by=["g"], partitions=partitions)
     w = Window.partitionBy("g").orderBy(F.col("k").desc())
     want = numbers.where(F.col("k").isNotNull()).select("id", F.rank().over(w).alias("rank"),
                                                         F.dense_rank().over(w).alias("dense_rank"))
@@ -70,23 +84,23 @@ def test_a_hot_leading_key_is_split_across_buckets(spark):
     # A third of the rows share k = 0; the id tiebreaker lets boundaries cut through them.
     rows = [(i, 0 if i % 3 == 0 else i % 997) for i in range(30_000)]
     df = spark.createDataFrame(rows, "id long, k int")
-    b = bucketed(df, [("k", True), ("id", True)], min_rows=1_000)
+    b = bucketed(df, [("k", True), ("id", True)], partitions=30)
     sizes = [r["n"] for r in b.groupBy("_bucket").agg(F.count("*").alias("n")).collect()]
     assert len(sizes) >= 20
     assert max(sizes) <= 3 * (30_000 / len(sizes))
     hot = b.where("k = 0").select("_bucket").distinct().count()
     assert hot >= 5
-    got = row_numbers(df, [("k", True), ("id", True)], "rn", min_rows=1_000)
+    got = row_numbers(df, [("k", True), ("id", True)], "rn", partitions=30)
     want = df.select("id", F.row_number().over(Window.orderBy("k", "id")).alias("rn"))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.collect())
 
 
-@pytest.mark.parametrize("min_rows", [500, 10**9])
-def test_previous_row_matches_lag(spark, min_rows):
+@pytest.mark.parametrize("partitions", [None, 12])
+def test_previous_row_matches_lag(spark, partitions):
     # One group holds a third of the rows.
     rows = [(i, 0 if i % 3 == 0 else i % 50, i * 7 % 101) for i in range(6_000)]
     df = spark.createDataFrame(rows, "id long, g int, v int")
-    got = with_previous(df, ["g"], [("v", True), ("id", True)], ["v", "id"], min_rows=min_rows)
+    got = with_previous(df, ["g"], [("v", True), ("id", True)], ["v", "id"], partitions=partitions)
     w = Window.partitionBy("g").orderBy("v", "id")
     want = df.select("id", F.lag("v").over(w).alias("prev_v"), F.lag("id").over(w).alias("prev_id"))
     assert sorted(got.select("id", "prev_v", "prev_id").collect()) == sorted(want.collect())
