@@ -5,8 +5,11 @@ labels on the way.  Each round joins the unfinished nodes with the state of
 that ancestor and jumps to the ancestor's ancestor, so the known distance
 doubles: any depth is resolved in about log2(N) rounds, each one join over
 the nodes, with the state checkpointed (to the shared checkpoint folder)
-between rounds.  A node whose chain reaches a missing parent or a cycle never
-reaches a root and is dropped, as no root reaches it.
+between rounds.
+
+A node whose chain meets a missing parent or a cycle never reaches a root and
+is dropped.  These nodes are found first, by jumping over ids alone, so no
+text is ever built around a cycle.
 """
 
 from __future__ import annotations
@@ -19,6 +22,28 @@ from pyspark.sql import functions as F
 from quire.session import materialize
 
 
+def jumps_needed(nodes: DataFrame) -> int:
+    """Rounds after which even a single chain through all nodes has reached its root."""
+    return math.ceil(math.log2(max(nodes.count(), 2))) + 1
+
+
+def reaching_root(nodes: DataFrame) -> DataFrame:
+    """(_id) of the nodes (_id, _parent) whose chain of parents ends at a root (NULL parent).
+
+    What is still on its way after the jumps that the longest chain needs goes
+    round a cycle.
+    """
+    state = materialize(nodes.select("_id", F.col("_parent").alias("_up")).distinct())
+    for _ in range(jumps_needed(nodes)):
+        todo = state.where(F.col("_up").isNotNull())
+        if todo.isEmpty():
+            break
+        up = state.select(F.col("_id").alias("_up"), F.col("_up").alias("_up2"))
+        jumped = todo.join(up, "_up").select("_id", F.col("_up2").alias("_up")).distinct()
+        state = materialize(state.where(F.col("_up").isNull()).unionByName(jumped))
+    return state.where(F.col("_up").isNull()).select("_id")
+
+
 def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str, sep: str = " < ") -> DataFrame:
     """(id, depth, chain) for every node reachable from a root (NULL parent).
 
@@ -26,8 +51,9 @@ def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
     chain c gets depth d + 1 and chain ``label`` of its parent, then ``sep``
     and c when c is not empty: the chain lists ancestors nearest first.
     """
-    nodes = materialize(df.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
+    every = materialize(df.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
                                   F.col(label_col).alias("_label")))
+    nodes = materialize(every.join(reaching_root(every).distinct(), "_id", "left_semi"))
     labels = nodes.select(F.col("_id").alias("_parent"), F.col("_label").alias("_plabel"))
     # State per node: _up = furthest known ancestor (NULL once the root is reached),
     # _d = distance to it, _chain = labels from the parent up to it.
@@ -37,8 +63,7 @@ def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
     children = nodes.where(F.col("_parent").isNotNull()).join(labels, "_parent").select(
         "_id", F.col("_parent").alias("_up"), F.lit(1).cast("long").alias("_d"), F.col("_plabel").alias("_chain"))
     state = materialize(roots.unionByName(children))
-    rounds = math.ceil(math.log2(max(nodes.count(), 2))) + 1
-    for _ in range(rounds):
+    for _ in range(jumps_needed(nodes)):
         todo = state.where(F.col("_up").isNotNull())
         if todo.isEmpty():
             break
@@ -53,8 +78,6 @@ def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
             F.when(F.col("_chain2") == "", F.col("_chain"))
             .otherwise(F.concat(F.col("_chain"), F.lit(sep), F.col("_chain2"))).alias("_chain"),
         )
-        # A node whose jump lands on itself sits on a cycle and can never reach a root.
-        stepped = stepped.where(F.col("_up").isNull() | (F.col("_up") != F.col("_id")))
         state = materialize(done.unionByName(stepped))
     finished = state.where(F.col("_up").isNull())
     return finished.select(F.col("_id").alias(id_col), (F.col("_d") + 1).cast("int").alias("depth"),

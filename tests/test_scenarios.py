@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import d, ts, write_tables
+from quire.operators.hierarchy import hierarchy_paths, reaching_root
 from quire.plans import catalogue, customers, rentals, rides, sales
 from quire.sources.tables import SCHEMAS
 
@@ -224,6 +225,15 @@ def test_hierarchy_paths(spark, tmp_path):
     assert got == {1: (1, ""), 2: (2, "A a"), 3: (3, "B b < A a")}
 
 
+def test_no_text_is_built_round_a_cycle(spark):
+    # Cycles of 3 and 5, one with a tail, beside a tree of two levels.
+    parents = {1: None, 2: 1, 3: 1, 10: 11, 11: 12, 12: 10, 13: 10, 20: 21, 21: 22, 22: 23, 23: 24, 24: 20}
+    nodes = spark.createDataFrame(list(parents.items()), "_id int, _parent int")
+    assert sorted(r["_id"] for r in reaching_root(nodes).collect()) == [1, 2, 3]
+    paths = hierarchy_paths(nodes.withColumn("name", F.col("_id").cast("string")), "_id", "_parent", "name")
+    assert sorted(tuple(r) for r in paths.collect()) == [(1, 1, ""), (2, 2, "1"), (3, 2, "1")]
+
+
 def _rental(rid, rented, returned=None, changed=None, film=1, customer=1):
     return (rid, 1, film, 1, 1, customer, ts(rented), ts(returned) if returned else None,
             Decimal("1.00") if returned else None, ts(returned) if returned else None, ts(changed or rented))
