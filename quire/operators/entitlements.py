@@ -14,63 +14,66 @@ Tables used:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.session import materialize, work_root
+from quire.session import materialize
 
 
-def inherited_roles(roles: DataFrame, members: DataFrame) -> DataFrame:
-    """(role, ancestor) for every role whose privileges flow to ``role``, itself included.
+COMPACT_EVERY = 32  # rounds after which what was found is written anew, so that plans stay short
 
-    A membership passes privileges only when the member role inherits; the
-    closure is built by frontier joins with checkpoints, and a cycle stops
-    because pairs already found are not followed again.
-    """
-    work_root(roles.sparkSession)
+
+def inheriting_members(roles: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct (member, role) through which privileges flow: the member role must inherit."""
     inherit = roles.where(F.col("inherit")).select(F.col("name").alias("member"))
-    edges = members.join(inherit, "member", "left_semi").select("member", "role").distinct()
-    edges = materialize(edges)
-    closure = materialize(roles.select(F.col("name").alias("role"), F.col("name").alias("ancestor")))
-    frontier = closure
-    while True:
-        step = frontier.join(edges, frontier["ancestor"] == edges["member"]).select(
-            frontier["role"], edges["role"].alias("ancestor"))
-        new = materialize(step.distinct().join(closure, ["role", "ancestor"], "left_anti"))
-        if new.isEmpty():
-            return closure
-        # A union of checkpointed frontiers: its lineage stays one level deep.
-        closure = closure.unionByName(new)
-        frontier = new
+    return materialize(members.join(inherit, "member", "left_semi").select("member", "role").distinct())
+
+
+def follow(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``start`` and everything that repeated ``step``s reach from it, each row once.
+
+    Rows already found are not followed again, so cycles end; there is no
+    limit on depth.
+    """
+    found = frontier = materialize(start.distinct())
+    for done in itertools.count(1):
+        frontier = materialize(step(frontier).distinct().join(found, found.columns, "left_anti"))
+        if frontier.isEmpty():
+            return found
+        found = found.unionByName(frontier)
+        if done % COMPACT_EVERY == 0:
+            found = materialize(found)
 
 
 def effective_grants(roles: DataFrame, members: DataFrame, grants: DataFrame,
-                     tables: Sequence[str], privilege: str = "SELECT",
-                     closure: DataFrame | None = None) -> DataFrame:
+                     tables: Sequence[str], privilege: str = "SELECT") -> DataFrame:
     """(role, table_name, source) for every table a role can read.
 
     ``source`` is ``grant`` (granted to the role), ``inherited`` (granted to a
     role it inherits from) or ``superuser`` (superusers read every table).
+    Readable tables are handed down from role to member, so only pairs of the
+    result are ever stored.
     """
-    g = grants.where(F.upper("privilege") == privilege).select(F.col("role").alias("ancestor"), "table_name")
-    closure = inherited_roles(roles, members) if closure is None else closure
-    via = closure.join(g, "ancestor").select(
+    edges = inheriting_members(roles, members)
+    direct = grants.where(F.upper("privilege") == privilege).select("role", "table_name").distinct()
+    readable = follow(direct, lambda known: known.join(edges, "role").select(F.col("member").alias("role"), "table_name"))
+    everywhere = roles.where(F.col("superuser")).select(
+        F.col("name").alias("role"), F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name"))
+    best = (readable.withColumn("_how", F.lit(2))
+            .unionByName(direct.withColumn("_how", F.lit(1)))
+            .unionByName(everywhere.withColumn("_how", F.lit(0)))
+            .groupBy("role", "table_name").agg(F.min("_how").alias("_how")))
+    return best.join(roles.select(F.col("name").alias("role")).distinct(), "role", "left_semi").select(
         "role", "table_name",
-        F.when(F.col("role") == F.col("ancestor"), F.lit(0)).otherwise(F.lit(1)).alias("_how"))
-    supers = roles.where(F.col("superuser")).select(
-        F.col("name").alias("role"), F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name"),
-        F.lit(-1).alias("_how"))
-    best = via.unionByName(supers).groupBy("role", "table_name").agg(F.min("_how").alias("_how"))
-    return best.select("role", "table_name",
-                       F.when(F.col("_how") == -1, "superuser").when(F.col("_how") == 0, "grant")
-                       .otherwise("inherited").alias("source"))
+        F.when(F.col("_how") == 0, "superuser").when(F.col("_how") == 1, "grant").otherwise("inherited").alias("source"))
 
 
 def row_policy_extract(df: DataFrame, table: str, role: str, roles: DataFrame, members: DataFrame,
                        grants: DataFrame, policies: DataFrame, owner: str | None = None,
-                       tables: Sequence[str] = ()) -> DataFrame:
+                       privilege: str = "SELECT") -> DataFrame:
     """Rows of ``df`` (stored as ``table``) that ``role`` may see.
 
     A read grant is needed first (superusers have all).  A superuser, the
@@ -78,20 +81,21 @@ def row_policy_extract(df: DataFrame, table: str, role: str, roles: DataFrame, m
     passing one of the policies that apply to the role (or to a role it
     inherits from).  With security on and no applicable policy, no rows.
 
-    The policy list is metadata (a handful of predicates), read on the
-    driver to build one filter; the rows themselves never leave the executors.
+    Only the memberships above ``role`` are followed.  The predicates that
+    apply to it become one filter, so the driver reads their distinct texts;
+    the rows themselves never leave the executors.
     """
-    closure = inherited_roles(roles, members)
-    access = effective_grants(roles, members, grants, list(tables) or [table], closure=closure).where(
-        (F.col("role") == role) & (F.col("table_name") == table))
-    flags = roles.where(F.col("name") == role).select(
-        (F.col("superuser") | F.col("bypass_rls") | F.lit(role == owner)).alias("_bypass"))
-    gate = access.select(F.lit(1).alias("_g")).limit(1).crossJoin(flags)
-    ancestors = closure.where(F.col("role") == role).select(F.col("ancestor").alias("role"))
-    rules = [r["using"] for r in policies.where(F.col("table_name") == table)
-             .join(ancestors.unionByName(ancestors.sparkSession.createDataFrame([("public",)], "role string")),
-                   "role", "left_semi").select("using").distinct().collect()]
+    edges = inheriting_members(roles, members)
+    me = roles.where(F.col("name") == role)
+    held = follow(me.select(F.col("name").alias("role")),
+                  lambda known: known.select(F.col("role").alias("member")).join(edges, "member").select("role"))
+    granted = grants.where((F.upper("privilege") == privilege) & (F.col("table_name") == table)).join(
+        held, "role", "left_semi").select(F.lit(True).alias("_granted")).limit(1)
+    flags = me.select("superuser", (F.col("superuser") | F.col("bypass_rls") | F.lit(role == owner)).alias("_bypass"))
+    gate = flags.join(granted, F.lit(True), "left").where(F.col("superuser") | F.col("_granted")).select("_bypass").limit(1)
+    own = policies.where(F.col("table_name") == table)
+    rules = own.join(held, "role", "left_semi").unionByName(own.where(F.col("role") == "public"))
     allowed = F.lit(False)
-    for predicate in rules:
-        allowed = allowed | F.coalesce(F.expr(predicate), F.lit(False))
-    return df.crossJoin(F.broadcast(gate)).where(F.col("_bypass") | allowed).drop("_g", "_bypass")
+    for rule in rules.select("using").distinct().collect():
+        allowed = allowed | F.coalesce(F.expr(rule["using"]), F.lit(False))
+    return df.crossJoin(F.broadcast(gate)).where(F.col("_bypass") | allowed).drop("_bypass")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from quire.operators.entitlements import effective_grants, row_policy_extract
+from quire.operators.entitlements import COMPACT_EVERY, effective_grants, row_policy_extract
 
 ROLES = "name string, superuser boolean, inherit boolean, bypass_rls boolean"
 
@@ -48,3 +48,13 @@ def test_row_policy(setup, role, ids):
     roles, members, grants, policies, persons = setup
     got = row_policy_extract(persons, "persons", role, roles, members, grants, policies)
     assert sorted(r["id"] for r in got.collect()) == ids
+
+
+def test_long_membership_chain(spark):
+    # Longer than the number of rounds after which intermediate results are compacted.
+    n = COMPACT_EVERY + 5
+    roles = spark.createDataFrame([(f"r{i}", False, True, False) for i in range(n)], ROLES)
+    members = spark.createDataFrame([(f"r{i}", f"r{i - 1}") for i in range(1, n)], "member string, role string")
+    grants = spark.createDataFrame([("r0", "t", "SELECT")], "role string, table_name string, privilege string")
+    got = {r["role"]: r["source"] for r in effective_grants(roles, members, grants, ["t"]).collect()}
+    assert got == {f"r{i}": "inherited" if i else "grant" for i in range(n)}
