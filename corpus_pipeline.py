@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.llm import decontamination, language_id, near_duplicates, pieces, secrets
-from quire.llm.common import read, stored
+from quire.llm.common import read
+from quire.session import stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

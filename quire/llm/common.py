@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.session import run_dir
 
 CHUNK_BYTES = 1 << 20
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -20,17 +19,6 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared work folder and read it back.
-
-    Later steps then read only the columns they need, and losing the executors
-    that computed the rows does not bring the computation back.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents, by checksum of the id, that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == HELD_OUT_FOLD, F.lit(False))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.common import stored
+from quire.session import stored
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:

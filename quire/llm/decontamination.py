@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.common import mix, read, row_chunks, stored, text_buffer
+from quire.llm.common import mix, read, row_chunks, text_buffer
+from quire.session import stored
 
 WINDOW = 8
 SHORTEST = 4  # words of the shortest question that is looked for

@@ -34,8 +34,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.common import mix, read, row_chunks, stored, text_buffer
+from quire.llm.common import mix, read, row_chunks, text_buffer
 from quire.llm.components import components
+from quire.session import stored
 
 WORDS = 5
 THRESHOLD = 75  # per cent

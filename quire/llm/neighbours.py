@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm.common import mix, read, stored
+from quire.llm.common import mix, read
+from quire.session import stored
 
 CURVES = 12
 DIRECTIONS, BITS = 6, 8
