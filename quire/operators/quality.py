@@ -12,17 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def check_rules(df: DataFrame, id_col: str, rules: Sequence[tuple[str, str, Column]]) -> DataFrame:
-    """One row (id, column_name, rule) per row and rule it breaks.
-
-    ``rules`` holds (column_name, rule_name, condition that must hold).
-    """
+def broken_rules(rules: Sequence[tuple[str, str, Column]]) -> Column:
+    """Array of (column_name, rule) that a row breaks; ``rules`` as for ``check_rules``."""
     hits = F.array(*[
         F.when(F.coalesce(cond, F.lit(True)) == F.lit(False),
                F.struct(F.lit(col).alias("column_name"), F.lit(name).alias("rule")))
         for col, name, cond in rules
     ])
-    return df.select(F.col(id_col).alias(id_col), F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("_h")).select(
+    return F.filter(hits, lambda h: h.isNotNull())
+
+
+def check_rules(df: DataFrame, id_col: str, rules: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """One row (id, column_name, rule) per row and rule it breaks.
+
+    ``rules`` holds (column_name, rule_name, condition that must hold).
+    """
+    return df.select(F.col(id_col).alias(id_col), F.explode(broken_rules(rules)).alias("_h")).select(
         id_col, "_h.column_name", "_h.rule")
 
 

@@ -338,19 +338,17 @@ def add_customer_column(new_rows: DataFrame, spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Add a nullable column to the stored customer table, then append ``new_rows`` carrying it.
 
-    The table is first written, evolved by ``add_column`` (existing rows read
-    NULL; adding it again changes nothing), then the new rows are appended
-    and the whole table is read back with the merged schema.
+    The customers are written once, as they are, and the new rows appended with
+    the wider schema; reading with that schema gives NULL for the older files
+    (adding a column that is there already changes nothing).
     """
-    out = out_dir or run_dir(spark, "add_customer_column")
-    path = f"{out}/customers"
+    path = f"{out_dir or run_dir(spark, 'add_customer_column')}/customers"
     base = Tables(spark, data_dir).shop_customers
+    schema = add_column(base, column, dtype).schema
     base.write.mode("overwrite").parquet(path)
-    evolved = add_column(add_column(spark.read.parquet(path), column, dtype), column, dtype)
-    evolved.write.mode("overwrite").parquet(f"{path}_v2")
-    rows = new_rows.select(*[F.col(c).cast(evolved.schema[c].dataType) for c in evolved.columns])
-    rows.write.mode("append").parquet(f"{path}_v2")
-    return spark.read.option("mergeSchema", "true").parquet(f"{path}_v2")
+    rows = new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema])
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 # ---------------------------------------------------------------- customers and their sales

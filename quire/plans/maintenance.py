@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators.quality import check_rules
+from quire.operators.quality import broken_rules
 from quire.session import run_dir
 from quire.sources.tables import BOOKSHOP_TABLES, RENTAL_AND_RIDE_TABLES, SCHEMAS, Tables, table_path
 from quire.sources.writers import load_tables
@@ -65,23 +65,17 @@ def bookshop_rules(t: Tables) -> dict[str, tuple[DataFrame, list]]:
 def validate_bookshop_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every row breaking a declared bookshop rule, as (table_name, row_id, rule).
 
-    All tables' violations are found in one scan each and written together as
-    the ``violations`` report (partitioned by table); then, per table,
-    ``clean/<table>`` and ``quarantine/<table>`` (the violating rows, once
-    each) are split from it.  Returns the report.
+    Each table is read and written once, as ``checked/<table>``: every row with
+    the rules it breaks, in the partition ``part=clean`` or ``part=quarantine``.
+    The report is read from the quarantined rows.
     """
-    t = Tables(spark, data_dir)
     out = out_dir or run_dir(spark, "validate_bookshop_rows")
-    tables = bookshop_rules(t)
-    found = [
-        check_rules(rows, "id", rules).select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), "rule")
-        for table, (rows, rules) in tables.items()
-    ]
-    reduce(DataFrame.unionByName, found).distinct().write.mode("overwrite").partitionBy("table_name").parquet(
-        f"{out}/violations")
-    report = spark.read.schema("row_id long, rule string, table_name string").parquet(f"{out}/violations")
-    for table, (rows, _) in tables.items():
-        bad = report.where(F.col("table_name") == table).select(F.col("row_id").alias("id")).distinct()
-        rows.join(bad, "id", "left_anti").write.mode("overwrite").parquet(f"{out}/clean/{table}")
-        rows.join(bad, "id", "left_semi").write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
-    return report.select("table_name", "row_id", "rule")
+    found = []
+    for table, (rows, rules) in bookshop_rules(Tables(spark, data_dir)).items():
+        broken = rows.withColumn("broken", broken_rules(rules))
+        checked = broken.withColumn("part", F.when(F.size("broken") > 0, "quarantine").otherwise("clean"))
+        checked.write.mode("overwrite").partitionBy("part").parquet(f"{out}/checked/{table}")
+        stored = spark.read.schema(checked.schema).parquet(f"{out}/checked/{table}")
+        found.append(stored.where(F.col("part") == "quarantine").select(
+            F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.inline("broken")))
+    return reduce(DataFrame.unionByName, found).select("table_name", "row_id", "rule").distinct()

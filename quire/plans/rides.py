@@ -212,7 +212,7 @@ def single_driver_passengers(spark: SparkSession, data_dir: str, since: dt.datet
     such event qualifies when any driver exists (the empty ALL is true).
     """
     t = Tables(spark, data_dir)
-    accepted = distinct_events(t.ride_events).where(
+    accepted = t.ride_events.where(  # resent copies change none of the comparisons below
         (F.col("created_at") >= wall_clock(since))
         & (normalised_name(F.col("event_name")) == "ride_accepted"))
     per = accepted.groupBy(F.col("passenger_id").alias("id")).agg(
@@ -260,14 +260,15 @@ WHERE driver_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM riders r WHERE r.id =
 def rider_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose passenger or driver id names no rider of the right role (NULL ids pass)."""
     t = Tables(spark, data_dir)
-    e = distinct_events(t.ride_events).select("ride_id", "created_at", "passenger_id", "driver_id")
-    passengers = t.riders.where(F.col("role") == "passenger").select(F.col("id").alias("passenger_id"))
-    drivers = t.riders.where(F.col("role") == "driver").select(F.col("id").alias("driver_id"))
-    bad_p = e.where(F.col("passenger_id").isNotNull()).join(passengers, "passenger_id", "left_anti").select(
-        "ride_id", "created_at", F.lit("passenger_id").alias("column_name"), F.col("passenger_id").alias("missing_id"))
-    bad_d = e.where(F.col("driver_id").isNotNull()).join(drivers, "driver_id", "left_anti").select(
-        "ride_id", "created_at", F.lit("driver_id").alias("column_name"), F.col("driver_id").alias("missing_id"))
-    return bad_p.unionByName(bad_d)
+
+    def key(column: str, role: str) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.col(column).alias("missing_id"), F.lit(role).alias("role"))
+
+    keys = distinct_events(t.ride_events).select(
+        "ride_id", "created_at", F.inline(F.array(key("passenger_id", "passenger"), key("driver_id", "driver"))))
+    known = t.riders.select(F.col("id").alias("missing_id"), "role").distinct()
+    return keys.where(F.col("missing_id").isNotNull()).join(known, ["missing_id", "role"], "left_anti").select(
+        "ride_id", "created_at", "column_name", "missing_id")
 
 
 DUPLICATE_NATIONAL_IDS_SQL = """
@@ -332,7 +333,7 @@ FROM r WHERE requested_at IS NOT NULL
 def ride_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested ride: minutes from request to acceptance and from acceptance to
     boarding (first event of each kind; NULL when the step never happened)."""
-    e = distinct_events(Tables(spark, data_dir).ride_events).withColumn("_name", normalised_name(F.col("event_name")))
+    e = Tables(spark, data_dir).ride_events.withColumn("_name", normalised_name(F.col("event_name")))
 
     def first(name: str) -> Column:
         return F.min(F.when(F.col("_name") == name, F.col("created_at"))).alias(name.removeprefix("ride_") + "_at")
@@ -402,7 +403,7 @@ def driver_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from quire.operators.ordered import with_previous
 
-    e = distinct_events(Tables(spark, data_dir).ride_events).withColumn("_name", normalised_name(F.col("event_name")))
+    e = Tables(spark, data_dir).ride_events.withColumn("_name", normalised_name(F.col("event_name")))
     acc = F.col("_name") == "ride_accepted"
     r = e.groupBy("ride_id").agg(
         F.min_by("driver_id", F.when(acc, F.col("created_at"))).alias("driver_id"),

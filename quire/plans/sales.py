@@ -655,8 +655,9 @@ WHERE saleid IN (SELECT id FROM book_sales) AND bookid IN (SELECT id FROM books)
 def clean_sale_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop repeated sale lines and set aside lines whose sale or book does not exist.
 
-    Writes ``clean`` and ``quarantine`` (with a reason) under ``out_dir`` and
-    returns the clean lines as stored.
+    Writes every line once under ``out_dir``: clean lines in the partition
+    ``reason=none``, orphans in the one named for what they lack.  Returns the
+    clean lines as stored.
     """
     t = Tables(spark, data_dir)
     out = out_dir or run_dir(spark, "clean_sale_items")
@@ -665,14 +666,12 @@ def clean_sale_items(spark: SparkSession, data_dir: str, out_dir: str | None = N
     books = t.books.select(F.col("id").alias("bookid"), F.lit(True).alias("_book"))
     checked = lines.join(sales, "saleid", "left").join(books, "bookid", "left").select(
         *[F.col(c) for c in ("id", "saleid", "bookid", "quantity", "price")],
-        F.when(F.col("_sale").isNull(), "orphan_sale").when(F.col("_book").isNull(), "orphan_book").alias("reason"),
+        F.when(F.col("_sale").isNull(), "orphan_sale").when(F.col("_book").isNull(), "orphan_book")
+        .otherwise("none").alias("reason"),
     )
-    checked.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/checked")
-    stored = spark.read.schema(checked.schema).parquet(f"{out}/checked")
-    clean = stored.where(F.col("reason").isNull()).drop("reason")
-    quarantine = stored.where(F.col("reason").isNotNull())
-    snapshot(quarantine, f"{out}/quarantine")
-    return snapshot(clean.select("id", "saleid", "bookid", "quantity", "price"), f"{out}/clean")
+    checked.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/lines")
+    stored = spark.read.schema(checked.schema).parquet(f"{out}/lines")
+    return stored.where(F.col("reason") == "none").drop("reason")
 
 
 PRICE_SALE_ITEMS_SQL = """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oracle import rows_of
 from quire.operators.changes import add_column, delete_where, update_where
 from quire.plans import customers, maintenance, sales
-from quire.sources.tables import read_table
+from quire.sources.tables import Tables, read_table
 
 
 def test_load_overwrite_and_skip(spark, tiny, tmp_path):
@@ -69,6 +69,8 @@ def test_validation_quarantines_violations(spark, tiny, tmp_path):
     out = str(tmp_path / "v")
     report = maintenance.validate_bookshop_rows(spark, tiny, out_dir=out)
     bad_lines = report.where(F.col("table_name") == "sale_items").select("row_id").distinct().count()
-    assert spark.read.parquet(f"{out}/quarantine/sale_items").count() == bad_lines
-    clean = spark.read.parquet(f"{out}/clean/sale_items")
+    checked = spark.read.parquet(f"{out}/checked/sale_items")
+    assert bad_lines > 0 and checked.where("part = 'quarantine'").count() == bad_lines
+    clean = checked.where("part = 'clean'")
+    assert clean.count() + bad_lines == Tables(spark, tiny).sale_items.select("id").distinct().count()
     assert clean.where(F.col("quantity").isNull() | (F.col("quantity") <= 0)).count() == 0
