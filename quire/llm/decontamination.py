@@ -3,12 +3,14 @@
 Texts become templates: numbers, names and units of measure turn into typed
 placeholders, and case and punctuation go.  Windows of template words are
 hashed and joined with the benchmark's.  Where a run of windows lines up with
-a question, the values behind the placeholders must map one to one: a question
-asked again with other numbers uses each new number wherever the old one stood.
+a question, each value behind the placeholders must have become one value: a
+question asked again with other numbers uses the new number wherever the old one
+stood.  Two old numbers may well have become the same new one.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -168,6 +170,31 @@ def _matches(shared):
     return run
 
 
+_AGREED = "doc_id long, item_id long, changed boolean, windows array<int>"
+
+
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each stretch in which every old value has its usual new value.
+
+    A value kept in some places and changed in others costs only the windows
+    with the rarer of the two.  A stretch that changes one value in two ways is
+    no question asked again, and has none.
+    """
+    for batch in batches:
+        changed, windows = [], []
+        for laid in batch.column("laid").to_pylist():
+            uses = Counter(pair for w in laid for pair in set(zip(w["old"], w["new"])))
+            usual = dict(sorted(uses, key=lambda pair: (uses[pair], pair[0] == pair[1], pair)))
+            edits = [old for old, new in uses if old != new]
+            alike = len(set(edits)) == len(edits)
+            changed.append(bool(edits))
+            windows.append(sorted({w["window"] for w in laid if all(usual[o] == n for o, n in zip(w["old"], w["new"]))})
+                           if alike else [])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("item_id"), pa.array(changed, pa.bool_()),
+             pa.array(windows, pa.list_(pa.int32()))], ["doc_id", "item_id", "changed", "windows"])
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
                   windows_per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
     """(doc_id, item_id, coverage, changed) for each benchmark question found in a document.
@@ -195,13 +222,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVER
     pairs = found.alias("d").join(asked.alias("q"), ["size", "hash"]).select(
         F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.place").alias("window"),
         (F.col("d.place") - F.col("q.place")).alias("shift"),
-        F.array_distinct(F.arrays_zip(F.col("q.slots").alias("old"), F.col("d.slots").alias("new"))).alias("slots"))
+        F.col("q.slots").alias("old"), F.col("d.slots").alias("new"))
     # one stretch of a document laid over a question: at most the question's windows
-    laid = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    olds, news = (F.size(F.array_distinct(F.col(f"slots.{side}"))) for side in ("old", "new"))
-    fair = laid.where((olds == F.size("slots")) & (news == F.size("slots"))).withColumn(
-        "changed", F.exists("slots", lambda s: s["old"] != s["new"]))
+    laid = pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("window", "old", "new")).alias("laid"))
+    fair = laid.select("doc_id", "item_id", "laid").mapInArrow(_agreeing, _AGREED)
     seen = fair.select("doc_id", "item_id", "changed", F.explode("windows").alias("window")).groupBy(
         "doc_id", "item_id").agg(F.countDistinct("window").alias("seen"), F.min("changed").alias("changed"))
     sizes = asked.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("windows"))

@@ -32,3 +32,14 @@ def test_changed_numbers_must_be_changed_alike(spark):
         assert got[1, 1].coverage == 1 and not got[1, 1].changed and got[2, 1].changed
     assert contamination(docs.where("false"), asked).count() == 0
     assert contamination(docs, asked.where("false")).count() == 0
+
+
+def test_values_may_meet_and_single_edits_cost_only_their_windows(spark):
+    # made-up variants of one invented question
+    met = QUESTION.replace("12", "5").replace("30", "5")  # three old numbers, one new
+    edited = QUESTION.replace("buys 12", "buys 13")
+    docs = spark.createDataFrame([(1, FILLER + met), (2, FILLER + edited)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    got = {r.doc_id: r for r in contamination(docs, asked).collect()}
+    assert got[1].coverage == 1 and got[1].changed
+    assert 0.6 < got[2].coverage < 1 and got[2].changed
