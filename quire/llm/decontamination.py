@@ -6,6 +6,10 @@ hashed and joined with the benchmark's.  Where a run of windows lines up with
 a question, each value behind the placeholders must have become one value: a
 question asked again with other numbers uses the new number wherever the old one
 stood.  Two old numbers may well have become the same new one.
+
+Short questions and those made of numbers have hardly any window to go by.  They
+are also looked for as they stand: all their words in a row, whatever the case
+and punctuation.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from quire.llm.common import mix, read, row_chunks, text_buffer
 from quire.session import stored
 
 WINDOW = 8
-SHORTEST = 4  # words of the shortest question that is looked for
+SHORTEST = 4  # words of the shortest question that becomes a template
 LEAST_LITERAL = 3  # words of a window that are not placeholders
 COVERAGE = 0.3  # of a question's windows that a document must hold
 WINDOWS_PER_PASS = 2_000_000  # of the benchmark, sent to every task at once
@@ -38,6 +42,7 @@ _rng = np.random.default_rng(11)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = _rng.integers(1, 2**62, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15 & ~7 | 5)
+_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _NUMBER, _NAME, _UNIT = np.array([3, 5, 9], np.uint64)
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -74,9 +79,7 @@ def _words(raw: np.ndarray, offsets: np.ndarray):
     lengths = ends - starts
     begin = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     inside = np.flatnonzero(word)
-    powers = np.full(int(lengths.max()), _STEP)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
+    powers = _powers(_STEP, int(lengths.max()))
     value = mix(np.add.reduceat(_BYTE[low[inside]] * powers[np.arange(len(inside)) - np.repeat(begin, lengths)], begin))
     number = digit[starts]
     capitals = np.add.reduceat(upper[inside].astype(np.int32), begin)
@@ -113,6 +116,22 @@ def _windows(template: np.ndarray, size: int) -> np.ndarray:
     return np.where(literal >= min(LEAST_LITERAL, size), mix(total) | np.uint64(1), np.uint64(0))
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    powers = np.full(count, base)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
+def _runs(value: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
+    """For each size, the hash of every run of that many words as they stand."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value * _powers(_STEP, len(value)), dtype=np.uint64)))
+    back = _powers(_BACK, len(value))
+    for size in sizes:
+        count = max(0, len(value) - size + 1)
+        yield mix((sums[size:] - sums[:count]) * back[:count] + np.uint64(size)) if count else sums[:0]
+
+
+#: ``size`` counts the words of a window; it is negative for a whole question as it stands.
 _FOUND = "id long, size int, hash long, place int, kinds array<long>, slots array<long>"
 
 
@@ -130,47 +149,65 @@ def _emit(ids: pa.Array, rows: np.ndarray, sizes: np.ndarray, hashes: np.ndarray
         ["id", "size", "hash", "place", "kinds", "slots"])
 
 
+def _emit_whole(ids: pa.Array, rows: np.ndarray, size: int, hashes: np.ndarray) -> pa.RecordBatch:
+    """One row per text and question that stands in it word for word."""
+    none, n = np.zeros(0, np.uint64), len(rows)
+    batch = _emit(ids, rows, np.zeros(n, int), hashes, np.zeros(n, int), np.zeros(n, int), none, none)
+    return batch.set_column(1, "size", pa.array(np.full(n, -size, np.int32)))
+
+
 def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         raw, offsets = text_buffer(batch.column("text"))
         template, value, _, bounds = _words(raw, offsets)
         for row, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
             size = min(WINDOW, hi - lo)
-            if size < SHORTEST:
-                continue
-            hashes = _windows(template[lo:hi], size)
+            hashes = _windows(template[lo:hi], size) if size >= SHORTEST else np.empty(0, np.uint64)
             at = np.flatnonzero(hashes)
-            yield _emit(batch.column("id"), np.full(len(at), row), np.full(len(at), size), hashes[at], at, at + lo,
-                        template, value)
+            if len(at):
+                yield _emit(batch.column("id"), np.full(len(at), row), np.full(len(at), size), hashes[at], at, at + lo,
+                            template, value)
+            if len(at) < 2 and hi > lo:
+                yield _emit_whole(batch.column("id"), np.array([row]), hi - lo, next(_runs(value[lo:hi], [hi - lo])))
 
 
 def _matches(shared):
     """Windows of the documents that the benchmark has too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = shared.value
-        marks = {n: np.zeros(1 << 22, bool) for n in wanted}
-        for n, hashes in wanted.items():
+        wanted = {n: hashes for n, hashes in shared.value.items() if n > 0}
+        whole = {-n: hashes for n, hashes in shared.value.items() if n < 0}
+        marks = {n: np.zeros(1 << 22, bool) for n in [*wanted, 0]}  # 0: questions of all lengths
+        for n, hashes in [*wanted.items(), *((0, hashes) for hashes in whole.values())]:
             marks[n][hashes >> np.uint64(42)] = True
+
+        def places(own: np.ndarray, marked: np.ndarray, hashes: np.ndarray, size: int, bounds: np.ndarray):
+            at = np.flatnonzero(marked[own >> np.uint64(42)])
+            at = at[np.isin(own[at], hashes)]
+            row = np.searchsorted(bounds, at, side="right") - 1
+            inside = at + size <= bounds[row + 1]  # not across two texts
+            return at[inside], row[inside]
+
         for batch in batches:
             raw, offsets = text_buffer(batch.column("text"))
             for lo, hi in row_chunks(offsets):
                 template, value, _, bounds = _words(raw[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
                 for n, hashes in wanted.items():
                     own = _windows(template, n)
-                    at = np.flatnonzero(marks[n][own >> np.uint64(42)])
-                    at = at[np.isin(own[at], hashes)]
-                    row = np.searchsorted(bounds, at, side="right") - 1
-                    whole = at + n <= bounds[row + 1]  # not across two texts
-                    at, row = at[whole], row[whole]
+                    at, row = places(own, marks[n], hashes, n, bounds)
                     if len(at):
                         yield _emit(batch.column("id"), row + lo, np.full(len(at), n), own[at], at - bounds[row], at,
                                     template, value)
+                for (n, hashes), own in zip(whole.items(), _runs(value, list(whole))):
+                    at, row = places(own, marks[0], hashes, n, bounds)
+                    if len(at):
+                        once = np.unique(np.stack((row.astype(np.uint64), own[at])), axis=1)
+                        yield _emit_whole(batch.column("id"), once[0].astype(int) + lo, n, once[1])
 
     return run
 
 
-_AGREED = "doc_id long, item_id long, changed boolean, windows array<int>"
+_AGREED = "doc_id long, item_id long, whole boolean, changed boolean, windows array<int>"
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +228,8 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows.append(sorted({w["window"] for w in laid if all(usual[o] == n for o, n in zip(w["old"], w["new"]))})
                            if alike else [])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("item_id"), pa.array(changed, pa.bool_()),
-             pa.array(windows, pa.list_(pa.int32()))], ["doc_id", "item_id", "changed", "windows"])
+            [*(batch.column(name) for name in ("doc_id", "item_id", "whole")), pa.array(changed, pa.bool_()),
+             pa.array(windows, pa.list_(pa.int32()))], ["doc_id", "item_id", "whole", "changed", "windows"])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
@@ -202,9 +239,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVER
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are unused.  ``coverage`` is the share of the question's windows found where
     the placeholders agree; ``changed`` tells that some values differ.  NULL and
-    empty texts, and questions of fewer than four words, match nothing; rows
-    with one id count as one document.  A benchmark of any size is matched in
-    passes of ``windows_per_pass`` windows.
+    empty texts match nothing; rows with one id count as one document.  A
+    question of one or two words is in every document that has these in a row.
+    A benchmark of any size is matched in passes of ``windows_per_pass`` windows.
     """
     asked = benchmark.where("text is not null and item_id is not null").select(
         F.col("item_id").cast("long").alias("id"), "text").distinct()
@@ -222,15 +259,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVER
     pairs = found.alias("d").join(asked.alias("q"), ["size", "hash"]).select(
         F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.place").alias("window"),
         (F.col("d.place") - F.col("q.place")).alias("shift"),
-        F.col("q.slots").alias("old"), F.col("d.slots").alias("new"))
+        F.col("q.slots").alias("old"), F.col("d.slots").alias("new"), (F.col("size") < 0).alias("whole"))
     # one stretch of a document laid over a question: at most the question's windows
-    laid = pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("window", "old", "new")).alias("laid"))
-    fair = laid.select("doc_id", "item_id", "laid").mapInArrow(_agreeing, _AGREED)
-    seen = fair.select("doc_id", "item_id", "changed", F.explode("windows").alias("window")).groupBy(
-        "doc_id", "item_id").agg(F.countDistinct("window").alias("seen"), F.min("changed").alias("changed"))
-    sizes = asked.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("windows"))
-    return seen.join(sizes, "item_id").select(
-        "doc_id", "item_id", (F.col("seen") / F.col("windows")).alias("coverage"), "changed").where(
+    laid = pairs.groupBy("doc_id", "item_id", "shift", "whole").agg(
+        F.collect_set(F.struct("window", "old", "new")).alias("laid"))
+    fair = laid.select("doc_id", "item_id", "whole", "laid").mapInArrow(_agreeing, _AGREED)
+    seen = fair.select("doc_id", "item_id", "whole", "changed", F.explode("windows").alias("window")).groupBy(
+        "doc_id", "item_id").agg(F.countDistinct(F.when(~F.col("whole"), F.col("window"))).alias("seen"),
+                                 F.max("whole").alias("whole"), F.min("changed").alias("changed"))
+    sizes = asked.groupBy(F.col("id").alias("item_id")).agg(
+        F.countDistinct(F.when(F.col("size") > 0, F.col("place"))).alias("windows"))
+    share = F.when(F.col("whole"), 1.0).otherwise(F.col("seen") / F.col("windows"))
+    return seen.join(sizes, "item_id").select("doc_id", "item_id", share.alias("coverage"), "changed").where(
         F.col("coverage") >= coverage)
 
 

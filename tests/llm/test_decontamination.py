@@ -43,3 +43,15 @@ def test_values_may_meet_and_single_edits_cost_only_their_windows(spark):
     got = {r.doc_id: r for r in contamination(docs, asked).collect()}
     assert got[1].coverage == 1 and got[1].changed
     assert 0.6 < got[2].coverage < 1 and got[2].changed
+
+
+def test_short_and_number_heavy_questions_are_found_as_they_stand(spark):
+    # made-up questions and texts around them
+    asked = ["Solve 3x + 5 = 20", "Define entropy.", "Which metal melts in the hand?", "1 2 4 8 16 32 64 128 256 512 next?"]
+    rows = [(i, f'{FILLER}, "{q}" {FILLER}') for i, q in enumerate(asked)]
+    rows += [(10, FILLER + "solve 3x + 5 = 21"), (11, "define"), (12, "entropy"), (13, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    for options in ({}, {"windows_per_pass": 2}):
+        got = {(r.doc_id, r.item_id): (r.coverage, r.changed) for r in contamination(docs, items, **options).collect()}
+        assert got == {(i, i): (1.0, False) for i in range(len(asked))}
