@@ -29,6 +29,7 @@ WINDOW = 8
 SHORTEST = 4  # words of the shortest question that becomes a template
 LEAST_LITERAL = 3  # words of a window that are not placeholders
 COVERAGE = 0.3  # of a question's windows that a document must hold
+IN_A_ROW = 43  # or so many of them in a row, 50 words, however long the question is
 WINDOWS_PER_PASS = 2_000_000  # of the benchmark, sent to every task at once
 
 #: Units of measure and of money that may follow a number.
@@ -132,7 +133,8 @@ def _runs(value: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
 
 
 #: ``size`` counts the words of a window; it is negative for a whole question as it stands.
-_FOUND = "id long, size int, hash long, place int, kinds array<long>, slots array<long>"
+#: ``nth`` numbers the windows that are emitted together, those of one question.
+_FOUND = "id long, size int, hash long, place int, nth int, kinds array<long>, slots array<long>"
 
 
 def _emit(ids: pa.Array, rows: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, places: np.ndarray,
@@ -145,8 +147,9 @@ def _emit(ids: pa.Array, rows: np.ndarray, sizes: np.ndarray, hashes: np.ndarray
         slots.append(value[where].view(np.int64))
     return pa.RecordBatch.from_arrays(
         [ids.take(pa.array(rows)), pa.array(sizes.astype(np.int32)), pa.array(hashes.view(np.int64)),
-         pa.array(places.astype(np.int32)), pa.array(kinds, pa.list_(pa.int64())), pa.array(slots, pa.list_(pa.int64()))],
-        ["id", "size", "hash", "place", "kinds", "slots"])
+         pa.array(places.astype(np.int32)), pa.array(np.arange(len(at), dtype=np.int32)),
+         pa.array(kinds, pa.list_(pa.int64())), pa.array(slots, pa.list_(pa.int64()))],
+        ["id", "size", "hash", "place", "nth", "kinds", "slots"])
 
 
 def _emit_whole(ids: pa.Array, rows: np.ndarray, size: int, hashes: np.ndarray) -> pa.RecordBatch:
@@ -207,39 +210,58 @@ def _matches(shared):
     return run
 
 
-_AGREED = "doc_id long, item_id long, whole boolean, changed boolean, windows array<int>"
+_AGREED = "doc_id long, item_id long, whole boolean, changed boolean, long boolean, windows array<int>"
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longest(numbers: set[int]) -> int:
+    """Length of the longest run of consecutive numbers."""
+    best = 0
+    for first in numbers:
+        if first - 1 not in numbers:
+            end = first
+            while end in numbers:
+                end += 1
+            best = max(best, end - first)
+    return best
+
+
+def _agreeing(in_a_row: int):
     """The windows of each stretch in which every old value has its usual new value.
 
     A value kept in some places and changed in others costs only the windows
     with the rarer of the two.  A stretch that changes one value in two ways is
-    no question asked again, and has none.
+    no question asked again, and has none unless it holds ``in_a_row``.
     """
-    for batch in batches:
-        changed, windows = [], []
-        for laid in batch.column("laid").to_pylist():
-            uses = Counter(pair for w in laid for pair in set(zip(w["old"], w["new"])))
-            usual = dict(sorted(uses, key=lambda pair: (uses[pair], pair[0] == pair[1], pair)))
-            edits = [old for old, new in uses if old != new]
-            alike = len(set(edits)) == len(edits)
-            changed.append(bool(edits))
-            windows.append(sorted({w["window"] for w in laid if all(usual[o] == n for o, n in zip(w["old"], w["new"]))})
-                           if alike else [])
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(name) for name in ("doc_id", "item_id", "whole")), pa.array(changed, pa.bool_()),
-             pa.array(windows, pa.list_(pa.int32()))], ["doc_id", "item_id", "whole", "changed", "windows"])
-
-
-def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changed, long, windows = [], [], []
+            for laid in batch.column("laid").to_pylist():
+                uses = Counter(pair for w in laid for pair in set(zip(w["old"], w["new"])))
+                usual = dict(sorted(uses, key=lambda pair: (uses[pair], pair[0] == pair[1], pair)))
+                edits = [old for old, new in uses if old != new]
+                agreeing = [w for w in laid if all(usual[o] == n for o, n in zip(w["old"], w["new"]))]
+                changed.append(bool(edits))
+                long.append(_longest({w["nth"] for w in agreeing}) >= in_a_row)
+                alike = len(set(edits)) == len(edits)
+                windows.append(sorted({w["window"] for w in agreeing}) if alike or long[-1] else [])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in ("doc_id", "item_id", "whole")), pa.array(changed, pa.bool_()),
+                 pa.array(long, pa.bool_()), pa.array(windows, pa.list_(pa.int32()))],
+                ["doc_id", "item_id", "whole", "changed", "long", "windows"])
+
+    return run
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, in_a_row: int = IN_A_ROW,
                   windows_per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
     """(doc_id, item_id, coverage, changed) for each benchmark question found in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are unused.  ``coverage`` is the share of the question's windows found where
-    the placeholders agree; ``changed`` tells that some values differ.  NULL and
-    empty texts match nothing; rows with one id count as one document.  A
+    the placeholders agree; it can be below the option of that name where
+    ``in_a_row`` windows in a row were found.  ``changed`` tells that some values
+    differ.  NULL and empty texts match nothing; rows with one id count as one document.  A
     question of one or two words is in every document that has these in a row.
     A benchmark of any size is matched in passes of ``windows_per_pass`` windows.
     """
@@ -257,21 +279,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVER
         found = hits if found is None else found.union(hits)
 
     pairs = found.alias("d").join(asked.alias("q"), ["size", "hash"]).select(
-        F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.place").alias("window"),
+        F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.place").alias("window"), "q.nth",
         (F.col("d.place") - F.col("q.place")).alias("shift"),
         F.col("q.slots").alias("old"), F.col("d.slots").alias("new"), (F.col("size") < 0).alias("whole"))
     # one stretch of a document laid over a question: at most the question's windows
     laid = pairs.groupBy("doc_id", "item_id", "shift", "whole").agg(
-        F.collect_set(F.struct("window", "old", "new")).alias("laid"))
-    fair = laid.select("doc_id", "item_id", "whole", "laid").mapInArrow(_agreeing, _AGREED)
-    seen = fair.select("doc_id", "item_id", "whole", "changed", F.explode("windows").alias("window")).groupBy(
+        F.collect_set(F.struct("window", "nth", "old", "new")).alias("laid"))
+    fair = laid.select("doc_id", "item_id", "whole", "laid").mapInArrow(_agreeing(in_a_row), _AGREED)
+    seen = fair.select("doc_id", "item_id", "whole", "changed", "long", F.explode("windows").alias("window")).groupBy(
         "doc_id", "item_id").agg(F.countDistinct(F.when(~F.col("whole"), F.col("window"))).alias("seen"),
-                                 F.max("whole").alias("whole"), F.min("changed").alias("changed"))
+                                 F.max("whole").alias("whole"), F.max("long").alias("long"),
+                                 F.min("changed").alias("changed"))
     sizes = asked.groupBy(F.col("id").alias("item_id")).agg(
         F.countDistinct(F.when(F.col("size") > 0, F.col("place"))).alias("windows"))
     share = F.when(F.col("whole"), 1.0).otherwise(F.col("seen") / F.col("windows"))
-    return seen.join(sizes, "item_id").select("doc_id", "item_id", share.alias("coverage"), "changed").where(
-        F.col("coverage") >= coverage)
+    return seen.join(sizes, "item_id").where((share >= coverage) | F.col("long")).select(
+        "doc_id", "item_id", share.alias("coverage"), "changed")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

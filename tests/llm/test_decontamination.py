@@ -55,3 +55,17 @@ def test_short_and_number_heavy_questions_are_found_as_they_stand(spark):
     for options in ({}, {"windows_per_pass": 2}):
         got = {(r.doc_id, r.item_id): (r.coverage, r.changed) for r in contamination(docs, items, **options).collect()}
         assert got == {(i, i): (1.0, False) for i in range(len(asked))}
+
+
+def test_a_long_part_of_a_longer_item_is_a_leak(spark):
+    # made-up passage of 1,000 different words with some numbers, and parts of it
+    words = [f"w{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}{chr(97 + i // 676)}" for i in range(1000)]
+    words[100:107] = "1 2 3 4 5 6 7".split()  # windows without enough words between others
+    edited = words[300:500]
+    edited[100] = "other"
+    parts = [words[80:330], edited, words[600:640]]
+    docs = spark.createDataFrame([(i, FILLER + " ".join(p)) for i, p in enumerate(parts)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    got = {r.doc_id: r.coverage for r in contamination(docs, asked).collect()}
+    assert set(got) == {0, 1} and max(got.values()) < 0.3
+    assert {r.doc_id for r in contamination(docs, asked, in_a_row=20).collect()} == {0, 1, 2}
