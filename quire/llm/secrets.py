@@ -104,8 +104,9 @@ def with_spans(docs: DataFrame, model: list[float], least_ratio: float = LEAST_R
                name: str = "secret_spans") -> DataFrame:
     """``docs`` with a column ``name``: (start, kind, end) of all secrets, by start, then kind.
 
-    ``kind`` numbers KINDS.  Runs that the models add never overlap a pattern's
-    span.  NULL and empty texts have no spans.  A column of that name is replaced.
+    ``kind`` numbers KINDS.  The models add a run unless the patterns' spans cover
+    all of it, so spans can overlap.  NULL and empty texts have no spans.  A column
+    of that name is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.array_sort(F.concat(_found(text, ASSIGN[0], 0, (2, ASSIGN[1])), _found(text, ACCESS, 1), _found(text, HEX, 2)))
@@ -115,8 +116,9 @@ def with_spans(docs: DataFrame, model: list[float], least_ratio: float = LEAST_R
     def random(span: Column) -> Column:
         token = F.substring(text, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
         ratio = F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
-        return (ratio >= least_ratio) & ~F.exists(
-            name, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+        covered = F.aggregate(  # how far the patterns' spans reach from the run's start without a gap
+            name, span["start"], lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at))
+        return (ratio >= least_ratio) & (covered < span["end"])
 
     return out.withColumn(name, F.array_sort(F.concat(name, F.filter(_found(text, RUN, 3), random))))
 
