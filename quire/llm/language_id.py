@@ -26,6 +26,7 @@ CELL_BITS, PROBES = 19, 3
 UNKNOWN = "und"
 LEAST_SCORE = 0.15  # below this, a text is in none of the known languages
 GRAMS = (3, 4)
+RUN_BYTES = 1 << 18  # text whose n-grams are held at once, some 60 bytes for each of its own
 
 _letters: list[np.ndarray] = []
 
@@ -34,11 +35,10 @@ def _lower() -> np.ndarray:
     """Lower-case code point of every letter, 0 for everything else."""
     if not _letters:
         table = np.zeros(sys.maxunicode + 1, np.uint32)
-        for block in (range(0x3000), range(0x3040, 0xD7A4), range(0xF900, 0xFFE0), range(0x10000, 0x1F000)):
-            for c in block:
-                if chr(c).isalpha():
-                    low = chr(c).lower()
-                    table[c] = ord(low) if len(low) == 1 else c
+        for c in range(0x40000):  # no letter has a code point beyond
+            if chr(c).isalpha():
+                low = chr(c).lower()
+                table[c] = ord(low) if len(low) == 1 else c
         _letters.append(table)
     return _letters[0]
 
@@ -49,7 +49,7 @@ def text_grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     An n-gram is a letter run inside a word or at its edge; case doesn't count.
     """
     raw, offsets = text_buffer(column)
-    for lo, hi in row_chunks(offsets):
+    for lo, hi in row_chunks(offsets, RUN_BYTES):
         part = raw[offsets[lo] : offsets[hi]]
         begins = np.concatenate(([0], np.cumsum((part & 0xC0) != 0x80)))[offsets[lo : hi + 1] - offsets[lo]]
         code = np.frombuffer(part.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)

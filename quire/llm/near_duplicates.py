@@ -40,7 +40,8 @@ from quire.session import stored
 
 WORDS = 5
 THRESHOLD = 75  # per cent
-POSTINGS_PER_RANGE = 2_000_000
+POSTINGS_PER_RANGE = 1_000_000
+POSTINGS_HELD = 400_000  # shingles that a task gathers before it sends them
 BLOCK = 4_000
 SAMPLE_DOCS = 20_000  # texts in which very common shingles are looked for
 SAMPLE_HITS = 10  # texts of the sample that make a shingle very common
@@ -367,7 +368,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, block: int = BL
     ranges = int((postings or 0) // postings_per_range) + 1
     common = docs.sparkSession.sparkContext.broadcast(_very_common(docs, rows))
 
-    packed = docs.mapInArrow(_post(ranges, postings_per_range // 2, common), _POSTINGS)
+    packed = docs.mapInArrow(_post(ranges, min(POSTINGS_HELD, postings_per_range), common), _POSTINGS)
     shared = packed.groupBy("range").applyInArrow(_shared(ranges), _SHARED)
     found = stored(shared.groupBy("bucket").applyInArrow(_candidates(threshold), _CANDIDATES), "shingle-candidates")
 

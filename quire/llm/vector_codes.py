@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from quire.llm.common import read
+from quire.session import stored
 
 PARTS, ENTRIES, ROUNDS = 16, 64, 2
 SCALE = 256  # steps between two whole numbers
@@ -168,7 +169,7 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code and error of every embedding, with the error of all rows that share its label."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
     books = learn(vectors)
-    coded = encode(vectors, books)
+    coded = stored(encode(vectors, books), "vector-codes")
     labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
     return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))

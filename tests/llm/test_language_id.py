@@ -23,6 +23,8 @@ def test_odd_texts(spark):
     got = [tuple(r) for r in identify(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()]
     assert [(a, b) for a, b, _ in got[:6]] == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (4, "en"), (None, "de")]
     assert len(got) == 7
+    rare = spark.createDataFrame([(1, chr(0x20000) * 4), (2, chr(0x3005))], "doc_id long, text string")  # letters, if unknown ones
+    assert "und" not in {r.lang_pred for r in identify(rare, model).collect()}
     nobody = learn(docs.where("false"))
     assert identify(docs.where("false"), nobody).count() == 0
     assert {r.lang_pred for r in identify(docs, nobody).collect()} == {"und"}
