@@ -14,7 +14,11 @@ in three distributed steps:
    broadcast.
 
 ``value_ranks`` builds RANK and DENSE_RANK on top of it from the table of
-distinct values, so a value held by a third of all rows is one row there.
+distinct values, so a value held by a third of all rows is one row there;
+``quantiles`` finds exact medians from it in the same way.
+
+``sliding`` needs only the last rows before a partition, so each one borrows
+them; ``section`` reads only the partitions that hold the rows asked for.
 
 NULL ordering keys sort last, ascending or descending.
 """
@@ -35,6 +39,10 @@ def _sort_cols(order: Order) -> list[Column]:
     return [F.col(n).asc_nulls_last() if a else F.col(n).desc_nulls_last() for n, a in order]
 
 
+def _backwards(order: Order) -> list[Column]:
+    return [F.col(n).desc_nulls_first() if a else F.col(n).asc_nulls_first() for n, a in order]
+
+
 def bucketed(df: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
     """The rows, stored, with ``_bucket``: all of one bucket sort before all of the next.
 
@@ -90,6 +98,74 @@ def row_numbers(df: DataFrame, order: Order, name: str = "row_number", **kw) ->
     return running(df, order, {name: F.lit(1)}, **kw)
 
 
+def _starts(stored_rows: DataFrame) -> DataFrame:
+    """(_bucket, _start, _size) of stored range partitions: the rows before each one and in it."""
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored_rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    return sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"), "_size")
+
+
+def sliding(df: DataFrame, order: Order, aggregates: dict[str, Column], rows: int,
+            partitions: int | None = None) -> DataFrame:
+    """Add each ``name: aggregate`` over a row and the ``rows - 1`` before it in the total ``order``.
+
+    A range partition borrows the last rows of those before it, from as many as
+    it takes where they hold fewer, and then runs an ordinary window by itself.
+    """
+    if rows < 1:
+        raise ValueError(f"a frame has at least one row, not {rows}")
+    own = bucketed(df, order, partitions)
+    starts = _starts(own)
+    last = F.row_number().over(Window.partitionBy("_bucket").orderBy(*_backwards(order)))
+    ends = own.withColumn("_back", last).where(F.col("_back") < rows).join(F.broadcast(starts), "_bucket").withColumn(
+        "_at", F.col("_start") + F.col("_size") - F.col("_back") + 1).drop("_bucket")
+    wanted = starts.where((F.col("_start") > 0) & F.lit(rows > 1)).select("_bucket", F.explode(F.sequence(
+        F.greatest(F.col("_start") - rows + 2, F.lit(1)), "_start")).alias("_at"))
+    borrowed = ends.join(wanted, "_at").select(*own.columns, F.lit(True).alias("_borrowed"))
+    frame = Window.partitionBy("_bucket").orderBy(*_sort_cols(order)).rowsBetween(1 - rows, Window.currentRow)
+    together = own.withColumn("_borrowed", F.lit(False)).unionByName(borrowed)
+    return together.select(*df.columns, "_borrowed", *[e.over(frame).alias(n) for n, e in aggregates.items()]).where(
+        ~F.col("_borrowed")).drop("_borrowed")
+
+
+def section(df: DataFrame, order: Order, offset: int, size: int, name: str = "position",
+            partitions: int | None = None) -> DataFrame:
+    """The ``size`` rows after the first ``offset`` of the total ``order``, with their 1-based position.
+
+    The row counts of the stored range partitions tell which ones hold these
+    rows.  The others are not read again, and no task gathers what is skipped.
+    """
+    own = bucketed(df, order, partitions)
+    starts = _starts(own).where((F.col("_start") < offset + size) & (F.col("_start") + F.col("_size") > offset))
+    held = {r["_bucket"]: r["_start"] for r in starts.collect()}  # one row for each partition with rows of the section
+    start = F.create_map(*[F.lit(x) for pair in (held or {-1: 0}).items() for x in pair])[F.col("_bucket")]
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*_sort_cols(order)))
+    return own.where(F.col("_bucket").isin(list(held))).select(
+        *df.columns, (place + start).cast("long").alias(name)).where(F.col(name).between(offset + 1, offset + size))
+
+
+def quantiles(counts: DataFrame, group: str, value: str, weight: str, parts: int = 4, **kw) -> DataFrame:
+    """Exact quantiles of each ``group``: (group, rows, q1, ..., q<parts - 1>), interpolated between neighbours.
+
+    ``counts`` has one row for each group and distinct ``value`` with its number
+    of rows in ``weight``.  One ordered scan over these finds the values at the
+    places asked for; no task holds all values of a group.
+    """
+    scanned = materialize(running(counts, [(group, True), (value, True)], {"_end": F.col(weight)}, **kw))
+    sizes = scanned.groupBy(group).agg(F.sum(weight).alias("rows"), F.min(F.col("_end") - F.col(weight)).alias("_start"))
+    end = F.col("_end") - F.col("_start")
+    picked, out = [], []
+    for k in range(1, parts):
+        exact = F.lit(k) * (F.col("rows") - 1)
+        low = F.floor(exact / parts)
+        for side, at in (("a", low), ("b", F.least(low + 1, F.col("rows") - 1))):
+            here = (at < end) & (at >= end - F.col(weight))
+            picked.append(F.max(F.when(here, F.col(value))).cast("double").alias(f"_{side}{k}"))
+        share = F.pmod(F.lit(k) * (F.col("rows") - 1), F.lit(parts)) / parts
+        out.append((F.col(f"_a{k}") + (F.col(f"_b{k}") - F.col(f"_a{k}")) * share).alias(f"q{k}"))
+    return scanned.join(sizes, group).groupBy(group, "rows").agg(*picked).select(group, "rows", *out)
+
+
 def rank_table(df: DataFrame, value: str, ascending: bool = False, partition_by: Sequence[str] = (),
                rank: str = "rank", dense_rank: str = "dense_rank", **kw) -> DataFrame:
     """RANK and DENSE_RANK per distinct (partition, value): the lookup ``value_ranks`` joins back.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import capitalised, join_present, list_items
-from quire.operators.ordered import running
+from quire.operators.ordered import running, section
 from quire.operators.series import dense_histogram
 from quire.plans.sales import distinct_lines
 from quire.sources.tables import Tables
@@ -217,6 +217,8 @@ def book_price_quartiles(spark: SparkSession, data_dir: str, buckets: int = 4) -
     return b.join(lv, "price").select("id", "price", "quartile")
 
 
+DEEP_PAGE = 100_000  # rows up to the end of a page that one task may number
+
 BOOK_CATALOGUE_PAGE_SQL = """
 SELECT position, id, title, price FROM (
   SELECT row_number() OVER (ORDER BY title, id) AS position, id, title, price FROM books)
@@ -227,10 +229,13 @@ WHERE position BETWEEN 40 AND 59
 def book_catalogue_page(spark: SparkSession, data_dir: str, offset: int = 39, size: int = 20) -> DataFrame:
     """One catalogue page ordered by title then id: ``size`` rows after skipping ``offset``.
 
-    A distributed top-(offset + size) selects the candidate rows; only those
-    are numbered.
+    Near the front, a distributed top-(offset + size) selects the candidate
+    rows and only those are numbered.  A deep page is read from the range
+    partitions that hold it.
     """
     b = Tables(spark, data_dir).books.select("id", "title", "price")
+    if offset + size > DEEP_PAGE:
+        return section(b, [("title", True), ("id", True)], offset, size).select("position", "id", "title", "price")
     head = b.orderBy("title", "id").limit(offset + size)
     w = Window.orderBy("title", "id")
     return head.select(F.row_number().over(w).cast("long").alias("position"), "id", "title", "price").where(

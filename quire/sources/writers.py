@@ -77,3 +77,13 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, by: str, schema: str) -> None:
+    """Replace those partitions of a table that ``df`` has rows for; the files of all others stay as they are.
+
+    ``schema`` gives the columns of the table, ``by`` last.  ``df`` must not read
+    from ``path`` itself.
+    """
+    rows = cast_to_schema(df, schema).hint("rebalance", by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quire.operators.ordered import bucketed, rank_table, row_numbers, running, value_ranks, with_previous
+from quire.operators.ordered import (
+    bucketed, quantiles, rank_table, row_numbers, running, section, sliding, value_ranks, with_previous,
+)
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +106,46 @@ def test_previous_row_matches_lag(spark, partitions):
     w = Window.partitionBy("g").orderBy("v", "id")
     want = df.select("id", F.lag("v").over(w).alias("prev_v"), F.lag("id").over(w).alias("prev_id"))
     assert sorted(got.select("id", "prev_v", "prev_id").collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("rows,partitions", [(1, 20), (7, 20), (500, 40), (5000, 40), (7, 1)])
+def test_sliding_frame_matches_window_over_short_partitions(numbers, rows, partitions):
+    order = [("k", False), ("id", True)]
+    got = sliding(numbers, order, {"s": F.sum("v"), "n": F.count(F.lit(1))}, rows, partitions)
+    w = Window.orderBy(F.col("k").desc_nulls_last(), "id").rowsBetween(1 - rows, 0)
+    want = numbers.select("*", F.sum("v").over(w).alias("s"), F.count(F.lit(1)).over(w).alias("n"))
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_a_frame_of_no_rows_is_refused(numbers):
+    with pytest.raises(ValueError):
+        sliding(numbers, [("id", True)], {"s": F.sum("v")}, 0)
+    assert sliding(numbers.where("false"), [("id", True)], {"s": F.sum("v")}, 3).count() == 0
+
+
+@pytest.mark.parametrize("offset,size", [(0, 5), (1490, 20), (2995, 20), (4000, 5), (0, 3000)])
+def test_sections_are_cut_from_the_whole_order(numbers, offset, size):
+    ids = [r.id for r in numbers.orderBy(F.col("k").asc_nulls_last(), "id").collect()]
+    got = section(numbers, [("k", True), ("id", True)], offset, size, partitions=25).orderBy("position").collect()
+    assert [(r.position, r.id) for r in got] == list(enumerate(ids, 1))[offset : offset + size]
+
+
+def test_a_section_reads_only_the_partitions_that_hold_it(numbers):
+    rows = section(numbers, [("k", True), ("id", True)], 1500, 3, partitions=25)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == 3 and "_bucket" in plan.split("Filter")[-1]
+
+
+def test_quantiles_are_exact(spark):
+    rng = random.Random(5)
+    values = {"a": [rng.randint(0, 30) for _ in range(1001)], "b": [7], "c": [1, 2], "d": [3] * 50 + [4]}
+    rows = [(g, v, vs.count(v)) for g, vs in values.items() for v in set(vs)]
+    got = quantiles(spark.createDataFrame(rows, "g string, v int, n long"), "g", "v", "n", partitions=9)
+    for r in got.collect():
+        ranked = sorted(values[r.g])
+        assert r["rows"] == len(ranked)
+        for k in (1, 2, 3):
+            low, rest = divmod(k * (len(ranked) - 1), 4)
+            high = ranked[min(low + 1, len(ranked) - 1)]
+            assert r[f"q{k}"] == pytest.approx(ranked[low] + (high - ranked[low]) * rest / 4)
+    assert got.count() == 4

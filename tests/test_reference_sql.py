@@ -9,7 +9,8 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["sales", "customers", "catalogue", "rentals", "rides", "maintenance", "buyers", "dispatch", "reporting"]
+MODULES = ["sales", "customers", "catalogue", "rentals", "rides", "maintenance", "buyers", "dispatch", "reporting",
+           "ledger", "service", "film_shop"]
 
 
 def _cases():
