@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,3 +87,30 @@ def replace_partitions(df: DataFrame, path: str, by: str, schema: str) -> None:
     """
     rows = cast_to_schema(df, schema).hint("rebalance", by)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
+def _band(column: Column, bounds: list, first: int = 0) -> Column:
+    """How many of the sorted ``bounds`` are at most ``column``, by halving; NULL counts as the largest."""
+    if not bounds:
+        return F.lit(first)
+    half = len(bounds) // 2
+    return F.when(column < bounds[half], _band(column, bounds[:half], first)).otherwise(
+        _band(column, bounds[half + 1 :], first + half + 1))
+
+
+def write_interleaved(df: DataFrame, cols: list[str], path: str, partitions: int | None = None, bits: int = 6) -> None:
+    """Lay rows out so that a filter on any one of ``cols`` skips most files, not only one on the first.
+
+    Every column is cut into 2 ** ``bits`` bands of about equally many rows, and
+    rows are ordered by the interleaved bits of their bands (a Z-order curve).
+    With n files, each holds a narrow range of every column, so a filter on one
+    of two columns reads about the square root of n of them.
+    """
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    found = df.agg(*[F.percentile_approx(c, shares, 10_000).alias(c) for c in cols]).first()
+    bands = {c: _band(F.col(c), sorted(set(found[c] or []))) for c in cols}
+    interleaved = sum((F.shiftleft(F.shiftright(f"_band_{c}", i).bitwiseAND(1).cast("long"), i * len(cols) + j)
+                       for i in range(bits) for j, c in enumerate(reversed(cols))), F.lit(0))
+    placed = df.withColumns({f"_band_{c}": band for c, band in bands.items()}).withColumn("_place", interleaved)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed.repartitionByRange(n, "_place", *cols).sortWithinPartitions("_place", *cols).select(*df.columns).write.parquet(path)

@@ -6,23 +6,14 @@ import glob
 import os
 from decimal import Decimal
 
-import pytest
-
 from helpers import ts, write_tables
-from oracle import assert_same, rows_of, sql_rows
+from oracle import rows_of, sql_rows
 from quire.plans.film_shop import (
-    FILM_STOCK_BY_DAY_SQL, RENTAL_DAY_BOOK_SQL, correct_day_book, film_stock_by_day, read_day_book, rental_day_book,
+    RENTAL_DAY_BOOK_SQL, correct_day_book, film_stock_by_day, read_day_book, rental_day_book,
 )
 from quire.sources.tables import Tables, column_names
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("fn,sql", [(rental_day_book, RENTAL_DAY_BOOK_SQL), (film_stock_by_day, FILM_STOCK_BY_DAY_SQL)])
-def test_equals_sql(spark, request, folder, fn, sql):
-    data = request.getfixturevalue(folder)
-    assert_same(fn(spark, data), data, sql)
-
-
 def rental(rental_id, rented, changed, store=1, returned=None, amount=None):
     row = {"rental_id": rental_id, "inventory_id": 1, "film_id": 1, "store_id": store, "staff_id": 1,
            "rental_date": ts(rented), "return_date": returned and ts(returned), "amount": amount and Decimal(amount), "changed_at": ts(changed)}

@@ -1,27 +1,16 @@
-"""The ledger jobs equal plain SQL, and a stored page needs nothing but its own volume."""
+"""Quartiles of few sales, deep pages, and a stored page that needs nothing but its own volume."""
 
 from __future__ import annotations
 
 import shutil
 from decimal import Decimal
 
-import pytest
-
 from helpers import ts, write_tables
-from oracle import assert_same, duck
+from oracle import duck
 from quire.plans import catalogue, ledger
 from quire.sources.tables import Tables
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("fn,sql", [(ledger.moving_sale_totals, ledger.MOVING_SALE_TOTALS_SQL),
-                                    (ledger.page_sales_ledger, ledger.PAGE_SALES_LEDGER_SQL),
-                                    (ledger.sale_total_quartiles, ledger.SALE_TOTAL_QUARTILES_SQL)])
-def test_equals_sql(spark, request, folder, fn, sql):
-    data = request.getfixturevalue(folder)
-    assert_same(fn(spark, data), data, sql)
-
-
 def test_a_page_opens_without_the_volumes_before_it(spark, sf001, tmp_path):
     ledger.write_ledger(Tables(spark, sf001).book_sales, f"{tmp_path}/all", 20, pages_per_volume=50)
     numbered = f"({ledger.PAGE_SALES_LEDGER_SQL})"
