@@ -14,34 +14,34 @@ text is ever built around a cycle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.session import materialize
 
 
-def jumps_needed(nodes: DataFrame) -> int:
-    """Rounds after which even a single chain through all nodes has reached its root."""
-    return math.ceil(math.log2(max(nodes.count(), 2))) + 1
+def reaching_root(nodes: DataFrame) -> DataFrame:
+    """(_id) of the nodes (_id, _parent) whose chain of parents ends at a root (NULL parent)."""
+    return _jump_to_roots(nodes)[0]
 
 
-def reaching_root(nodes: DataFrame) -> DataFrame:
-    """(_id) of the nodes (_id, _parent) whose chain of parents ends at a root (NULL parent).
+def _jump_to_roots(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """The nodes that reach a root, and the jumps that the deepest of them took.
 
-    What is still on its way after the jumps that the longest chain needs goes
-    round a cycle.
+    Every jump brings nodes to the root as long as any can still get there.  Once
+    none arrives, what is left goes round a cycle.
     """
-    state = materialize(nodes.select("_id", F.col("_parent").alias("_up")).distinct())
-    for _ in range(jumps_needed(nodes)):
+    state, jumps, before = materialize(nodes.select("_id", F.col("_parent").alias("_up")).distinct()), 0, 0
+    while True:
         todo = state.where(F.col("_up").isNotNull())
-        if todo.isEmpty():
+        left, arrived = state.agg(F.count("_up"), F.count_if(F.col("_up").isNull())).first()
+        if not left or arrived == before:
             break
+        jumps, before = jumps + 1, arrived
         up = state.select(F.col("_id").alias("_up"), F.col("_up").alias("_up2"))
         jumped = todo.join(up, "_up").select("_id", F.col("_up2").alias("_up")).distinct()
         state = materialize(state.where(F.col("_up").isNull()).unionByName(jumped))
-    return state.where(F.col("_up").isNull()).select("_id")
+    return state.where(F.col("_up").isNull()).select("_id"), jumps
 
 
 def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str, sep: str = " < ") -> DataFrame:
@@ -53,7 +53,8 @@ def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
     """
     every = materialize(df.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
                                   F.col(label_col).alias("_label")))
-    nodes = materialize(every.join(reaching_root(every).distinct(), "_id", "left_semi"))
+    rooted, jumps = _jump_to_roots(every)
+    nodes = materialize(every.join(rooted.distinct(), "_id", "left_semi"))
     labels = nodes.select(F.col("_id").alias("_parent"), F.col("_label").alias("_plabel"))
     # State per node: _up = furthest known ancestor (NULL once the root is reached),
     # _d = distance to it, _chain = labels from the parent up to it.
@@ -63,10 +64,8 @@ def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, label_col: str,
     children = nodes.where(F.col("_parent").isNotNull()).join(labels, "_parent").select(
         "_id", F.col("_parent").alias("_up"), F.lit(1).cast("long").alias("_d"), F.col("_plabel").alias("_chain"))
     state = materialize(roots.unionByName(children))
-    for _ in range(jumps_needed(nodes)):
+    for _ in range(jumps):
         todo = state.where(F.col("_up").isNotNull())
-        if todo.isEmpty():
-            break
         done = state.where(F.col("_up").isNull())
         up = state.select(F.col("_id").alias("_up"), F.col("_up").alias("_up2"), F.col("_d").alias("_d2"),
                           F.col("_chain").alias("_chain2"))

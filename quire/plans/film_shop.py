@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.dates import wall_clock
-from quire.plans.rentals import RENTAL_CURRENT_STATE_SQL, current_rentals, latest_per_key
+from quire.plans.rentals import RENTAL_CURRENT_STATE_SQL, current_rentals, id_range, latest_per_key
 from quire.session import run_dir, stored
 from quire.sources.tables import Tables, read_or_none
 from quire.sources.writers import replace_partitions
@@ -24,7 +24,6 @@ FROM ({RENTAL_CURRENT_STATE_SQL}) GROUP BY 1, 2
 RENTAL_FACTS = ("rental_id long, store_id long, day date, returned boolean, amount decimal(5,2), changed_at timestamp_ntz, "
                 "month string")
 DAY_BOOK = "store_id long, day date, rentals long, returned long, amount decimal(15,2), month string"
-RENTALS_PER_RANGE = 1_000_000
 
 
 def day_totals(rentals: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def day_totals(rentals: DataFrame) -> DataFrame:
 
 def _entered(changes: DataFrame, places: DataFrame | None) -> DataFrame:
     """(range, rental_id, month, known) for each month under which the rentals of ``changes`` were ever entered."""
-    found = changes.select(F.floor(F.col("rental_id") / RENTALS_PER_RANGE).alias("range"), "rental_id", "month")
+    found = changes.select(id_range(F.col("rental_id")).alias("range"), "rental_id", "month")
     if places is None:
         return found.withColumn("known", F.lit(False))
     earlier = places.join(found, ["range", "rental_id"], "left_semi").select(*found.columns)

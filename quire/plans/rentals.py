@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.dates import wall_clock
 from quire.operators.changes import update_where
 from quire.operators.ordered import row_numbers
-from quire.session import run_dir
-from quire.sources.tables import Tables, column_names, read_or_none
-from quire.sources.writers import snapshot
+from quire.session import run_dir, stored
+from quire.sources.tables import SCHEMAS, Tables, column_names, read_or_none
+from quire.sources.writers import replace_partitions, snapshot
 
 RENTAL_COLUMNS = column_names("rentals")
 DEFAULT_BEGIN = dt.datetime(2024, 6, 1)
@@ -49,29 +49,38 @@ WHERE rn = 1
 """
 
 
+RENTALS_PER_RANGE = 1_000_000
+
+
+def id_range(rental_id: Column) -> Column:
+    """Folder of a rental in the stored tables: rentals with neighbouring ids lie together."""
+    return F.floor(rental_id / RENTALS_PER_RANGE)
+
+
 def rental_current_state(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the rental change feed into the current rental table (one row per rental).
 
     ``table`` names the current table; its rows are merged with the feed and a
-    change older than a stored row is ignored.  Each run adds a complete new
-    version (a partition of ``<table>.versions``) and the newest one is current,
-    so a run that stops midway leaves the last one in force.  The first run
-    starts from a plain table at ``table``, where there is one.
+    change older than a stored row is ignored.  Rentals are stored by ranges of
+    their id, and only the ranges that the feed names are read and replaced.
+    The merged rows are computed and stored elsewhere first, so a run that fails
+    on the way leaves the table as it was.  A plain Parquet table is taken over
+    and laid out anew by the first run.
     """
-    t = Tables(spark, data_dir)
     path = table or f"{run_dir(spark, 'rental_current_state')}/rentals_current"
-    versions = f"{path}.versions"
-    stored, version = read_or_none(spark, versions), 0
-    if stored is None:
-        stored = read_or_none(spark, path)
+    changes = Tables(spark, data_dir).rentals.withColumn("id_range", id_range(F.col("rental_id")))
+    current = read_or_none(spark, path)
+    plain = current is not None and "id_range" not in current.columns
+    if plain:
+        current = current.withColumn("id_range", id_range(F.col("rental_id")))
+    elif current is not None:
+        current = current.join(changes.select("id_range").distinct(), "id_range", "left_semi")
+    merged = stored(upsert_latest(current, changes, "rental_id", "changed_at"), "rental_current_state")
+    if plain:
+        merged.write.mode("overwrite").partitionBy("id_range").parquet(path)
     else:
-        version = stored.agg(F.max("version")).first()[0] or 0
-        stored = stored.where(F.col("version") == version).select(*RENTAL_COLUMNS)
-    merged = upsert_latest(stored, t.rentals, "rental_id", "changed_at").select(*RENTAL_COLUMNS).withColumn(
-        "version", F.lit(version + 1))
-    merged.write.mode("append").partitionBy("version").parquet(versions)
-    current = spark.read.schema(merged.schema).parquet(versions).where(F.col("version") == version + 1)
-    return current.select(*RENTAL_COLUMNS)
+        replace_partitions(merged, path, "id_range", f"{SCHEMAS['rentals']}, id_range long")
+    return spark.read.schema(f"{SCHEMAS['rentals']}, id_range long").parquet(path).select(*RENTAL_COLUMNS)
 
 
 OVERDUE_AUDIT_SQL = """

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from quire.plans.catalogue import normalised_genres
 from quire.plans.customers import town_ids
 from quire.plans.rentals import RENTAL_CURRENT_STATE_SQL, current_rentals
-from quire.session import materialize, run_dir
-from quire.sources.tables import Tables, read_or_none
+from quire.session import materialize, run_dir, stored
+from quire.sources.tables import Tables
+from quire.sources.writers import replace_table
 
 # ---------------------------------------------------------------- sales fact table
 
@@ -55,18 +56,16 @@ def fact_lines(t: Tables) -> DataFrame:
 def sales_fact_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Build the shop's reporting table of dated sale lines, stored by month, and return it.
 
-    Lines left out are kept beside it (``reported`` is false) with a reason.
-    Each run adds a complete new version to ``table``, and the newest one is
-    in force, so a rerun replaces all rows and a run that stops midway none.
+    Lines left out are kept beside it, in ``<table>.left_out``, with a reason.  A
+    rerun replaces all rows.  They are computed and stored elsewhere first, so a
+    run that fails on the way leaves the table as it was.
     """
     path = table or f"{run_dir(spark, 'sales_fact_table')}/sales_fact"
-    stored = read_or_none(spark, path)
-    version = 1 + ((stored.agg(F.max("version")).first()[0] or 0) if stored is not None else 0)
-    rows = fact_lines(Tables(spark, data_dir)).withColumn("reported", F.col("reason").isNull()).withColumn(
-        "version", F.lit(version))
-    rows.hint("rebalance", "month").write.mode("append").partitionBy("version", "reported", "month").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).where((F.col("version") == version) & F.col("reported")).select(
-        *FACT_COLUMNS)
+    rows = stored(fact_lines(Tables(spark, data_dir)), "sales_fact_table")
+    reported = rows.where(F.col("reason").isNull()).select(*[c for c in FACT_COLUMNS if c != "month"], "month")
+    replace_table(reported, path, "month")
+    rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{path}.left_out")
+    return spark.read.schema(reported.schema).parquet(path).select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- genres and search

@@ -47,8 +47,10 @@ def validated(events: DataFrame, riders: DataFrame) -> DataFrame:
     e = e.withColumn("event_ordinal", event_ordinal(F.col("event_name")))
     passengers = riders.where(F.col("role") == "passenger").select(F.col("id").alias("passenger_id"),
                                                                   F.lit(True).alias("_p"))
-    drivers = riders.where(F.col("role") == "driver").select(F.col("id").alias("driver_id"), F.lit(True).alias("_d"))
-    j = e.join(passengers, "passenger_id", "left").join(drivers, "driver_id", "left")
+    drivers = riders.where(F.col("role") == "driver").select(F.col("id").alias("_driver"), F.lit(True).alias("_d"))
+    # Events without a driver are dealt out by ride, or they would all meet in one task of the join.
+    e = e.withColumn("_driver", F.coalesce("driver_id", -F.abs(F.hash("ride_id").cast("long")) - 1))
+    j = e.join(passengers, "passenger_id", "left").join(drivers, "_driver", "left")
     reason = (
         F.when(F.col("event_ordinal").isNull(), "unknown_event")
         .when(F.col("_p").isNull(), "unknown_passenger")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quire.sources.tables import read_or_none
+
 
 def cast_to_schema(df: DataFrame, schema: str | StructType) -> DataFrame:
     """Select the declared columns in declared order, each cast to its declared type."""
@@ -79,7 +81,7 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, by: str, schema: str) -> None:
+def replace_partitions(df: DataFrame, path: str, by: str, schema: str | StructType) -> None:
     """Replace those partitions of a table that ``df`` has rows for; the files of all others stay as they are.
 
     ``schema`` gives the columns of the table, ``by`` last.  ``df`` must not read
@@ -89,6 +91,18 @@ def replace_partitions(df: DataFrame, path: str, by: str, schema: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
+def replace_table(df: DataFrame, path: str, by: str) -> None:
+    """Replace a whole table stored by ``by``, its last column; stored partitions that ``df`` lacks are emptied.
+
+    ``df`` must not read from ``path`` itself, and ``by`` has few values, such as months.
+    """
+    before = read_or_none(df.sparkSession, path)
+    gone = [] if before is None else before.select(by).distinct().join(df.select(by).distinct(), by, "left_anti").collect()
+    replace_partitions(df, path, by, df.schema)
+    for row in gone:
+        df.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{by}={row[by]}")
+
+
 def _band(column: Column, bounds: list, first: int = 0) -> Column:
     """How many of the sorted ``bounds`` are at most ``column``, by halving; NULL counts as the largest."""
     if not bounds:

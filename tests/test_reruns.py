@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from helpers import ts, write_tables
 from quire.functions.numbers import clean_integer, int_div
 from quire.plans import customers, maintenance, rentals, rides, sales
@@ -41,6 +45,18 @@ def test_rental_batches_in_either_order(spark, tmp_path):
         for folder in order:
             state = rentals.rental_current_state(spark, folder, table=f"{tmp_path}/{name}")
         assert sorted((r.rental_id, r.changed_at.day) for r in state.collect()) == [(1, 5), (2, 3), (3, 4)]
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == 3  # a plain read gives each rental once
+
+
+def test_a_run_that_fails_leaves_the_current_rentals(spark, tmp_path, monkeypatch):
+    rows = [(i, 1, 1, 1, 1, 1, ts("2024-01-01"), None, None, None, ts("2024-01-01")) for i in (1, 2_000_000)]
+    folder, table = write_tables(spark, f"{tmp_path}/a", {"rentals": rows}), f"{tmp_path}/current"
+    rentals.rental_current_state(spark, folder, table=table)
+    monkeypatch.setattr(rentals, "upsert_latest", lambda current, changes, *keys: changes.withColumn(
+        "amount", F.raise_error(F.lit("stopped on the way")).cast("decimal(5,2)")))
+    with pytest.raises(PySparkException):
+        rentals.rental_current_state(spark, folder, table=table)
+    assert spark.read.parquet(table).count() == 2
 
 
 def test_the_year_before_a_month_end(spark, tmp_path):
@@ -54,8 +70,6 @@ def test_the_year_before_a_month_end(spark, tmp_path):
 
 
 def test_exact_integers(spark):
-    from pyspark.sql import functions as F
-
     texts = ["0.9999999999999999999", "0." + "9" * 40, "-1." + "0" * 35 + "1", "2.5e1", "12", "x"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(clean_integer(F.col("t"), -9)).collect()
     assert [r[0] for r in rows] == [0, 0, -2, 25, 12, -9]

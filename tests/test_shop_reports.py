@@ -65,13 +65,21 @@ def test_merging_twice_changes_only_the_count(spark, tmp_path):
 
 def test_fact_table_rerun_and_left_out_lines(spark, tmp_path):
     rows = {"shop_customers": [tuple((BASE | {"id": 1}).get(c) for c in column_names("shop_customers"))],
-            "book_sales": [(1, 1, ts("2024-01-01"), None, None), (2, 1, None, None, None), (3, 9, ts("2024-01-01"), None, None)],
-            "sale_items": [(i, sale, 7, 1, Decimal(5)) for i, sale in ((1, 1), (2, 2), (3, 3), (4, 8))]}
+            "book_sales": [(1, 1, ts("2024-01-01"), None, None), (2, 1, None, None, None), (3, 9, ts("2024-01-01"), None, None),
+                           (4, 1, ts("2024-02-01"), None, None)],
+            "books": [(6, None, "A", 1900, Decimal(3), None)],
+            "sale_items": [(i, sale, 7, 1, Decimal(5)) for i, sale in ((1, 1), (2, 2), (3, 3), (4, 8))] + [
+                (5, 1, 6, 2, None), (6, 4, 6, 1, None)]}
     folder, table = write_tables(spark, f"{tmp_path}/t", rows), f"{tmp_path}/fact"
     for _ in range(2):
-        assert reporting.sales_fact_table(spark, folder, table).count() == 0  # no such book
-    left = spark.read.parquet(table).where("version = 2").select("id", "reason").collect()
+        got = reporting.sales_fact_table(spark, folder, table)
+        assert sorted((r.id, r.month, r.value) for r in got.collect()) == [(5, "2024-01", 6), (6, "2024-02", 3)]
+        assert spark.read.parquet(table).count() == 2  # a plain read gives each row once
+    left = spark.read.parquet(f"{table}.left_out").select("id", "reason").collect()
     assert sorted(map(tuple, left)) == [(1, "unknown book"), (2, "undated sale"), (3, "unknown customer"), (4, "unknown sale")]
+    rows["sale_items"].pop()
+    reporting.sales_fact_table(spark, write_tables(spark, f"{tmp_path}/u", rows), table)
+    assert [r.id for r in spark.read.parquet(table).collect()] == [5]  # February has no lines any more
 
 
 def test_journal_without_days(spark, sf001):
