@@ -334,7 +334,7 @@ def authors_not_in_book_list(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     nulls = t.books.agg(F.count_if(F.col("authorid").isNull()).alias("_nulls"))
     return (
-        t.authors.join(t.books.select(F.col("authorid").alias("id")), "id", "left_anti")
+        t.authors.join(t.books.select(F.col("authorid").alias("id")).distinct(), "id", "left_anti")
         .crossJoin(F.broadcast(nulls)).where(F.col("_nulls") == 0)
         .select("id", "givenname", "familyname")
     )

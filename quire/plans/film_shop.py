@@ -135,3 +135,49 @@ def film_stock_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(daily, ["store_id", "day"], "left").select(
         "store_id", "day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rented", "returned")],
         F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("still_out"))
+
+
+# ---------------------------------------------------------------- late returns
+
+PRIOR = 20  # rentals that a group's wider average counts for in its own
+
+
+def late_rates(returned: DataFrame) -> DataFrame:
+    """(film_id, rate): how often each film came back late, from ``returned`` (film_id, allowed_days, late).
+
+    A film with few returns leans on films that may be kept for as many days,
+    and these on all films.
+    """
+    def count(*keys: str) -> DataFrame:
+        return returned.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if("late").alias("k"))
+
+    overall = returned.agg((F.count_if("late") / F.count(F.lit(1))).alias("overall"))
+    by_days = count("allowed_days").crossJoin(F.broadcast(overall)).select(
+        "allowed_days", ((F.col("k") + PRIOR * F.col("overall")) / (F.col("n") + PRIOR)).alias("expected"))
+    return count("film_id", "allowed_days").join(by_days, "allowed_days").select(
+        "film_id", ((F.col("k") + PRIOR * F.col("expected")) / (F.col("n") + PRIOR)).alias("rate"))
+
+
+def late_return_risk(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2024, 1, 1),
+                     out_dir: str | None = None) -> DataFrame:
+    """How likely each rental made from ``as_of`` on is to come back late, learned from what was known before.
+
+    ``out_dir`` gets the ``risks`` and a ``report``: the mean squared error over
+    the rentals that have come back, beside that of one constant risk for all.
+    """
+    t, out, now = Tables(spark, data_dir), out_dir or run_dir(spark, "late_return_risk"), wall_clock(as_of)
+    films = t.films.select("film_id", F.col("rental_duration").alias("allowed_days"))
+    late = F.col("return_date") > F.col("rental_date") + F.make_dt_interval(F.col("allowed_days"))
+    past = current_rentals(t.rentals.where(F.col("changed_at") < now)).where(F.col("return_date").isNotNull())
+    past = stored(past.join(films, "film_id").select("film_id", "allowed_days", late.alias("late")), "past-returns")
+    by_days = past.groupBy("allowed_days").agg(F.avg(F.col("late").cast("double")).alias("of_days"))
+    always = past.agg(F.coalesce(F.avg(F.col("late").cast("double")), F.lit(0.5)).alias("constant"))
+    new = current_rentals(t.rentals).where(F.col("rental_date") >= now).join(films, "film_id")
+    judged = new.join(late_rates(past), "film_id", "left").join(by_days, "allowed_days", "left").crossJoin(F.broadcast(always))
+    judged.select("rental_id", F.coalesce("rate", "of_days", "constant").alias("risk"), "constant",
+                  late.cast("int").alias("outcome")).write.parquet(f"{out}/risks")
+    risks = spark.read.parquet(f"{out}/risks")
+    risks.where(F.col("outcome").isNotNull()).agg(
+        F.count(F.lit(1)).alias("returned"), F.avg(F.pow(F.col("risk") - F.col("outcome"), F.lit(2))).alias("error"),
+        F.avg(F.pow(F.col("constant") - F.col("outcome"), F.lit(2))).alias("constant_error")).write.parquet(f"{out}/report")
+    return risks.select("rental_id", "risk")

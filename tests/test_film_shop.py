@@ -7,10 +7,11 @@ import os
 from decimal import Decimal
 
 from helpers import ts, write_tables
-from oracle import rows_of, sql_rows
+from oracle import duck, rows_of, sql_rows
 from quire.plans.film_shop import (
-    RENTAL_DAY_BOOK_SQL, correct_day_book, film_stock_by_day, read_day_book, rental_day_book,
+    RENTAL_DAY_BOOK_SQL, correct_day_book, film_stock_by_day, late_return_risk, read_day_book, rental_day_book,
 )
+from quire.plans.rentals import RENTAL_CURRENT_STATE_SQL
 from quire.sources.tables import Tables, column_names
 
 
@@ -57,3 +58,24 @@ def test_stock_of_a_film_returned_before_it_was_rented(spark, tmp_path):
 
 def test_day_book_without_rentals(spark, tmp_path):
     assert rental_day_book(spark, write_tables(spark, f"{tmp_path}/t", {})).count() == 0
+
+
+def test_late_return_risk_beats_a_constant(spark, sf001, tmp_path):
+    risks = late_return_risk(spark, sf001, out_dir=str(tmp_path)).collect()
+    new = duck(sf001).execute(f"SELECT rental_id FROM ({RENTAL_CURRENT_STATE_SQL}) JOIN films USING (film_id) "
+                              "WHERE rental_date >= TIMESTAMP '2024-01-01'").fetchall()
+    assert sorted((r.rental_id,) for r in risks) == sorted(new) and all(0 <= r.risk <= 1 for r in risks)
+    report = spark.read.parquet(f"{tmp_path}/report").first()
+    assert report.returned > 1000 and report.error < report.constant_error
+
+
+def test_risk_uses_nothing_from_later(spark, tmp_path):
+    film = [(1, "A", 90, 3, None, 1, "Drama"), (2, "B", 90, 3, None, 1, "Drama")]
+    old = [rental(i, "2023-05-01", "2023-05-20", returned="2023-05-20") for i in range(5)]  # all late
+    new = [rental(10, "2024-05-01", "2024-05-02", returned="2024-05-02"), rental(11, "2024-05-01", "2024-05-01")]
+    got = []
+    for i, rows in enumerate((old + new, old + new[1:] + [rental(10, "2024-05-01", "2024-05-30", returned="2024-05-30")], new)):
+        folder = write_tables(spark, f"{tmp_path}/t{i}", {"films": film, "rentals": rows})
+        got.append(sorted(map(tuple, late_return_risk(spark, folder).collect())))
+    assert got[0] == got[1] == [(10, 1.0), (11, 1.0)]
+    assert got[2] == [(10, 0.5), (11, 0.5)]  # nothing to learn from

@@ -6,9 +6,10 @@ import os
 
 import pytest
 
-from oracle import rows_of
+from oracle import assert_same, rows_of
 from quire.plans import rentals, rides
 from quire.sources.tables import read_table
+from quire.streaming import drivers
 from quire.streaming import rentals as stream_rentals
 from quire.streaming import rides as stream_rides
 from quire.streaming.sources import run_to_end, table_stream
@@ -90,3 +91,13 @@ def test_ride_outcomes_across_restart(spark, sf001, tmp_path, feeds):
     got = stream_rides.read_ride_outcomes(spark, f"{work}/sink")
     want = rides.outcomes(read_table(spark, sf001, "ride_events"))
     assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_driver_board_over_several_batches(spark, request, folder, tmp_path):
+    data, source, sink = request.getfixturevalue(folder), f"{tmp_path}/in", f"{tmp_path}/sink"
+    for part in read_table(spark, data, "ride_events").randomSplit([1.0] * 3, seed=5):  # late events come with every batch
+        part.coalesce(1).write.mode("append").parquet(source)
+        stream = table_stream(spark, source, "ride_events", files="*.parquet", max_files_per_trigger=1)
+        run_to_end(drivers.start_driver_board(stream, sink, f"{tmp_path}/checkpoint", compact_every=2))
+    assert_same(drivers.read_driver_board(spark, sink), data, drivers.STREAM_DRIVER_STATUS_SQL)
