@@ -35,14 +35,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.common import mix, read, row_chunks, text_buffer
-from quire.llm.components import components
+from quire.operators.components import components
 from quire.session import stored
 
 WORDS = 5
 THRESHOLD = 75  # per cent
 POSTINGS_PER_RANGE = 1_000_000
 POSTINGS_HELD = 400_000  # shingles that a task gathers before it sends them
-BLOCK = 4_000
+BLOCK = 2_000
+FEW_PAIRS = 8  # compared one by one before a document is compared with all others at once
 SAMPLE_DOCS = 20_000  # texts in which very common shingles are looked for
 SAMPLE_HITS = 10  # texts of the sample that make a shingle very common
 TOKEN_BITS = 48
@@ -278,53 +279,71 @@ def _candidates(threshold: int):
     return run
 
 
-def _verify(members: list[tuple[int, int, int, np.ndarray]], threshold: int) -> Iterator[tuple[int, int]]:
-    """Links that connect the members (class, n, prefix length, sorted keys) as all links would."""
-    parent = list(range(len(members)))
+def _runs(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The places begin, begin + 1, ... of each run, one run after the other."""
+    return np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
+
+
+class _Holders:
+    """Which of some key sets hold a key, to count what another set shares with each of them."""
 
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
+    def __init__(self, sets: list[np.ndarray]):
+        flat, self.count = np.concatenate(sets), len(sets)
+        order = np.argsort(flat, kind="stable")
+        self.keys, self.owners = flat[order], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+
+    def shared(self, keys: np.ndarray) -> np.ndarray:
+        begin, end = (np.searchsorted(self.keys, keys, side=side) for side in ("left", "right"))
+        total, lo = np.zeros(self.count, np.int64), 0
+        held = np.cumsum(end - begin)
+        while lo < len(keys):  # a bounded number of holders at a time
+            hi = max(lo + 1, int(np.searchsorted(held, (held[lo - 1] if lo else 0) + POSTINGS_HELD, side="right")))
+            total += np.bincount(self.owners[_runs(begin[lo:hi], (end - begin)[lo:hi])], minlength=self.count)
+            lo = hi
+        return total
 
-    sets: dict[int, set] = {}
 
-    def overlap(i: int, j: int) -> int:
-        for k in (i, j):
-            if k not in sets:
-                sets[k] = set(members[k][3].tolist())
-        return len(sets[i] & sets[j])
+def _verify(members: list[tuple[int, int, int, np.ndarray]], threshold: int) -> Iterator[tuple[int, int]]:
+    """Links that connect the members (class, n, prefix length, sorted keys) as all links would."""
+    names, keys = [m[0] for m in members], [m[3] for m in members]
+    sizes, label = np.array([m[1] for m in members], np.int64), np.arange(len(members))
+    every = None
 
     groups: dict[tuple, list[int]] = defaultdict(list)
-    for i, (_, n, p, keys) in enumerate(members):
-        groups[n, keys[:p].tobytes()].append(i)
-    holders: dict[int, list[int]] = defaultdict(list)
-    facts = []
-    for g, ((n, _), own) in enumerate(sorted(groups.items())):
-        _, _, p, keys = members[own[0]]
-        rest = min(len(members[i][3]) for i in own), max(len(members[i][3]) for i in own)
-        facts.append((n, keys[p - 1], rest[1] - p, own))
-        prefix = keys[:p].tolist()
-        found = [h for t in prefix for h in holders[t]]
-        for t in prefix:
-            holders[t].append(g)
-        pairs = [(g, p)] if len(own) > 1 else []
-        if found:
-            other, shared = np.unique(found, return_counts=True)
-            best = np.argsort(-shared, kind="stable")
-            pairs += zip(other[best].tolist(), shared[best].tolist())
-        for h, shared in pairs:
-            m, last, left, theirs = facts[h]
-            if m * 100 < threshold * n:
-                continue
-            most = shared + (rest[1] - p if keys[p - 1] <= last else left)
-            if most * (100 + threshold) < threshold * (n + m):
-                continue
-            for i in own:
-                for j in theirs:
-                    if (a := root(i)) != (b := root(j)) and overlap(i, j) * (100 + threshold) >= threshold * (n + m):
-                        parent[a] = b
-                        yield members[i][0], members[j][0]
+    for i, (_, n, p, own) in enumerate(members):
+        groups[n, own[:p].tobytes()].append(i)
+    ranked = [own for _, own in sorted(groups.items())]
+    leaders = [members[own[0]] for own in ranked]
+    n = np.array([m[1] for m in leaders], np.int64)
+    prefixes = [m[3][: m[2]] for m in leaders]
+    last = np.array([p[-1] for p in prefixes])
+    left = np.array([max(len(keys[i]) for i in own) for own in ranked]) - [len(p) for p in prefixes]
+    inside, count = np.concatenate(ranked), np.array([len(own) for own in ranked])
+    begin, holders = np.cumsum(count) - count, _Holders(prefixes)
+
+    for g, own in enumerate(ranked):
+        shared = holders.shared(prefixes[g])
+        shared[g if len(own) == 1 else g + 1 :] = 0
+        most = shared + np.where(last[g] <= last, left[g], left)
+        near = np.flatnonzero((shared > 0) & (n * 100 >= threshold * n[g]) & (most * (100 + threshold) >= threshold * (n + n[g])))
+        near = near[np.argsort(-shared[near], kind="stable")]
+        others = inside[_runs(begin[near], count[near])]
+        for i in own:
+            tried = 0
+            while len(others_left := others[label[others] != label[i]][tried:]):
+                if tried < FEW_PAIRS:
+                    found, tried = others_left[:1], tried + 1
+                    overlap = len(np.intersect1d(keys[i], keys[found[0]], assume_unique=True))
+                else:
+                    every = every or _Holders(keys)
+                    found, overlap = others_left, every.shared(keys[i])[others_left]
+                for j in found[overlap * (100 + threshold) >= threshold * (sizes[i] + sizes[found])].tolist():
+                    if label[i] != label[j]:
+                        label[label == label[j]] = label[i]
+                        tried = 0
+                        yield names[i], names[j]
+                if len(found) == len(others_left):
+                    break
 
 
 def _links(threshold: int):
