@@ -87,9 +87,14 @@ class Lexicon:
                 automaton.add_word(stem, (len(stem), weight))
             automaton.make_automaton()
             self._automaton = automaton
-        found = [(end - size + 1, end, weight) for end, (size, weight) in self._automaton.iter(folded)]
-        safe = [(a, b) for a, b, weight in found if not weight]
-        return [(a, w) for a, b, w in found if w and not any(c <= a and b <= d for c, d in safe)]
+        found = sorted((end - size + 1, weight, end) for end, (size, weight) in self._automaton.iter(folded))
+        kept, safe = [], -1  # the furthest end of the exceptions begun so far; they weigh nothing and come first
+        for start, weight, end in found:
+            if not weight:
+                safe = max(safe, end)
+            elif end > safe:
+                kept.append((start, weight))
+        return kept
 
     def features(self, text: str | None) -> tuple[float, float]:
         """Logarithms of the summed weights, and of their sum for each thousand characters."""
@@ -146,8 +151,9 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
     """Learn from up to ``sample`` rows of ``labels`` (doc_id, toxic 0 or 1), chosen by a hash of the id.
 
-    Rows with a NULL id or label teach nothing; without toxic and clean rows
-    the lexicon is empty and every score is even.
+    Rows with a NULL id or label teach nothing.  Without both toxic and clean rows
+    the lexicon is empty and every text gets the share of toxic rows, drawn towards
+    a quarter by two rows' weight: low for clean rows alone or none at all.
     """
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
@@ -155,7 +161,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
     texts = texts.dropDuplicates(["text", "toxic"])  # copies of one toxic text would make its rare words look toxic
     size = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
     if len(size) < 2:
-        return Lexicon({})
+        share = (size.get(1, 0) + 0.5) / (sum(size.values()) + 2)
+        return Lexicon({}, curve=(float(np.log(share / (1 - share))), 0.0, 0.0))
     split = {side: F.sum(F.when(F.col("toxic") == side, F.col("hits")).otherwise(0)) for side in (0, 1)}
     words = texts.select("text", "toxic").mapInArrow(_words, "toxic int, word string, hits long").groupBy("word").agg(
         split[0].alias("clean"), split[1].alias("toxic"))
