@@ -15,6 +15,7 @@ from quire.llm.common import read
 
 SHARDS = 40
 BUCKET_BYTES = 16 << 20
+MOST_TASKS = 20_000  # that the buckets are spread over
 ROW_BYTES = 16  # counted for a row besides its text
 
 
@@ -25,8 +26,10 @@ def text_size() -> Column:
 def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 1, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` (with doc_id, text and any other columns) as a struct ``row``, with ``shard`` and ``slot``.
 
-    Slots count from 0 without gaps in each shard.  Ids should be distinct: rows
-    that repeat an id share a bucket, and rows without one are dealt by text.
+    Slots count from 0 without gaps in each shard.  One seed gives the same shards
+    however the rows are stored.  Ids should be distinct: rows that repeat an id
+    share a bucket, and rows without one are dealt by text.  NULL and empty texts
+    are rows like others.
     """
     total = docs.agg(F.sum(text_size())).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
@@ -35,9 +38,13 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 1, bucket
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = docs.select(bucket).groupBy("bucket").count().select(  # 16 bytes for each bucket of the corpus
         "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    scattered = docs.select(bucket, F.struct(*docs.columns).alias("row"))
-    mixed = scattered.groupBy("bucket").agg(F.shuffle(F.collect_list("row"), seed).alias("rows"))
-    placed = mixed.join(F.broadcast(offsets), "bucket").select("offset", F.posexplode("rows").alias("place", "row"))
+    scattered = docs.select(bucket, F.struct(F.xxhash64("doc_id", "text").alias("order"), F.struct(*docs.columns).alias("row")).alias("r"))
+    # Spark's seeded shuffle also depends on the partition and on the rows before, so both are fixed here.
+    grouped = scattered.repartition(min(buckets, MOST_TASKS), "bucket").groupBy("bucket").agg(
+        F.collect_list("r").alias("rows")).sortWithinPartitions("bucket")
+    in_order = F.array_sort("rows", lambda a, b: F.when(a["order"] < b["order"], -1).when(a["order"] > b["order"], 1).otherwise(0))
+    mixed = grouped.select("bucket", F.shuffle(in_order, seed).alias("rows"))
+    placed = mixed.join(offsets, "bucket").select("offset", F.posexplode("rows").alias("place", "r")).select("offset", "place", "r.row")
     place = F.col("offset") + F.col("place")
     return placed.select("row", (place % shards).cast("int").alias("shard"), F.floor(place / shards).alias("slot"))
 

@@ -27,3 +27,11 @@ def test_many_buckets_odd_rows_and_files(spark, tmp_path):
     assert shuffled_shards(docs.where("false")).count() == 0
     write_shards(docs.drop("slot"), f"{tmp_path}/out", shards=3)
     assert spark.read.parquet(f"{tmp_path}/out").groupBy("shard").count().count() == 3
+
+
+def test_a_seed_gives_the_same_shards_however_the_rows_are_stored(spark):
+    docs = spark.range(500).selectExpr("id AS doc_id", "repeat(cast(id AS string), 40) AS text")
+    layouts = [docs.coalesce(1), docs.repartition(7), docs.orderBy("text").repartition(3, "text")]
+    placed = [{r.row.doc_id: (r.shard, r.slot) for r in shuffled_shards(d, bucket_bytes=8000).collect()} for d in layouts]
+    assert placed[0] == placed[1] == placed[2]
+    assert placed[0] != {r.row.doc_id: (r.shard, r.slot) for r in shuffled_shards(docs, seed=2, bucket_bytes=8000).collect()}
