@@ -23,6 +23,9 @@ HEX = r"[0-9a-f]{16,}"
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
 WORD = r"[A-Za-z0-9+/_=-]{6,}"
 KINDS = ("assign", "access", "hex", "random")
+#: Some thousand characters up to a place that lies inside no match of the patterns above: a sign that none of
+#: them allows, or a space between two words.  Long texts are worked on in such pieces.
+PIECE = r"""(?s).{1,4000}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<=[A-Za-z0-9])\x20(?=[A-Za-z0-9])|\z)"""
 
 SAMPLE_DOCS = 20_000  # documents that the models learn from
 LEAST_RATIO = 14.0  # natural log: random must be a million times likelier
@@ -100,6 +103,33 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCS) -> list[float]:
     return [a - b for a, b in zip(logs[1], logs[0])]
 
 
+def _pieces(model: list[float], least_ratio: float) -> Column:
+    """``text`` in pieces: (text, spans), with the spans of each by start, then kind, counted from its own start."""
+    table = F.lit(model)
+
+    def patterns(text: Column) -> Column:
+        base = F.concat(_found(text, ASSIGN[0], 0, (2, ASSIGN[1])), _found(text, ACCESS, 1), _found(text, HEX, 2))
+        return F.struct(text.alias("text"), F.array_sort(base).alias("base"))
+
+    def models(piece: Column) -> Column:
+        def random(span: Column) -> Column:
+            ratio = F.aggregate(_steps(_cut(piece["text"], span["start"], span["end"])), F.lit(0.0),
+                                lambda total, step: total + F.get(table, step))
+            covered = F.aggregate(  # how far the patterns' spans reach from the run's start without a gap
+                piece["base"], span["start"], lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at))
+            return (covered < span["end"]) & (ratio >= least_ratio)
+
+        runs = F.filter(_found(piece["text"], RUN, 3), random)
+        return F.struct(piece["text"].alias("text"), F.array_sort(F.concat(piece["base"], runs)).alias("spans"))
+
+    whole = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PIECE), F.lit(0))
+    return F.transform(F.transform(whole, patterns), models)
+
+
+def _cut(text: Column, start: Column, end: Column) -> Column:
+    return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+
 def with_spans(docs: DataFrame, model: list[float], least_ratio: float = LEAST_RATIO,
                name: str = "secret_spans") -> DataFrame:
     """``docs`` with a column ``name``: (start, kind, end) of all secrets, by start, then kind.
@@ -108,38 +138,36 @@ def with_spans(docs: DataFrame, model: list[float], least_ratio: float = LEAST_R
     all of it, so spans can overlap.  NULL and empty texts have no spans.  A column
     of that name is replaced.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    base = F.array_sort(F.concat(_found(text, ASSIGN[0], 0, (2, ASSIGN[1])), _found(text, ACCESS, 1), _found(text, HEX, 2)))
-    out = docs.withColumn(name, base)
-    table = F.lit(model)
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+
+    def place(state: Column, piece: Column) -> Column:
+        moved = F.transform(piece["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + state["at"]).alias("end")))
+        return F.struct((state["at"] + F.length(piece["text"])).alias("at"),
+                        F.when(F.size(moved) > 0, F.concat(state["spans"], F.array(moved))).otherwise(state["spans"]).alias("spans"))
 
-    def random(span: Column) -> Column:
-        token = F.substring(text, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
-        ratio = F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
-        covered = F.aggregate(  # how far the patterns' spans reach from the run's start without a gap
-            name, span["start"], lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at))
-        return (ratio >= least_ratio) & (covered < span["end"])
+    return docs.withColumn(name, F.aggregate(_pieces(model, least_ratio), start, place, lambda s: F.flatten(s["spans"])))
 
-    return out.withColumn(name, F.array_sort(F.concat(name, F.filter(_found(text, RUN, 3), random))))
 
+def redact(docs: DataFrame, mark: str = "<secret>", least_ratio: float = LEAST_RATIO) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; rows and other columns stay.
 
-def redact(docs: DataFrame, mark: str = "<secret>", **options) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; rows and other columns stay."""
-    name = "_".join(["spans", *docs.columns])  # clashes with no column
-    spans = with_spans(docs, learn(docs), name=name, **options)
-    text, start = F.col("text"), F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+    NULL texts stay NULL and empty ones empty.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        fresh = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["done"], gap, F.lit(mark))).otherwise(state["done"]).alias("done"))
+    def clean(piece: Column) -> Column:
+        def cut(state: Column, span: Column) -> Column:
+            fresh = span["start"] >= state["at"]
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(fresh, F.concat(
+                state["done"], _cut(piece["text"], state["at"], span["start"]), F.lit(mark))).otherwise(state["done"]).alias("done"))
 
-    def rest(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
+        left = F.aggregate(piece["spans"], start, cut, lambda s: F.concat(
+            s["done"], _cut(piece["text"], s["at"], F.length(piece["text"]))))
+        return F.when(F.size(piece["spans"]) > 0, left).otherwise(piece["text"])
 
-    clean = F.when(F.size(name) > 0, F.aggregate(name, start, cut, rest)).otherwise(text)
-    return spans.withColumn("text", clean).select(*docs.columns)
+    whole = F.array_join(F.transform(_pieces(learn(docs), least_ratio), clean), "")
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), whole))
 
 
 def _listed(spans: Column) -> Column:
