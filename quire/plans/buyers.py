@@ -17,7 +17,7 @@ from quire.sources.tables import Tables
 from quire.sources.writers import snapshot
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
-NEIGHBOURS = 20  # books looked at beside each book a customer owns
+EVIDENCE = 3  # standard deviations by which two books must share more sales than chance would give them
 CAUTION = 100  # sales added to a book's own, so that few sales make weak evidence
 
 # ---------------------------------------------------------------- books bought together
@@ -33,8 +33,8 @@ FROM r JOIN books b ON b.id = other_bookid WHERE rank <= 5
 """
 
 
-def bought_together(lines: DataFrame, k: int) -> DataFrame:
-    """(bookid, rank, other_bookid, together): each book's ``k`` most frequent companions.
+def bought_together(lines: DataFrame) -> DataFrame:
+    """(bookid, other_bookid, together): every pair of books with the number of sales that hold both, either way round.
 
     ``lines`` holds distinct (saleid, bookid).  Each pair is counted once, in
     id order, and turned round after the count.
@@ -42,11 +42,9 @@ def bought_together(lines: DataFrame, k: int) -> DataFrame:
     others = lines.select("saleid", F.col("bookid").alias("other_bookid"))
     pairs = lines.join(others, "saleid").where("bookid < other_bookid").groupBy("bookid", "other_bookid").agg(
         F.count(F.lit(1)).alias("together"))
-    both = pairs.select(F.inline(F.array(
+    return pairs.select(F.inline(F.array(
         F.struct("bookid", "other_bookid", "together"),
         F.struct(F.col("other_bookid").alias("bookid"), F.col("bookid").alias("other_bookid"), "together"))))
-    order = Window.partitionBy("bookid").orderBy(F.desc("together"), "other_bookid")
-    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def also_bought_books(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -56,7 +54,9 @@ def also_bought_books(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     lines = lines.join(t.book_sales.select(F.col("id").alias("saleid")), "saleid", "left_semi").join(
         t.books.select(F.col("id").alias("bookid")), "bookid", "left_semi")
     titles = t.books.select(F.col("id").alias("other_bookid"), "title")
-    return bought_together(lines, k).join(titles, "other_bookid").select(
+    order = Window.partitionBy("bookid").orderBy(F.desc("together"), "other_bookid")
+    first = bought_together(lines).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return first.join(titles, "other_bookid").select(
         "bookid", "rank", "other_bookid", "title", "together")
 
 
@@ -74,6 +74,8 @@ def purchases(t: Tables) -> DataFrame:
 def _listed_books(past: DataFrame, owned: DataFrame, books: DataFrame, k: int) -> DataFrame:
     """Score candidates per customer: companions of owned books, and popular books to fill the list.
 
+    Every book that shares clearly more sales with an owned one than chance
+    explains adds to a score; what popularity explains is in the popular list.
     The popular list reaches ``k`` places beyond the number of books a
     customer owns, so ``k`` unowned ones are always among them, and the
     candidates grow with the purchases instead of customers times books.
@@ -87,8 +89,13 @@ def _listed_books(past: DataFrame, owned: DataFrame, books: DataFrame, k: int) -
 
     lines = past.select("saleid", "bookid")
     sales = lines.groupBy("bookid").agg(F.count(F.lit(1)).alias("sales"))
-    near = bought_together(lines, NEIGHBOURS).join(sales, "bookid").select(
-        "bookid", "other_bookid", (F.col("together") / (F.col("sales") + CAUTION)).alias("pull"))
+    all_sales = lines.agg(F.count_distinct("saleid").alias("all_sales"))
+    near = bought_together(lines).join(sales, "bookid").join(
+        sales.select(F.col("bookid").alias("other_bookid"), F.col("sales").alias("other_sales")), "other_bookid")
+    chance = F.col("sales") * F.col("other_sales") / F.col("all_sales")
+    near = near.crossJoin(F.broadcast(all_sales)).withColumn("beyond", F.col("together") - chance).where(
+        F.col("beyond") >= 1 + EVIDENCE * F.sqrt(chance)).select(
+        "bookid", "other_bookid", (F.col("beyond") / (F.col("sales") + CAUTION)).alias("pull"))
     pulled = owned.join(near, "bookid").select("customerid", F.col("other_bookid").alias("bookid"), "pull")
 
     size = per_customer.agg(F.count(F.lit(1)).alias("customers"))

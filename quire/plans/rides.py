@@ -36,14 +36,29 @@ def event_ordinal(name: Column) -> Column:
     return F.when(pos > 0, pos.cast("int"))
 
 
+EVENT_KEY = ["ride_id", "created_at"]  # identifies an event
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Events with resent copies removed; ``(ride_id, created_at)`` identifies an event."""
-    return events.dropDuplicates(["ride_id", "created_at"])
+    """Events with resent copies removed."""
+    return events.dropDuplicates(EVENT_KEY)
+
+
+def unlogged(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Events that the log does not hold yet; a NULL in the key equals another."""
+    held = log.select(*[F.col(c).alias(f"_{c}") for c in EVENT_KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EVENT_KEY]
+    return events.join(held, same, "left_anti")
 
 
 def validated(events: DataFrame, riders: DataFrame) -> DataFrame:
+    """Distinct events, normalised and judged."""
+    return judged(distinct_events(events), riders)
+
+
+def judged(events: DataFrame, riders: DataFrame) -> DataFrame:
     """Normalised, ordinal-tagged events with a validity flag and the first failing reason."""
-    e = distinct_events(events).withColumn("event_name", normalised_name(F.col("event_name")))
+    e = events.withColumn("event_name", normalised_name(F.col("event_name")))
     e = e.withColumn("event_ordinal", event_ordinal(F.col("event_name")))
     passengers = riders.where(F.col("role") == "passenger").select(F.col("id").alias("passenger_id"),
                                                                   F.lit(True).alias("_p"))
@@ -87,7 +102,7 @@ def ingest_ride_events(spark: SparkSession, data_dir: str, log: str | None = Non
     rows = validated(t.ride_events, t.riders)
     existing = read_or_none(spark, path)
     if existing is not None:
-        rows = rows.join(existing.select("ride_id", "created_at"), ["ride_id", "created_at"], "left_anti")
+        rows = unlogged(rows, existing)
     rows.write.mode("append").partitionBy("valid").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select("ride_id", "passenger_id", "driver_id", "event_name", "event_ordinal", "created_at",

@@ -6,31 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quire.plans.rides import outcome_of, outcome_parts, validated
+from quire.plans.rides import EVENT_KEY, judged, outcome_of, outcome_parts, unlogged
 from quire.session import run_dir
-from quire.sources.tables import Tables
+from quire.sources.tables import Tables, read_or_none
+from quire.sources.writers import append
 from quire.streaming.sources import latest_from_log, run_to_end, table_stream, write_batch_log
 
 EVENT_LOG_COLUMNS = ["ride_id", "passenger_id", "driver_id", "event_name", "event_ordinal", "created_at",
                      "valid", "reason"]
 EVENT_LOG_SCHEMA = ("ride_id long, passenger_id long, driver_id long, event_name string, event_ordinal int, "
-                    "created_at timestamp_ntz, valid boolean, reason string")
+                    "created_at timestamp_ntz, reason string, valid boolean, month int")
+REMEMBERED = "2 days"  # how long the stream's state keeps an event's key after its arrival
+RECENT = "INTERVAL 1 DAY"  # age up to which that state is trusted; the rest allows for clocks that differ
 OUTCOME_PARTS_SCHEMA = (
     "ride_id bigint, passenger_id bigint, driver_id bigint, requested_at timestamp_ntz, "
     "ride_finished boolean, ride_not_accepted boolean, ride_cancelled boolean, ride_accepted boolean"
 )
 
 
+def _append_new(sink: str):
+    """foreachBatch writer that looks up older events in the months of the log they belong to.
+
+    The first batch after a start may repeat one that was written before a
+    failure, so all of its events are looked up.
+    """
+    first = True
+
+    def write(batch: DataFrame, _: int) -> None:
+        nonlocal first
+        at = F.col("created_at")
+        rows = batch.withColumn("month", F.coalesce(F.year(at) * 100 + F.month(at), F.lit(0))).persist()
+        log = read_or_none(batch.sparkSession, sink)
+        new = rows
+        if log is not None:
+            old = F.lit(first) | at.isNull() | (at < F.localtimestamp() - F.expr(RECENT))
+            months = [r[0] for r in rows.where(old).select("month").distinct().collect()]
+            new = unlogged(rows, log.where(F.col("month").isin(months))) if months else rows
+        append(new.hint("rebalance", "valid", "month"), sink, ["valid", "month"])
+        rows.unpersist()
+        first = False
+
+    return write
+
+
 def start_ride_ingest(events: DataFrame, riders: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Validate events as they arrive and append them to the event log, partitioned by validity.
+    """Validate events as they arrive and append them to the event log, partitioned by validity and month.
 
-    Streaming de-duplication on (ride_id, created_at) drops a copy arriving
-    in a later batch than its original; ``riders`` is a static snapshot.
+    However late an event arrives, it is kept, and a copy of it adds no row:
+    the stream's state holds the keys that arrived in the last days, and older
+    events are looked up in the log, so the state stops growing.  ``riders`` is
+    a static snapshot.
     """
-    rows = validated(events, riders)
-    writer = (rows.writeStream.outputMode("append").format("parquet").partitionBy("valid")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+    arriving = events.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", REMEMBERED)
+    rows = judged(arriving.dropDuplicatesWithinWatermark(EVENT_KEY), riders)
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_append_new(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -101,3 +102,31 @@ def test_driver_board_over_several_batches(spark, request, folder, tmp_path):
         stream = table_stream(spark, source, "ride_events", files="*.parquet", max_files_per_trigger=1)
         run_to_end(drivers.start_driver_board(stream, sink, f"{tmp_path}/checkpoint", compact_every=2))
     assert_same(drivers.read_driver_board(spark, sink), data, drivers.STREAM_DRIVER_STATUS_SQL)
+
+
+def test_ride_ingest_forgets_keys_but_adds_no_late_copy(spark, tmp_path):
+    """Made-up events: copies of old ones arrive after the state has dropped their keys, one even without a time."""
+    riders = spark.createDataFrame([(1, "passenger")], "id long, role string")
+    schema = "ride_id long, passenger_id long, driver_id long, event_name string, created_at timestamp_ntz"
+    old, other = dt.datetime(2024, 1, 31, 23), dt.datetime(2024, 2, 1)
+    batches = [[(1, old), (1, old), (2, None)], [(1, old), (1, other), (2, None)], [(3, old), (1, other)]]
+    sink = str(tmp_path / "log")
+    for i, keys in enumerate(batches):  # each run has a state of its own, as if all keys had been dropped in between
+        spark.createDataFrame([(r, 1, None, "ride requested", at) for r, at in keys], schema).write.parquet(str(tmp_path / f"in{i}"))
+        events = spark.readStream.schema(schema).parquet(str(tmp_path / f"in{i}"))
+        query = stream_rides.start_ride_ingest(events, riders, sink, str(tmp_path / f"checkpoint{i}"))
+        run_to_end(query)
+        state = [s for p in query.recentProgress for s in p["stateOperators"]]
+        assert {s["operatorName"] for s in state} == {"dedupeWithinWatermark"}
+    got = stream_rides.read_event_log(spark, sink)
+    assert sorted((r.ride_id, str(r.created_at)) for r in got.collect()) == [
+        (1, str(old)), (1, str(other)), (2, "None"), (3, str(old))]
+
+
+def test_a_running_ingest_looks_up_old_events(spark, tmp_path):
+    """Made-up rows handed to one writer: only the first batch and old events meet the log."""
+    schema = "ride_id long, created_at timestamp_ntz, valid boolean"
+    write, old = stream_rides._append_new(str(tmp_path)), dt.datetime(2024, 1, 31)
+    for i in range(3):
+        write(spark.createDataFrame([(1, old, True), (i + 2, old, True)], schema), i)
+    assert sorted(r.ride_id for r in spark.read.parquet(str(tmp_path)).collect()) == [1, 2, 3, 4]
