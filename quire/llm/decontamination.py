@@ -7,6 +7,10 @@ a question, each value behind the placeholders must have become one value: a
 question asked again with other numbers uses the new number wherever the old one
 stood.  Two old numbers may well have become the same new one.
 
+Many questions can share their wording ("answer the following question ...").  So
+a document is compared only with questions of which it holds one of the rarer
+windows; enough of these are taken that no leak can lack all of them.
+
 Short questions and those made of numbers have hardly any window to go by.  They
 are also looked for as they stand: all their words in a row, whatever the case
 and punctuation.
@@ -14,6 +18,7 @@ and punctuation.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -253,6 +258,37 @@ def _agreeing(in_a_row: int):
     return run
 
 
+def telling_windows(windows: list[dict], coverage: float, in_a_row: int) -> set[tuple[int, int]]:
+    """(size, hash) of a question's windows such that every leak holds at least one, rare ones where possible.
+
+    A leak holds a share ``coverage`` of the places, so it cannot stay within fewer
+    of them; just fewer are left out, those with the commonest windows.  Or it holds
+    ``in_a_row`` neighbours, so the rarest of every stretch of that length is taken too.
+    """
+    place, nth = {}, {}
+    for w in (w for w in windows if w["size"] > 0):
+        place[w["place"]] = max(w["often"], place.get(w["place"], 0))
+        nth[w["nth"]] = max(w["often"], nth.get(w["nth"], 0))
+    needed = math.ceil(coverage * len(place) - 1e-6)
+    common = set(sorted(place, key=lambda p: (-place[p], p))[: max(0, needed - 1)])
+    runs = {min(range(i, i + in_a_row), key=nth.get) for i in range(len(nth) - in_a_row + 1)}
+    return {(w["size"], w["hash"]) for w in windows if w["size"] < 0 or w["place"] not in common or w["nth"] in runs}
+
+
+def _telling(coverage: float, in_a_row: int):
+    """The telling windows of each question, one row each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, windows in zip(batch.column("item_id").to_pylist(), batch.column("windows").to_pylist()):
+                sizes, hashes = zip(*telling_windows(windows, coverage, in_a_row))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([item] * len(sizes), pa.int64()), pa.array(sizes, pa.int32()), pa.array(hashes, pa.int64())],
+                    ["item_id", "size", "hash"])
+
+    return run
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, in_a_row: int = IN_A_ROW,
                   windows_per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
     """(doc_id, item_id, coverage, changed) for each benchmark question found in a document.
@@ -278,10 +314,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVER
         hits = texts.mapInArrow(_matches(docs.sparkSession.sparkContext.broadcast(wanted)), _FOUND)
         found = hits if found is None else found.union(hits)
 
-    pairs = found.alias("d").join(asked.alias("q"), ["size", "hash"]).select(
-        F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.place").alias("window"), "q.nth",
-        (F.col("d.place") - F.col("q.place")).alias("shift"),
-        F.col("q.slots").alias("old"), F.col("d.slots").alias("new"), (F.col("size") < 0).alias("whole"))
+    found = stored(found, "document-windows")
+    often = asked.groupBy("size", "hash").agg(F.count("*").alias("often"))
+    telling = asked.join(often, ["size", "hash"]).groupBy(F.col("id").alias("item_id")).agg(  # one question's windows
+        F.collect_list(F.struct("size", "hash", "place", "nth", "often")).alias("windows")).mapInArrow(
+        _telling(coverage, in_a_row), "item_id long, size int, hash long")
+    likely = found.select(F.col("id").alias("doc_id"), "size", "hash").join(telling, ["size", "hash"]).select(
+        "doc_id", "item_id").distinct()
+    held = likely.join(asked.withColumnRenamed("id", "item_id"), "item_id").alias("q").join(
+        found.alias("d"), F.col("q.doc_id").eqNullSafe(F.col("d.id")) & (F.col("q.size") == F.col("d.size"))
+        & (F.col("q.hash") == F.col("d.hash")))
+    pairs = held.select(
+        "doc_id", "item_id", F.col("q.place").alias("window"), "q.nth", (F.col("d.place") - F.col("q.place")).alias("shift"),
+        F.col("q.slots").alias("old"), F.col("d.slots").alias("new"), (F.col("q.size") < 0).alias("whole"))
     # one stretch of a document laid over a question: at most the question's windows
     laid = pairs.groupBy("doc_id", "item_id", "shift", "whole").agg(
         F.collect_set(F.struct("window", "nth", "old", "new")).alias("laid"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from quire.llm.decontamination import benchmark_leaks, contamination
+import random
+
+from quire.llm.decontamination import benchmark_leaks, contamination, telling_windows
 
 QUESTION = ("A shop sells 12 apples for 30 dollars. If Maria buys 12 apples and gives 5 to her brother, "
             "how many dollars did the remaining fruit cost her in total?")
@@ -69,3 +71,28 @@ def test_a_long_part_of_a_longer_item_is_a_leak(spark):
     got = {r.doc_id: r.coverage for r in contamination(docs, asked).collect()}
     assert set(got) == {0, 1} and max(got.values()) < 0.3
     assert {r.doc_id for r in contamination(docs, asked, in_a_row=20).collect()} == {0, 1, 2}
+
+
+def test_every_leak_holds_a_telling_window():
+    rng = random.Random(5)
+    for count in (1, 2, 7, 10, 30, 60, 150):
+        windows = [{"size": 8, "hash": i, "place": i, "nth": i, "often": rng.choice((1, 1, 2, 900))} for i in range(count)]
+        told = {h for _, h in telling_windows(windows, 0.3, 20)}
+        left = count - len(told)
+        assert left < 0.3 * count
+        assert all(told & set(range(i, i + 20)) for i in range(count - 19))
+
+
+def test_wording_that_many_questions_share_brings_no_document_to_them(spark):
+    # made-up questions that all begin alike, and documents that begin like them
+    rng = random.Random(3)
+    words = ["w" + "".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    opening = "read the following question with care and then give the letter of the best answer "
+    asked = [(i, opening + " ".join(rng.sample(words, 40))) for i in range(200)]
+    docs = [(i, opening + " ".join(rng.sample(words, 60))) for i in range(100)] + [(1000 + i, FILLER + asked[i][1]) for i in range(5)]
+    docs.append((2000, FILLER + " ".join(asked[7][1].split()[-25:])))
+    got = contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                        spark.createDataFrame(asked, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1000 + i, i) for i in range(5)} | {(2000, 7)}
+    windows = [{"size": 8, "hash": i, "place": i, "nth": i, "often": 200 if i < 9 else 1} for i in range(49)]
+    assert min(h for _, h in telling_windows(windows, 0.3, 43)) >= 9
