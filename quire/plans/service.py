@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from quire.functions.dates import wall_clock
 from quire.functions.text import match_key, strip
-from quire.operators.changes import apply_defaults
+from quire.operators.changes import apply_defaults, update_where
 from quire.operators.components import components
 from quire.operators.lookups import look_up
 from quire.operators.ordered import row_numbers
 from quire.operators.quality import broken_rules
 from quire.session import run_dir, stored
 from quire.sources.tables import SCHEMAS, Tables
-from quire.sources.writers import write_interleaved
+from quire.sources.writers import replace_partitions, write_interleaved
 
 # ---------------------------------------------------------------- recent sales
 
@@ -158,3 +158,37 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     found = stored(found, "linked-accounts")
     sizes = found.groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts"))
     return found.join(sizes, "group_id").select("id", "group_id", "accounts")
+
+
+# ---------------------------------------------------------------- shipping backlog
+
+SHIP_BACKLOG_SQL = """
+SELECT id, customerid, ordered, CASE WHEN shipped IS NULL AND strftime(ordered, '%Y-%m') IN ('2024-11', '2024-12')
+       THEN DATE '2025-01-02' ELSE shipped END AS shipped, total FROM book_sales
+"""
+
+SALES_BY_MONTH = f"{SCHEMAS['book_sales']}, month string"
+
+
+def mark_shipped(spark: SparkSession, folder: str, months: tuple[str, ...], day: dt.date) -> None:
+    """Mark the unshipped sales of some ``months`` (``2024-12``) as shipped on ``day``, in a table stored by month.
+
+    Only months that have such sales are written again; the files of all others
+    stay as they are.  Run it again after a failure: nothing is marked twice.
+    """
+    sales = spark.read.schema(SALES_BY_MONTH).parquet(folder).where(F.col("month").isin(*months))
+    waiting = F.col("shipped").isNull()
+    touched = [r.month for r in sales.where(waiting).select("month").distinct().collect()]  # at most those asked for
+    if touched:
+        marked = update_where(sales.where(F.col("month").isin(touched)), {"shipped": F.lit(day)}, waiting)
+        replace_partitions(stored(marked, "marked-sales"), folder, "month", SALES_BY_MONTH)
+
+
+def ship_backlog(spark: SparkSession, data_dir: str, months: tuple[str, ...] = ("2024-11", "2024-12"),
+                 day: dt.date = dt.date(2025, 1, 2), folder: str | None = None) -> DataFrame:
+    """All sales after the warehouse has sent off what was left of some months, stored by month in ``folder``."""
+    folder = folder or run_dir(spark, "ship_backlog")
+    sales = Tables(spark, data_dir).book_sales
+    replace_partitions(sales.withColumn("month", F.date_format("ordered", "yyyy-MM")), folder, "month", SALES_BY_MONTH)
+    mark_shipped(spark, folder, months, day)
+    return spark.read.schema(SALES_BY_MONTH).parquet(folder).drop("month")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import glob
 from collections import defaultdict
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from helpers import ts, write_tables
+from helpers import d, ts, write_tables
 from quire.operators.lookups import look_up
 from quire.plans import service
 from quire.sources.tables import Tables, column_names
@@ -106,3 +107,23 @@ def test_links_by_way_of_others(spark, tmp_path):
     folder = write_tables(spark, f"{tmp_path}/t", {"shop_customers": people})
     assert {tuple(r) for r in service.linked_customer_accounts(spark, folder).collect()} == {
         (4, 2, 3), (2, 2, 3), (3, 2, 3), (1, 1, 1), (5, 5, 1), (6, 6, 2), (7, 6, 2)}
+
+
+def test_only_months_with_unshipped_sales_are_written_again(spark, tmp_path):
+    def files():
+        return {month: sorted(glob.glob(f"{tmp_path}/sales/month={month}/*.parquet")) for month in ("2024-10", "2024-11", "2024-12")}
+
+    rows = [(1, 1, ts("2024-10-05"), None, None), (2, 1, ts("2024-11-30 23:59:59"), d("2024-12-02"), None),
+            (3, 2, ts("2024-12-01"), None, Decimal(5)), (4, 2, ts("2024-12-09"), d("2024-12-10"), None), (5, 3, None, None, None)]
+    tables = write_tables(spark, f"{tmp_path}/t", {"book_sales": rows})
+    service.ship_backlog(spark, tables, months=(), folder=f"{tmp_path}/sales")
+    before = files()
+    for written in (["2024-12"], []):
+        service.mark_shipped(spark, f"{tmp_path}/sales", ("2024-11", "2024-12", "2030-01"), d("2025-01-02"))
+        after = files()
+        assert [m for m in before if after[m] != before[m]] == written
+        before = after
+    sales = spark.read.parquet(f"{tmp_path}/sales").collect()
+    assert {r.id: r.shipped for r in sales} == {
+        1: None, 2: d("2024-12-02"), 3: d("2025-01-02"), 4: d("2024-12-10"), 5: None} and len(sales) == 5
+    assert service.ship_backlog(spark, write_tables(spark, f"{tmp_path}/u", {})).count() == 0
