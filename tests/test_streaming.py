@@ -130,3 +130,14 @@ def test_a_running_ingest_looks_up_old_events(spark, tmp_path):
     for i in range(3):
         write(spark.createDataFrame([(1, old, True), (i + 2, old, True)], schema), i)
     assert sorted(r.ride_id for r in spark.read.parquet(str(tmp_path)).collect()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("job, table, sql", [
+    (stream_rentals.stream_overdue_audit, "rentals", rentals.OVERDUE_AUDIT_SQL),
+    (stream_rentals.stream_rental_state, "rentals", rentals.RENTAL_CURRENT_STATE_SQL),
+])
+def test_table_stored_as_a_folder_of_files(spark, tiny, tmp_path, job, table, sql):
+    for name in ("films", "riders"):
+        os.symlink(f"{tiny}/{name}.parquet", tmp_path / f"{name}.parquet")
+    read_table(spark, tiny, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert_same(job(spark, str(tmp_path)), tiny, sql)
