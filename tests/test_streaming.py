@@ -135,6 +135,8 @@ def test_a_running_ingest_looks_up_old_events(spark, tmp_path):
 @pytest.mark.parametrize("job, table, sql", [
     (stream_rentals.stream_overdue_audit, "rentals", rentals.OVERDUE_AUDIT_SQL),
     (stream_rentals.stream_rental_state, "rentals", rentals.RENTAL_CURRENT_STATE_SQL),
+    (stream_rides.stream_ride_ingest, "ride_events", rides.INGEST_RIDE_EVENTS_SQL),
+    (stream_rides.stream_ride_outcomes, "ride_events", rides.RIDE_OUTCOMES_SQL),
 ])
 def test_table_stored_as_a_folder_of_files(spark, tiny, tmp_path, job, table, sql):
     for name in ("films", "riders"):
