@@ -151,7 +151,7 @@ def late_rates(returned: DataFrame) -> DataFrame:
     def count(*keys: str) -> DataFrame:
         return returned.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if("late").alias("k"))
 
-    overall = returned.agg((F.count_if("late") / F.count(F.lit(1))).alias("overall"))
+    overall = returned.agg(F.try_divide(F.count_if("late"), F.count(F.lit(1))).alias("overall"))
     by_days = count("allowed_days").crossJoin(F.broadcast(overall)).select(
         "allowed_days", ((F.col("k") + PRIOR * F.col("overall")) / (F.col("n") + PRIOR)).alias("expected"))
     return count("film_id", "allowed_days").join(by_days, "allowed_days").select(
