@@ -11,6 +11,7 @@ from quire.functions.text import capitalised, join_present, list_items
 from quire.operators.ordered import running, section
 from quire.operators.series import dense_histogram
 from quire.plans.sales import distinct_lines
+from quire.session import dealt
 from quire.sources.tables import Tables
 
 # DuckDB form of "genre items": split on commas, trim white space, drop empty items.
@@ -444,13 +445,11 @@ FROM b GROUP BY bookid
 def repeat_buyers_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book: its buyers, those who bought it in two or more different sales, and their share.
 
-    Two aggregations in a row, (book, customer, sale) and then (book,
-    customer), each combined map-side, so a bestseller is never gathered in one task.
+    Lines are dealt by sale, where copies of a line meet; buyers are then
+    combined map-side, so a bestseller is never gathered in one task.
     """
-    from quire.plans.sales import distinct_lines
-
     t = Tables(spark, data_dir)
-    lines = distinct_lines(t.sale_items).select("saleid", "bookid").join(
+    lines = dealt(t.sale_items.select("saleid", "bookid"), "saleid").join(
         t.book_sales.select(F.col("id").alias("saleid"), "customerid"), "saleid")
     per_buyer = lines.select("bookid", "customerid", "saleid").distinct().groupBy("bookid", "customerid").agg(
         F.count(F.lit(1)).alias("sales"))
