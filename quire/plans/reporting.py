@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quire.plans.catalogue import normalised_genres
 from quire.plans.customers import town_ids
 from quire.plans.rentals import RENTAL_CURRENT_STATE_SQL, current_rentals
-from quire.session import materialize, run_dir, stored
+from quire.session import dealt, materialize, run_dir, stored
 from quire.sources.tables import Tables
 from quire.sources.writers import replace_table
 
@@ -87,7 +87,7 @@ def genre_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     sales = t.book_sales.where(F.col("ordered").isNotNull()).select(
         F.col("id").alias("saleid"), F.date_format("ordered", "yyyy-MM").alias("month"))
-    lines = t.sale_items.repartition("saleid").dropDuplicates(["saleid", "id"]).join(sales, "saleid")
+    lines = dealt(t.sale_items, "saleid").dropDuplicates(["saleid", "id"]).join(sales, "saleid")
     per_book = lines.groupBy("bookid", "month").agg(F.sum(F.col("quantity") * F.col("price")).alias("revenue"))
     genres = t.books.select(F.col("id").alias("bookid"), F.explode(normalised_genres(F.col("genres"))).alias("genre"))
     return per_book.join(genres, "bookid").groupBy("genre", "month").agg(

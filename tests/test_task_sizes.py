@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same
 from quire import session
-from quire.plans import catalogue
+from quire.plans import catalogue, reporting
 from quire.sources.tables import Tables
 
 
@@ -20,7 +20,8 @@ def tasks(df) -> int:
 
 @pytest.mark.parametrize("job, sql", [
     (catalogue.repeat_buyers_per_book, catalogue.REPEAT_BUYERS_PER_BOOK_SQL),
-], ids=["repeat_buyers"])
+    (reporting.genre_revenue_by_month, reporting.GENRE_REVENUE_BY_MONTH_SQL),
+], ids=["repeat_buyers", "genre_revenue"])
 def test_tasks_follow_the_number_of_lines(spark, tiny, monkeypatch, job, sql):
     lines = Tables(spark, tiny).sale_items.count()
     monkeypatch.setattr(session, "TASK_ROWS", lines // 12)
