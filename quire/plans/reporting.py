@@ -45,10 +45,11 @@ def fact_lines(t: Tables) -> DataFrame:
         customer_places(t), "customerid", "left")
     books = t.books.select(F.col("id").alias("bookid"), "authorid", F.col("price").cast("decimal(12,2)").alias("_price"),
                            F.lit(True).alias("_book"))
-    lines = t.sale_items.repartition("saleid").dropDuplicates(["saleid", "id"])
+    lines = dealt(t.sale_items, "saleid").dropDuplicates(["saleid", "id"])
     reason = (F.when(F.col("_sale").isNull(), "unknown sale").when(F.col("ordered").isNull(), "undated sale")
               .when(F.col("_customer").isNull(), "unknown customer").when(F.col("_book").isNull(), "unknown book"))
-    rows = lines.join(sales, "saleid", "left").join(books, "bookid", "left").withColumn("price", F.coalesce("price", "_price"))
+    # The books are held, not the lines, so a bestseller's lines are never sorted in one task.
+    rows = lines.join(sales, "saleid", "left").join(books.hint("shuffle_hash"), "bookid", "left").withColumn("price", F.coalesce("price", "_price"))
     return rows.withColumn("month", F.date_format("ordered", "yyyy-MM")).withColumn(
         "value", (F.col("quantity") * F.col("price")).cast("decimal(22,2)")).select(*FACT_COLUMNS, reason.alias("reason"))
 

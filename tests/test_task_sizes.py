@@ -21,7 +21,9 @@ def tasks(df) -> int:
 @pytest.mark.parametrize("job, sql", [
     (catalogue.repeat_buyers_per_book, catalogue.REPEAT_BUYERS_PER_BOOK_SQL),
     (reporting.genre_revenue_by_month, reporting.GENRE_REVENUE_BY_MONTH_SQL),
-], ids=["repeat_buyers", "genre_revenue"])
+    (lambda spark, folder: reporting.fact_lines(Tables(spark, folder)).where("reason IS NULL").drop("reason"),
+     reporting.SALES_FACT_TABLE_SQL),
+], ids=["repeat_buyers", "genre_revenue", "fact_lines"])
 def test_tasks_follow_the_number_of_lines(spark, tiny, monkeypatch, job, sql):
     lines = Tables(spark, tiny).sale_items.count()
     monkeypatch.setattr(session, "TASK_ROWS", lines // 12)
