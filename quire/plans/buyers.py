@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quire.functions.dates import wall_clock
 from quire.functions.text import match_key
 from quire.operators.ordered import row_numbers
-from quire.session import run_dir
+from quire.session import dealt, run_dir
 from quire.sources.tables import Tables
 from quire.sources.writers import snapshot
 
@@ -33,14 +33,15 @@ FROM r JOIN books b ON b.id = other_bookid WHERE rank <= 5
 """
 
 
-def bought_together(lines: DataFrame) -> DataFrame:
+def bought_together(lines: DataFrame, rows: int) -> DataFrame:
     """(bookid, other_bookid, together): every pair of books with the number of sales that hold both, either way round.
 
-    ``lines`` holds distinct (saleid, bookid).  Each pair is counted once, in
-    id order, and turned round after the count.
+    ``lines`` holds distinct (saleid, bookid), about ``rows`` of them.  Each pair
+    is counted once, in id order, and turned round after the count.
     """
     others = lines.select("saleid", F.col("bookid").alias("other_bookid"))
-    pairs = lines.join(others, "saleid").where("bookid < other_bookid").groupBy("bookid", "other_bookid").agg(
+    pairs = lines.join(others, "saleid").where("bookid < other_bookid")
+    pairs = dealt(pairs, "bookid", "other_bookid", rows=2 * rows).groupBy("bookid", "other_bookid").agg(
         F.count(F.lit(1)).alias("together"))
     return pairs.select(F.inline(F.array(
         F.struct("bookid", "other_bookid", "together"),
@@ -50,12 +51,15 @@ def bought_together(lines: DataFrame) -> DataFrame:
 def also_bought_books(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each book, the ``k`` books that share most sales with it, for its page in the shop."""
     t = Tables(spark, data_dir)
-    lines = t.sale_items.select("saleid", "bookid").distinct()
-    lines = lines.join(t.book_sales.select(F.col("id").alias("saleid")), "saleid", "left_semi").join(
-        t.books.select(F.col("id").alias("bookid")), "bookid", "left_semi")
+    rows = t.sale_items.count()
+    # The books are held, not the lines, so a bestseller's lines are never sorted in one task.
+    lines = t.sale_items.select("saleid", "bookid").join(
+        t.books.select(F.col("id").alias("bookid")).hint("shuffle_hash"), "bookid", "left_semi")
+    lines = dealt(lines, "saleid", rows=rows).distinct().join(
+        t.book_sales.select(F.col("id").alias("saleid")), "saleid", "left_semi")
     titles = t.books.select(F.col("id").alias("other_bookid"), "title")
     order = Window.partitionBy("bookid").orderBy(F.desc("together"), "other_bookid")
-    first = bought_together(lines).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    first = bought_together(lines, rows).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return first.join(titles, "other_bookid").select(
         "bookid", "rank", "other_bookid", "title", "together")
 
@@ -90,7 +94,7 @@ def _listed_books(past: DataFrame, owned: DataFrame, books: DataFrame, k: int) -
     lines = past.select("saleid", "bookid")
     sales = lines.groupBy("bookid").agg(F.count(F.lit(1)).alias("sales"))
     all_sales = lines.agg(F.count_distinct("saleid").alias("all_sales"))
-    near = bought_together(lines).join(sales, "bookid").join(
+    near = bought_together(lines, lines.count()).join(sales, "bookid").join(
         sales.select(F.col("bookid").alias("other_bookid"), F.col("sales").alias("other_sales")), "other_bookid")
     chance = F.col("sales") * F.col("other_sales") / F.col("all_sales")
     near = near.crossJoin(F.broadcast(all_sales)).withColumn("beyond", F.col("together") - chance).where(

@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same
 from quire import session
-from quire.plans import catalogue, reporting
+from quire.plans import buyers, catalogue, reporting
 from quire.sources.tables import Tables
 
 
@@ -23,7 +23,8 @@ def tasks(df) -> int:
     (reporting.genre_revenue_by_month, reporting.GENRE_REVENUE_BY_MONTH_SQL),
     (lambda spark, folder: reporting.fact_lines(Tables(spark, folder)).where("reason IS NULL").drop("reason"),
      reporting.SALES_FACT_TABLE_SQL),
-], ids=["repeat_buyers", "genre_revenue", "fact_lines"])
+    (buyers.also_bought_books, buyers.ALSO_BOUGHT_BOOKS_SQL),
+], ids=["repeat_buyers", "genre_revenue", "fact_lines", "also_bought"])
 def test_tasks_follow_the_number_of_lines(spark, tiny, monkeypatch, job, sql):
     lines = Tables(spark, tiny).sale_items.count()
     monkeypatch.setattr(session, "TASK_ROWS", lines // 12)
