@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.quality import broken_rules
-from quire.session import run_dir
+from quire.session import dealt, run_dir
 from quire.sources.tables import BOOKSHOP_TABLES, RENTAL_AND_RIDE_TABLES, SCHEMAS, Tables, table_path
 from quire.sources.writers import load_tables
 
@@ -54,7 +54,7 @@ def bookshop_rules(t: Tables) -> dict[str, tuple[DataFrame, list]]:
     """Declared bookshop rules per table: (rows, [(column, rule, condition that must hold)])."""
     q = F.col("quantity")
     return {
-        "sale_items": (t.sale_items.dropDuplicates(["id"]),
+        "sale_items": (dealt(t.sale_items, "id").dropDuplicates(["id"]),
                        [("quantity", "quantity_not_null", q.isNotNull()),
                         ("quantity", "quantity_positive", q > 0)]),
         "books": (t.books, [("price", "price_not_negative", F.col("price") >= 0)]),

@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same
 from quire import session
-from quire.plans import buyers, catalogue, reporting, sales
+from quire.plans import buyers, catalogue, maintenance, reporting, sales
 from quire.sources.tables import Tables
 
 
@@ -26,7 +26,8 @@ def tasks(df) -> int:
     (buyers.also_bought_books, buyers.ALSO_BOUGHT_BOOKS_SQL),
     (lambda spark, folder: sales.approx_distinct_buyers_per_book(spark, folder).select("bookid", "lines"),
      "SELECT bookid, count(DISTINCT i.id) FROM sale_items i JOIN book_sales s ON s.id = i.saleid GROUP BY 1"),
-], ids=["repeat_buyers", "genre_revenue", "fact_lines", "also_bought", "approx_buyers"])
+    (lambda spark, folder: maintenance.bookshop_rules(Tables(spark, folder))["sale_items"][0], "SELECT DISTINCT * FROM sale_items"),
+], ids=["repeat_buyers", "genre_revenue", "fact_lines", "also_bought", "approx_buyers", "rules"])
 def test_tasks_follow_the_number_of_lines(spark, tiny, monkeypatch, job, sql):
     lines = Tables(spark, tiny).sale_items.count()
     monkeypatch.setattr(session, "TASK_ROWS", lines // 12)
