@@ -28,7 +28,8 @@ def tasks(df) -> int:
      "SELECT bookid, count(DISTINCT i.id) FROM sale_items i JOIN book_sales s ON s.id = i.saleid GROUP BY 1"),
     (lambda spark, folder: maintenance.bookshop_rules(Tables(spark, folder))["sale_items"][0], "SELECT DISTINCT * FROM sale_items"),
     (sales.revenue_cube, sales.REVENUE_CUBE_SQL),
-], ids=["repeat_buyers", "genre_revenue", "fact_lines", "also_bought", "approx_buyers", "rules", "cube"])
+    (sales.revenue_grouping_sets, sales.REVENUE_GROUPING_SETS_SQL),
+], ids=["repeat_buyers", "genre_revenue", "fact_lines", "also_bought", "approx_buyers", "rules", "cube", "grouping_sets"])
 def test_tasks_follow_the_number_of_lines(spark, tiny, monkeypatch, job, sql):
     lines = Tables(spark, tiny).sale_items.count()
     monkeypatch.setattr(session, "TASK_ROWS", lines // 12)
