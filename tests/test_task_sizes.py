@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same
 from quire import session
-from quire.plans import buyers, catalogue, maintenance, reporting, sales
+from quire.plans import buyers, catalogue, customers, maintenance, reporting, sales
 from quire.sources.tables import Tables
 
 
@@ -29,7 +29,8 @@ def tasks(df) -> int:
     (lambda spark, folder: maintenance.bookshop_rules(Tables(spark, folder))["sale_items"][0], "SELECT DISTINCT * FROM sale_items"),
     (sales.revenue_cube, sales.REVENUE_CUBE_SQL),
     (sales.revenue_grouping_sets, sales.REVENUE_GROUPING_SETS_SQL),
-], ids=["repeat_buyers", "genre_revenue", "fact_lines", "also_bought", "approx_buyers", "rules", "cube", "grouping_sets"])
+    (customers.vip_upgrade_candidates, customers.VIP_UPGRADE_CANDIDATES_SQL),
+], ids=["repeat_buyers", "genre_revenue", "fact_lines", "also_bought", "approx_buyers", "rules", "cube", "grouping_sets", "vip"])
 def test_tasks_follow_the_number_of_lines(spark, tiny, monkeypatch, job, sql):
     lines = Tables(spark, tiny).sale_items.count()
     monkeypatch.setattr(session, "TASK_ROWS", lines // 12)
