@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quire.plans.rides import EVENT_KEY, judged, outcome_of, outcome_parts, unlogged
-from quire.session import run_dir
+from quire.session import TASK_ROWS, run_dir
 from quire.sources.tables import Tables, read_or_none
 from quire.sources.writers import append
-from quire.streaming.sources import latest_from_log, run_to_end, table_stream, write_batch_log
+from quire.streaming.sources import latest_from_log, no_empty_batches, run_to_end, table_stream, write_batch_log
 
 EVENT_LOG_COLUMNS = ["ride_id", "passenger_id", "driver_id", "event_name", "event_ordinal", "created_at",
                      "valid", "reason"]
@@ -28,7 +30,8 @@ def _append_new(sink: str):
     """foreachBatch writer that looks up older events in the months of the log they belong to.
 
     The first batch after a start may repeat one that was written before a
-    failure, so all of its events are looked up.
+    failure, so all of its events are looked up.  Each task writes a narrow range
+    of months, so a batch adds few files however many months it spans.
     """
     first = True
 
@@ -42,7 +45,8 @@ def _append_new(sink: str):
             old = F.lit(first) | at.isNull() | (at < F.localtimestamp() - F.expr(RECENT))
             months = [r[0] for r in rows.where(old).select("month").distinct().collect()]
             new = unlogged(rows, log.where(F.col("month").isin(months))) if months else rows
-        append(new.hint("rebalance", "valid", "month"), sink, ["valid", "month"])
+        tasks = max(math.ceil(rows.count() / TASK_ROWS), 1)
+        append(new.repartitionByRange(tasks, "valid", "month", *EVENT_KEY), sink, ["valid", "month"])
         rows.unpersist()
         first = False
 
@@ -62,7 +66,8 @@ def start_ride_ingest(events: DataFrame, riders: DataFrame, sink: str, checkpoin
     rows = judged(arriving.dropDuplicatesWithinWatermark(EVENT_KEY), riders)
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_append_new(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with no_empty_batches(events.sparkSession):
+        return writer.start()
 
 
 def read_event_log(spark: SparkSession, sink: str) -> DataFrame:

@@ -132,6 +132,18 @@ def test_a_running_ingest_looks_up_old_events(spark, tmp_path):
     assert sorted(r.ride_id for r in spark.read.parquet(str(tmp_path)).collect()) == [1, 2, 3, 4]
 
 
+def test_ride_ingest_writes_few_files_for_many_months(spark, tmp_path):
+    """Made-up events of 24 months in one batch: a file a month, not one for each month and task."""
+    schema = "ride_id long, passenger_id long, driver_id long, event_name string, created_at timestamp_ntz"
+    rows = [(i, 1, None, "ride requested", dt.datetime(2023 + i % 2, 1 + i // 2 % 12, 5)) for i in range(2400)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "in"))
+    riders = spark.createDataFrame([(1, "passenger")], "id long, role string")
+    events = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    run_to_end(stream_rides.start_ride_ingest(events, riders, str(tmp_path / "log"), str(tmp_path / "checkpoint")))
+    assert stream_rides.read_event_log(spark, str(tmp_path / "log")).count() == 2400
+    assert len(list((tmp_path / "log").rglob("*.parquet"))) == 24
+
+
 @pytest.mark.parametrize("job, table, sql", [
     (stream_rentals.stream_overdue_audit, "rentals", rentals.OVERDUE_AUDIT_SQL),
     (stream_rentals.stream_rental_state, "rentals", rentals.RENTAL_CURRENT_STATE_SQL),
