@@ -37,3 +37,16 @@ def test_tasks_follow_the_number_of_lines(spark, tiny, monkeypatch, job, sql):
     df = job(spark, tiny)
     assert tasks(df) >= 12
     assert_same(df, tiny, sql)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (sales.revenue_cube, sales.REVENUE_CUBE_SQL),
+    (sales.revenue_grouping_sets, sales.REVENUE_GROUPING_SETS_SQL),
+], ids=["cube", "grouping_sets"])
+def test_tasks_follow_the_number_of_sales_per_customer(spark, tiny, monkeypatch, job, sql):
+    monkeypatch.setattr(session, "TASK_ROWS", Tables(spark, tiny).book_sales.count() // 12)
+    df = job(spark, tiny)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    dealt = re.findall(r"RepartitionByExpression \[customerid#\d+L?\], (\d+)", plan)
+    assert dealt and min(int(n) for n in dealt) >= 12
+    assert_same(df, tiny, sql)
