@@ -578,12 +578,12 @@ def vip_upgrade_candidates(spark: SparkSession, data_dir: str, as_of: dt.date =
     The bar is a one-row aggregate broadcast to the comparison; spend is
     aggregated per customer before the customer join.
     """
-    from quire.plans.sales import sale_values
+    from quire.plans.sales import customer_sale_values
 
     t = Tables(spark, data_dir)
     leap_day = (as_of.month, as_of.day) == (2, 29)
     start = as_of.replace(year=as_of.year - 1, day=28 if leap_day else as_of.day)
-    sv = sale_values(t).where((F.col("ordered") >= wall_clock(start)) & (F.col("ordered") < wall_clock(as_of)))
+    sv = customer_sale_values(t).where((F.col("ordered") >= wall_clock(start)) & (F.col("ordered") < wall_clock(as_of)))
     spend = sv.groupBy(F.col("customerid").alias("id")).agg(F.sum("value").alias("spend")).where(
         F.col("spend").isNotNull())
     c = t.shop_customers.select("id", "givenname", "familyname", "vip_status").join(spend, "id")

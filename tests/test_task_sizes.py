@@ -42,7 +42,8 @@ def test_tasks_follow_the_number_of_lines(spark, tiny, monkeypatch, job, sql):
 @pytest.mark.parametrize("job, sql", [
     (sales.revenue_cube, sales.REVENUE_CUBE_SQL),
     (sales.revenue_grouping_sets, sales.REVENUE_GROUPING_SETS_SQL),
-], ids=["cube", "grouping_sets"])
+    (customers.vip_upgrade_candidates, customers.VIP_UPGRADE_CANDIDATES_SQL),
+], ids=["cube", "grouping_sets", "vip"])
 def test_tasks_follow_the_number_of_sales_per_customer(spark, tiny, monkeypatch, job, sql):
     monkeypatch.setattr(session, "TASK_ROWS", Tables(spark, tiny).book_sales.count() // 12)
     df = job(spark, tiny)
