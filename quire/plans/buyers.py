@@ -4,6 +4,7 @@ returning customers, mailing lists and merged customer accounts."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from quire.functions.dates import wall_clock
 from quire.functions.text import match_key
 from quire.operators.ordered import row_numbers
-from quire.session import dealt, run_dir
+from quire.session import dealt, run_dir, stored
 from quire.sources.tables import Tables
 from quire.sources.writers import snapshot
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 EVIDENCE = 3  # standard deviations by which two books must share more sales than chance would give them
 CAUTION = 100  # sales added to a book's own, so that few sales make weak evidence
+BLOCK_ROWS = 4_000_000  # customers' candidate books that one task scores
 
 # ---------------------------------------------------------------- books bought together
 
@@ -75,38 +77,70 @@ def purchases(t: Tables) -> DataFrame:
     return lines.join(t.books.select(F.col("id").alias("bookid")), "bookid", "left_semi").join(sales, "saleid")
 
 
-def _listed_books(past: DataFrame, owned: DataFrame, books: DataFrame, k: int) -> DataFrame:
-    """Score candidates per customer: companions of owned books, and popular books to fill the list.
-
-    Every book that shares clearly more sales with an owned one than chance
-    explains adds to a score; what popularity explains is in the popular list.
-    The popular list reaches ``k`` places beyond the number of books a
-    customer owns, so ``k`` unowned ones are always among them, and the
-    candidates grow with the purchases instead of customers times books.
-    """
-    buyers = owned.groupBy("bookid").agg(F.count(F.lit(1)).alias("buyers"))
-    ranked = row_numbers(books.join(buyers, "bookid", "left").na.fill(0, ["buyers"]),
-                         [("buyers", False), ("bookid", True)], "place")
-    per_customer = owned.groupBy("customerid").agg(F.count(F.lit(1)).alias("n"))
-    fillers = per_customer.select("customerid", F.explode(F.sequence(F.lit(1), F.col("n") + k)).alias("place"))
-    fillers = fillers.join(ranked.select("place", "bookid"), "place").select("customerid", "bookid", F.lit(0.0).alias("pull"))
-
+def companions(past: DataFrame) -> DataFrame:
+    """(bookid, other_bookid, pull): books that share clearly more sales than chance explains, either way round."""
     lines = past.select("saleid", "bookid")
     sales = lines.groupBy("bookid").agg(F.count(F.lit(1)).alias("sales"))
     all_sales = lines.agg(F.count_distinct("saleid").alias("all_sales"))
-    near = bought_together(lines, lines.count()).join(sales, "bookid").join(
+    # One shared sale is never beyond chance; most pairs have no more, and end here.
+    near = bought_together(lines, lines.count()).where("together > 1").join(sales, "bookid").join(
         sales.select(F.col("bookid").alias("other_bookid"), F.col("sales").alias("other_sales")), "other_bookid")
     chance = F.col("sales") * F.col("other_sales") / F.col("all_sales")
-    near = near.crossJoin(F.broadcast(all_sales)).withColumn("beyond", F.col("together") - chance).where(
+    return near.crossJoin(F.broadcast(all_sales)).withColumn("beyond", F.col("together") - chance).where(
         F.col("beyond") >= 1 + EVIDENCE * F.sqrt(chance)).select(
         "bookid", "other_bookid", (F.col("beyond") / (F.col("sales") + CAUTION)).alias("pull"))
-    pulled = owned.join(near, "bookid").select("customerid", F.col("other_bookid").alias("bookid"), "pull")
 
-    size = per_customer.agg(F.count(F.lit(1)).alias("customers"))
-    scored = fillers.union(pulled).groupBy("customerid", "bookid").agg(F.sum("pull").alias("pull"))
-    scored = scored.join(owned, ["customerid", "bookid"], "left_anti").join(ranked, "bookid").crossJoin(F.broadcast(size))
-    scored = scored.select("customerid", "bookid", (F.col("buyers") / F.col("customers") + F.col("pull")).alias("score"))
-    order = Window.partitionBy("customerid").orderBy(F.desc("score"), "bookid")
+
+def _popular_unowned(owned: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """(customerid, books): the ``k`` most popular books that each customer lacks, which pull by popularity only.
+
+    They are among the first places, ``k`` more than the busiest customer owns
+    books, so those few places are all that is joined.
+    """
+    most = owned.groupBy("customerid").count().agg(F.max("count")).first()[0] or 0
+    top = F.broadcast(ranked.where(F.col("place") <= most + k))
+    taken = owned.join(top, "bookid", "left").groupBy("customerid").agg(F.collect_list("place").alias("taken"))
+    places = F.sequence(F.lit(1).cast("long"), F.size("taken").cast("long") + k)
+    free = taken.select("customerid", F.explode(F.slice(F.array_except(places, "taken"), 1, k)).alias("place"))
+    return free.join(top, "place").groupBy("customerid").agg(
+        F.collect_list(F.struct("bookid", "buyers", F.lit(0.0).alias("pull"))).alias("books"))
+
+
+def _listed_books(near: DataFrame, owned: DataFrame, books: DataFrame, k: int) -> DataFrame:
+    """Score candidates per customer: companions of owned books, and popular books to fill the list.
+
+    Every book that shares clearly more sales with an owned one than chance
+    explains (``near``) adds to a score; what popularity explains is in the
+    popular list.
+
+    Customers are dealt into blocks.  A block gets the companions of a book once,
+    beside all its customers who own the book, and only there does each customer
+    meet each companion: those are far more rows than purchases.
+    """
+    buyers = owned.groupBy("bookid").agg(F.count(F.lit(1)).alias("buyers"))
+    ranked = stored(row_numbers(books.join(buyers, "bookid", "left").na.fill(0, ["buyers"]),
+                                [("buyers", False), ("bookid", True)], "place"), "popular-books")
+    customers = owned.agg(F.count_distinct("customerid")).first()[0]
+    pulls = near.join(ranked, "bookid").agg(F.sum("buyers")).first()[0] or 0
+    blocks = max(math.ceil((pulls + owned.count()) / BLOCK_ROWS), 1)
+    block = F.pmod(F.xxhash64("customerid"), F.lit(blocks)).cast("int").alias("block")
+
+    # A book stands first in its own list, without a pull: its owners are not to be offered it.
+    lists = near.join(ranked.select(F.col("bookid").alias("other_bookid"), "buyers"), "other_bookid").groupBy("bookid").agg(
+        F.collect_list(F.struct(F.col("other_bookid").alias("bookid"), "buyers", "pull")).alias("others"))
+    itself = F.array(F.struct("bookid", F.lit(0).cast("long").alias("buyers"), F.lit(None).cast("double").alias("pull")))
+    owners = dealt(owned.select(block, "bookid", "customerid"), "block", "bookid").groupBy("block", "bookid").agg(
+        F.collect_list("customerid").alias("customers"))
+    pulled = owners.join(lists, "bookid", "left").select(
+        "block", "customers", F.concat(itself, F.coalesce("others", F.array())).alias("books"))
+    popular = _popular_unowned(owned, ranked, k).select(block, F.array("customerid").alias("customers"), "books")
+
+    met = pulled.union(popular).repartitionById(blocks, "block").select("block", "customers", F.inline("books")).select(
+        "block", F.explode("customers").alias("customerid"), "bookid", "buyers", "pull")
+    scored = met.groupBy("block", "customerid", "bookid").agg(
+        F.max("buyers").alias("buyers"), F.sum("pull").alias("pull"), F.max(F.isnull("pull")).alias("owned")).where("not owned")
+    scored = scored.withColumn("score", F.col("buyers") / F.lit(customers) + F.col("pull"))
+    order = Window.partitionBy("block", "customerid").orderBy(F.desc("score"), "bookid")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "customerid", "rank", "bookid", "score")
 
@@ -139,7 +173,8 @@ def recommend_books(spark: SparkSession, data_dir: str, k: int = 10, as_of: dt.d
     known = snapshot(purchases(t), f"{out}/purchases")
     before = F.col("ordered") < wall_clock(as_of)
     owned = snapshot(known.where(before).select("customerid", "bookid").distinct(), f"{out}/owned")
-    listed = snapshot(_listed_books(known.where(before), owned, books, k), f"{out}/recommendations")
+    near = snapshot(companions(known.where(before)), f"{out}/companions")
+    listed = snapshot(_listed_books(near, owned, books, k), f"{out}/recommendations")
     later = known.where(~before).select("customerid", "bookid").distinct()
     recommendation_hits(listed, owned, later, books).write.mode("overwrite").parquet(f"{out}/report")
     return listed

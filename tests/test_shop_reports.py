@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from helpers import ts, write_tables
 from oracle import rows_of, sql_rows
 from quire.plans import buyers, dispatch, reporting
-from quire.sources.tables import column_names, read_table
+from quire.sources.tables import Tables, column_names, read_table
 from quire.streaming import waiting
 from quire.streaming.sources import run_to_end, table_stream
 
@@ -40,6 +44,36 @@ def test_recommendations_beat_chance(spark, sf001, tmp_path):
     assert report.listed == len(listed) and report.hits >= 2 * report.hits_by_chance > 0, report
 
 
+def test_recommendations_score_every_companion(spark, sf001, monkeypatch):
+    monkeypatch.setattr(buyers, "BLOCK_ROWS", 3000)
+    t = Tables(spark, sf001)
+    books = t.books.select(F.col("id").alias("bookid"))
+    past = buyers.purchases(t)
+    owned = past.select("customerid", "bookid").distinct()
+    near = buyers.companions(past)
+    listed = buyers._listed_books(near, owned, books, 7)
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert "explode(customers" in plan and "Exchange" not in plan.split("explode(customers")[0]  # only lists are shuffled
+
+    pulls, shelves = defaultdict(list), defaultdict(set)
+    for r in near.collect():
+        pulls[r.bookid].append((r.other_bookid, r.pull))
+    for r in owned.collect():
+        shelves[r.customerid].add(r.bookid)
+    buyers_of = Counter(b for shelf in shelves.values() for b in shelf)
+    popular = {r.bookid: buyers_of[r.bookid] / len(shelves) for r in books.collect()}
+    got = defaultdict(list)
+    for r in sorted(listed.collect(), key=lambda r: (r.customerid, r["rank"])):
+        got[r.customerid].append(r)
+    assert pulls and got.keys() == shelves.keys()
+    for customer, shelf in shelves.items():
+        score = {b: p for b, p in popular.items() if b not in shelf}
+        for other, pull in (x for b in shelf for x in pulls[b] if x[0] not in shelf):
+            score[other] += pull
+        assert [r.score for r in got[customer]] == pytest.approx(sorted(score.values(), reverse=True)[:7])
+        assert all(r.score == pytest.approx(score[r.bookid]) for r in got[customer])
+
+
 def test_mailing_list_and_shared_values(spark, tmp_path):
     folder = customers(spark, f"{tmp_path}/t", a=BASE | {"id": 1, "email": " A@x.org"},
                        b=BASE | {"id": 2, "email": "a@X.org ", "registered": ts("2021-01-01")},
