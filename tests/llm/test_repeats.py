@@ -6,8 +6,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from quire.llm.repeats import document_repeats, remove_repeats
+from quire.llm.repeats import document_repeats, remove_repeats, repeated_spans
 
 
 def brute(texts, length):
@@ -38,7 +39,7 @@ def corpus(seed):
     return texts
 
 
-@pytest.mark.parametrize("seed,options", [(1, {}), (2, {"most": 1}), (3, {"block_bytes": 3000})])
+@pytest.mark.parametrize("seed,options", [(1, {}), (2, {"most": 1}), (3, {"block_bytes": 3000}), (4, {"together": 2})])
 def test_same_bytes_as_counting_every_string(spark, seed, options):
     texts = corpus(seed)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -53,3 +54,14 @@ def test_tables_and_repeated_rows(spark, sf001):
     docs = spark.createDataFrame([(1, "y" * 50 + "z" * 400, 0)] * 2 + [(None, None, 0)], "doc_id long, text string, key int")
     assert sorted(r.n_removed for r in remove_repeats(docs).collect()) == [0, 450, 450]
     assert remove_repeats(docs.where("false")).count() == 0
+
+
+def test_places_of_a_common_passage_do_not_meet_in_one_task(spark):
+    passage = " ".join(map(str, range(140)))
+    docs = spark.range(0, 24_000, 1, 4).select(F.col("id").alias("key"), F.lit(passage).alias("text"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to send
+    try:
+        tasks = repeated_spans(docs).groupBy(F.spark_partition_id()).agg(F.countDistinct("key").alias("texts")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(r.texts for r in tasks) >= 24_000 and max(r.texts for r in tasks) <= 12_000
