sale_lines_with_totals: lines are shuffled once, by sale

Symptom: Over 37 MB of tables the query wrote 237 MB of shuffle data and read 343 MB, mostly the same sale lines again and again.
Evidence: The lines were shuffled by id to drop copies, by sale in two versions, and once more by customer to fetch the customer's total.
Fix: Lines are dealt by sale once, which also brings copies together. The sale's total is a window there, and customers' totals are joined to the sales instead of the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 443 -> 374 s, shuffle 2.47 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 587 -> 193 MB; at 6 GB of input CPU 1816 -> 1440 s, shuffle 15.22 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.57 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 421 -> 341 s, shuffle 2.39 -> 0.80 GB, spill 0.08 -> 0.04 GB, read 0.24 -> 0.27 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 1252 -> 2015 MB.

@@ -30,9 +30,13 @@ DEFAULT_AS_OF = dt.date(2025, 1, 1)
 # ---------------------------------------------------------------- building blocks
 
 
-def distinct_lines(items: DataFrame) -> DataFrame:
-    """Sale lines with loaded-twice copies removed (copies share the id)."""
-    return items.dropDuplicates(["id"])
+def distinct_lines(items: DataFrame, *dealt_by: str) -> DataFrame:
+    """Sale lines with loaded-twice copies removed (copies share the id).
+
+    Copies share every other column too.  Where the lines are already dealt by
+    some, name these in ``dealt_by``, and removing copies takes no other shuffle.
+    """
+    return items.dropDuplicates([*dealt_by, "id"])
 
 
 def line_value(items: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def per_sale_value(items: DataFrame) -> DataFrame:
     Copies of a line share its sale, so one shuffle by sale serves both the
     removal of copies and the sum.
     """
-    lines = dealt(items, "saleid").dropDuplicates(["saleid", "id"])
+    lines = distinct_lines(dealt(items, "saleid"), "saleid")
     return (
         line_value(lines)
         .groupBy("saleid")
@@ -464,22 +468,24 @@ FROM v
 def sale_lines_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale line beside its sale's total and its customer's total.
 
-    Group totals are aggregated and joined back rather than computed with a
-    partitioned window, so a customer holding a large share of all lines is
-    combined map-side instead of sorted in one task.
+    The lines are shuffled once, by sale; both totals and the result start from
+    there.  Customers' totals are joined to the sales, which are far fewer than
+    the lines, and aggregated rather than computed with a partitioned window:
+    a customer holding a large share of all lines is combined map-side instead
+    of sorted in one task.
     """
     t = Tables(spark, data_dir)
-    lines = line_value(distinct_lines(t.sale_items)).join(
-        t.book_sales.select(F.col("id").alias("saleid"), "customerid"), "saleid"
-    ).select("id", "saleid", "customerid", F.col("line_value").cast("decimal(23,2)").alias("line_value"))
-    per_sale = lines.groupBy("saleid").agg(F.sum("line_value").cast("decimal(33,2)").alias("sale_value"))
-    per_customer = lines.groupBy("customerid").agg(
+    lines = line_value(distinct_lines(dealt(t.sale_items, "saleid"), "saleid"))
+    sales = t.book_sales.select(F.col("id").alias("saleid"), "customerid")
+    per_customer = lines.join(sales, "saleid").groupBy("customerid").agg(
         F.sum("line_value").cast("decimal(33,2)").alias("customer_value"))
-    out = lines.join(per_sale, "saleid").join(per_customer, "customerid")
+    sale_value = F.sum("line_value").over(Window.partitionBy("saleid"))
+    out = lines.join(sales.join(per_customer, "customerid"), "saleid").withColumn(
+        "sale_value", sale_value.cast("decimal(33,2)"))
     share = F.when(F.col("sale_value") != 0,
                    F.col("line_value").cast("double") / F.col("sale_value").cast("double"))
-    return out.select("id", "saleid", "customerid", "line_value", "sale_value", "customer_value",
-                      share.alias("share_of_sale"))
+    return out.select("id", "saleid", "customerid", F.col("line_value").cast("decimal(23,2)").alias("line_value"),
+                      "sale_value", "customer_value", share.alias("share_of_sale"))
 
 
 def customer_spend(t: Tables) -> DataFrame:
