@@ -54,10 +54,12 @@ def also_bought_books(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     """For each book, the ``k`` books that share most sales with it, for its page in the shop."""
     t = Tables(spark, data_dir)
     rows = t.sale_items.count()
-    # The books are held, not the lines, so a bestseller's lines are never sorted in one task.
-    lines = t.sale_items.select("saleid", "bookid").join(
-        t.books.select(F.col("id").alias("bookid")).hint("shuffle_hash"), "bookid", "left_semi")
-    lines = dealt(lines, "saleid", rows=rows).distinct().join(
+    lines = t.sale_items.select("saleid", "bookid").where(F.col("bookid").isNotNull())
+    # Few lines name a book that does not exist.  With these ids stored, Spark knows their size
+    # and sends a short list to the lines, instead of shuffling every line to its book.
+    unknown = stored(lines.select("bookid").distinct().join(
+        t.books.select(F.col("id").alias("bookid")), "bookid", "left_anti"), "unknown-books")
+    lines = dealt(lines.join(unknown, "bookid", "left_anti"), "saleid", rows=rows).distinct().join(
         t.book_sales.select(F.col("id").alias("saleid")), "saleid", "left_semi")
     titles = t.books.select(F.col("id").alias("other_bookid"), "title")
     order = Window.partitionBy("bookid").orderBy(F.desc("together"), "other_bookid")

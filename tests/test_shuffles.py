@@ -8,19 +8,24 @@ import pytest
 
 from helpers import write_tables
 from oracle import rows_of
-from quire.plans import sales
+from quire.plans import buyers, sales
 from quire.sources.tables import Tables
 
 
 @pytest.fixture()
-def large_plan(spark):
-    """Small tables are joined as large ones are, and the plan that is shown is the one that runs."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def fixed_plan(spark):
+    """The plan that is shown is the one that runs, so its counters can be read."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.fixture()
+def large_joins(spark):
+    """Small tables are joined as large ones are: none is broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def shuffled_rows(df) -> int:
@@ -37,7 +42,7 @@ def shuffled_rows(df) -> int:
     return rows
 
 
-def test_lines_are_shuffled_once_for_both_totals(spark, tiny, large_plan):
+def test_lines_are_shuffled_once_for_both_totals(spark, tiny, fixed_plan, large_joins):
     t = Tables(spark, tiny)
     # Besides the lines, the sales: by id, by customer, and by id again with the customer's total.
     most = t.sale_items.count() + 4 * t.book_sales.count()
@@ -68,3 +73,33 @@ def test_line_totals_of_odd_rows(spark, scratch):
     }
     empty = write_tables(spark, f"{scratch}/empty", {})
     assert not rows_of(sales.sale_lines_with_totals(spark, empty))
+
+
+def test_lines_are_not_shuffled_to_their_books(spark, scratch, fixed_plan):
+    n = 100  # sales of one line, so that no pairs are shuffled
+    folder = write_tables(spark, scratch, {
+        "books": [(b, None, f"Book {b}", None, None, None) for b in range(5)],
+        "book_sales": [(s, 1, None, None, None) for s in range(n)],
+        "sale_items": [(s, s, s % 6, 1, None) for s in range(n)]})
+    assert shuffled_rows(buyers.also_bought_books(spark, folder)) <= n
+
+
+@pytest.mark.parametrize("joins", ["fixed_plan", "large_joins"])
+def test_books_bought_together_in_odd_rows(spark, scratch, request, joins):
+    request.getfixturevalue(joins)
+    folder = write_tables(spark, scratch, {
+        "books": [(b, None, f"Book {b}", None, None, None) for b in (1, 2, 3)],
+        "book_sales": [(s, None, None, None, None) for s in (1, 2, 3)],
+        "sale_items": [
+            (10, 1, 1, 1, None), (10, 1, 1, 1, None), (11, 1, 2, 1, None), (12, 1, 2, 1, None),  # loaded twice, and two lines of a book
+            (13, 2, 1, 1, None), (14, 2, 3, 0, None), (15, 2, 2, None, None),
+            (16, 3, 77, 1, None), (17, 3, None, 1, None), (18, 3, 1, 1, None),  # no such book, and none named
+            (19, 99, 1, 1, None), (20, 99, 3, 1, None), (21, None, 1, 1, None), (22, None, 3, 1, None),  # no such sale
+        ]})
+    got = sorted(tuple(r) for r in buyers.also_bought_books(spark, folder).collect())
+    assert got == [
+        (1, 1, 2, "Book 2", 2), (1, 2, 3, "Book 3", 1),
+        (2, 1, 1, "Book 1", 2), (2, 2, 3, "Book 3", 1),
+        (3, 1, 1, "Book 1", 1), (3, 2, 2, "Book 2", 1),
+    ]
+    assert not rows_of(buyers.also_bought_books(spark, write_tables(spark, f"{scratch}/empty", {})))
