@@ -103,3 +103,22 @@ def test_books_bought_together_in_odd_rows(spark, scratch, request, joins):
         (3, 1, 1, "Book 1", 1), (3, 2, 2, "Book 2", 1),
     ]
     assert not rows_of(buyers.also_bought_books(spark, write_tables(spark, f"{scratch}/empty", {})))
+
+
+def test_lines_without_a_value_are_not_shuffled_for_spend(spark, scratch, fixed_plan):
+    price = Decimal("2.50")
+    folder = write_tables(spark, scratch, {
+        "shop_customers": [(c, None, None, None, None, None, state, *[None] * 8) for c, state in ((7, " NSW"), (8, None), (9, "nsw"))],
+        "book_sales": [(1, 7, None, None, None), (2, 8, None, None, None), (3, None, None, None, None),
+                       (4, 9, None, None, None), (5, 6, None, None, None), (6, 9, None, None, None)],
+        "sale_items": [
+            (10, 1, 1, 2, price), (10, 1, 1, 2, price), (11, 1, 1, None, price), (12, 1, 1, 3, None),  # loaded twice; no value
+            (13, 2, 1, 2, price), (14, 3, 1, 1, price), (15, 4, 1, 1, None),  # a sale of nobody, and one without a value
+            (16, 5, 1, 0, price), (17, 99, 1, 1, price), (18, None, 1, 1, price),  # a customer without a record; no such sale
+            *[(n, 6, 1, None, price) for n in range(20, 60)]]})
+    ranked = {tuple(r) for r in sales.customer_spend_rank(spark, folder).collect()}
+    five = Decimal("5.00")
+    assert ranked == {(7, "nsw", five, 1, 1, 1), (8, None, five, 1, 1, 1),
+                      (None, None, Decimal("2.50"), 3, 2, 2), (6, None, Decimal("0.00"), 4, 3, 3)}
+    # Six lines have a value and name a sale, copies included; then come the customers' sums.
+    assert shuffled_rows(sales.customer_spend(Tables(spark, folder))) <= 6 + 4
